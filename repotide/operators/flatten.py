@@ -1,7 +1,7 @@
 """Flattening nested payloads into the raw table columns, and the payload-key conformance report.
 
-A record is parsed once with an explicit payload schema (`repotide.schemas.PAYLOAD_DDL`) into a struct column
-`rec`. The flatteners below are pure projections from that struct: nested objects become prefixed columns,
+A record is parsed once with an explicit payload schema into a struct column
+`rec` (`repotide.schemas.PAYLOADS`). The flatteners below are pure projections from that struct: nested objects become prefixed columns,
 payload names are renamed to raw column names, and a missing object yields NULLs for all of its fields (struct
 field access propagates NULL). Columns come from the schema, never from whatever keys the first record happens
 to have, so a key absent from a record is NULL and an unexpected key cannot break a load.
@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from repotide.functions.columns import json_or_empty
-from repotide.schemas import PAYLOAD_DDL, RAW_SCHEMAS, RENAMES, known_payload_keys
+from repotide.schemas import PAYLOADS, RAW_SCHEMAS, RENAMES, known_payload_keys
 
 _PERMISSIONS = ("admin", "maintain", "push", "triage", "pull")
 _LICENSE = ("key", "name", "spdx_id", "url", "node_id")
@@ -31,7 +30,7 @@ _REACTIONS = {"total_count": "total_count", "+1": "plus", "-1": "minus", "laugh"
 def _renamed(entity: str, rec: Column) -> dict[str, Column]:
     """Raw column -> expression for every column read straight from a top-level payload field."""
     back = {v: k for k, v in RENAMES[entity].items()}
-    payload = set(StructType.fromDDL(PAYLOAD_DDL[entity]).fieldNames())
+    payload = set(PAYLOADS[entity].fieldNames())
     return {name: rec.getField(back.get(name, name)) for name in RAW_SCHEMAS[entity].fieldNames()
             if back.get(name, name) in payload}
 

@@ -19,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
+from repotide.schemas import struct
 from repotide.sources.landing import classify, scan_records
 
 # Page caps of the top-up listings, by resource (repos: 5 x 20, commits: 5 x 100, issues: 3 x 100).
@@ -44,18 +47,10 @@ def child_cap(raw_children: DataFrame, default: int = 20) -> Column:
     return F.coalesce(max_children_per_repo(raw_children).scalar(), F.lit(default).cast("bigint"))
 
 
-def record_keys(records: DataFrame, key: str, key_type: str, extra: str = "") -> DataFrame:
-    """Parse only the fields needed from record JSON text (the rest of the payload is never materialised)."""
-    schema = f"`{key}` {key_type}" + (f", {extra}" if extra else "")
-    return records.withColumn("rec", F.from_json("record", schema))
-
-
-def ok_records(responses: DataFrame, schema: str | None = None) -> DataFrame:
+def ok_records(responses: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Records of ok pages, with listing context and ordinal; parsed with `schema` if given."""
-    from pyspark.sql.types import StructType
-
     pages = classify(responses).where(F.col("outcome") == "ok")
-    return scan_records(pages, StructType.fromDDL(schema) if schema else None)
+    return scan_records(pages, schema)
 
 
 def new_by_key(candidates: DataFrame, key: str, stored: DataFrame, stored_key: str | None = None) -> DataFrame:
@@ -110,7 +105,8 @@ def repo_lookup(raw_repos: DataFrame, landed_repos: DataFrame | None = None) ->
 
 def landed_repo_ids(responses: DataFrame) -> DataFrame:
     """full_name and repo_id of every record on ok repos pages of any run and stage."""
-    recs = ok_records(responses.where(F.col("resource") == "repos"), "id bigint, full_name string")
+    recs = ok_records(responses.where(F.col("resource") == "repos"),
+                      struct(("id", "bigint"), ("full_name", "string")))
     return recs.select(F.col("rec.full_name").alias("full_name"), F.col("rec.id").alias("repo_id"))
 
 

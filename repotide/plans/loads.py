@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from repotide.operators.flatten import flat_columns
 from repotide.operators.incremental import (
@@ -38,11 +37,10 @@ from repotide.operators.incremental import (
     with_parent_repo,
     work_list,
 )
-from repotide.schemas import ENTITY_KEYS, PAYLOAD_DDL, RAW_SCHEMAS
+from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS
 from repotide.sources.landing import classify, scan_records
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
-PAYLOADS = {e: StructType.fromDDL(ddl) for e, ddl in PAYLOAD_DDL.items()}
 STAGES = ("initial", "repos", "commits", "issues")
 
 

@@ -6,13 +6,44 @@ staging models cast them. All fields are nullable, because real batches contain
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+# The column types the tables use, by their SQL names.
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "boolean": BooleanType(),
+    "timestamp": TimestampType(), "array<string>": ArrayType(StringType()),
+}
+
+
+def columns(spec: str) -> StructType:
+    """A flat schema from `name type, name type, ...` using the column types above (all nullable)."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.strip().rsplit(" ", 1)
+        fields.append(StructField(name.strip("`"), _TYPES[type_name], True))
+    return StructType(fields)
+
+
+def struct(*fields: tuple[str, DataType | str]) -> StructType:
+    """A nested schema from (name, type) pairs; a type may be given by its SQL name."""
+    return StructType([StructField(n, _TYPES[t] if isinstance(t, str) else t, True) for n, t in fields])
+
 
 RESPONSE_DDL = (
     "run_id string, stage string, resource string, login string, repo_name string, page int, per_page int, "
     "status int, body string, fetched_at timestamp, landed_at timestamp"
 )
-RESPONSE_SCHEMA = StructType.fromDDL(RESPONSE_DDL)
+RESPONSE_SCHEMA = columns(RESPONSE_DDL)
 
 # Identity of one request; exact copies of a landed row share it, and so do retries of the same request.
 REQUEST_COLUMNS = ["run_id", "stage", "resource", "login", "repo_name", "page", "per_page"]
@@ -88,10 +119,10 @@ RAW_ISSUES_DDL = (
 )
 
 RAW_SCHEMAS: dict[str, StructType] = {
-    "users": StructType.fromDDL(RAW_USERS_DDL),
-    "repos": StructType.fromDDL(RAW_REPOS_DDL),
-    "commits": StructType.fromDDL(RAW_COMMITS_DDL),
-    "issues": StructType.fromDDL(RAW_ISSUES_DDL),
+    "users": columns(RAW_USERS_DDL),
+    "repos": columns(RAW_REPOS_DDL),
+    "commits": columns(RAW_COMMITS_DDL),
+    "issues": columns(RAW_ISSUES_DDL),
 }
 
 # Entity name -> the landed table that stores it.
@@ -111,60 +142,57 @@ RENAMES = {
                "state": "issue_state"},
 }
 
-_ACCOUNT = "struct<login:string, id:bigint, type:string, site_admin:boolean, user_view_type:string>"
-_PERSON = "struct<name:string, email:string, date:string>"
-_SMALL_ACCOUNT = "struct<id:bigint, login:string, type:string, site_admin:boolean>"
+_ACCOUNT = struct(("login", "string"), ("id", "bigint"), ("type", "string"), ("site_admin", "boolean"),
+                  ("user_view_type", "string"))
+_PERSON = struct(("name", "string"), ("email", "string"), ("date", "string"))
+_SMALL_ACCOUNT = struct(("id", "bigint"), ("login", "string"), ("type", "string"), ("site_admin", "boolean"))
 
 
-def _payload_from_raw(entity: str, nested: str, derived: set[str]) -> str:
-    """Payload DDL: every raw column not derived from a nested object, under its source name, plus `nested`."""
+def _payload_from_raw(entity: str, nested: list[tuple[str, DataType | str]], derived: set[str]) -> StructType:
+    """Payload schema: every raw column not derived from a nested object, under its source name, plus `nested`."""
     back = {v: k for k, v in RENAMES[entity].items()}
-    parts = []
-    for field in RAW_SCHEMAS[entity].fields:
-        if field.name in derived:
-            continue
-        parts.append(f"`{back.get(field.name, field.name)}` {field.dataType.simpleString()}")
-    return ", ".join(parts + ([nested] if nested else []))
+    fields = [(back.get(f.name, f.name), f.dataType) for f in RAW_SCHEMAS[entity].fields if f.name not in derived]
+    return struct(*fields, *nested)
 
 
-USER_PAYLOAD_DDL = _payload_from_raw("users", "", set())
+USER_PAYLOAD = _payload_from_raw("users", [], set())
 
 _REPO_DERIVED = {"owner_id"} | {f"permissions_{f}" for f in ("admin", "maintain", "push", "triage", "pull")} | {
     f"license_{f}" for f in ("key", "name", "spdx_id", "url", "node_id")}
-REPO_PAYLOAD_DDL = _payload_from_raw(
-    "repos",
-    "owner struct<id:bigint>, "
-    "permissions struct<admin:boolean, maintain:boolean, push:boolean, triage:boolean, pull:boolean>, "
-    "license struct<key:string, name:string, spdx_id:string, url:string, node_id:string>",
-    _REPO_DERIVED,
-)
-
-COMMIT_PAYLOAD_DDL = (
-    "sha string, node_id string, url string, html_url string, comments_url string, "
-    "commit struct<message:string, comment_count:int, author:" + _PERSON + ", committer:" + _PERSON + ", "
-    "tree:struct<sha:string, url:string>, "
-    "verification:struct<verified:boolean, reason:string, signature:string, payload:string, verified_at:string>>, "
-    "author " + _ACCOUNT + ", committer " + _ACCOUNT + ", parents array<struct<sha:string>>"
+REPO_PAYLOAD = _payload_from_raw("repos", [
+    ("owner", struct(("id", "bigint"))),
+    ("permissions", struct(*[(f, "boolean") for f in ("admin", "maintain", "push", "triage", "pull")])),
+    ("license", struct(*[(f, "string") for f in ("key", "name", "spdx_id", "url", "node_id")])),
+], _REPO_DERIVED)
+
+COMMIT_PAYLOAD = struct(
+    ("sha", "string"), ("node_id", "string"), ("url", "string"), ("html_url", "string"), ("comments_url", "string"),
+    ("commit", struct(
+        ("message", "string"), ("comment_count", "int"), ("author", _PERSON), ("committer", _PERSON),
+        ("tree", struct(("sha", "string"), ("url", "string"))),
+        ("verification", struct(("verified", "boolean"), ("reason", "string"), ("signature", "string"),
+                                ("payload", "string"), ("verified_at", "string"))))),
+    ("author", _ACCOUNT), ("committer", _ACCOUNT), ("parents", ArrayType(struct(("sha", "string")))),
 )
 
 _ISSUE_DERIVED = {"labels_json", "assignees_json", "milestone_json", "performed_via_github_app", "user_id",
                   "repo_id"} | {c for c in RAW_SCHEMAS["issues"].fieldNames()
                                 if c.startswith(("sub_issues_summary_", "issue_dependencies_summary_", "reaction_",
                                                  "assignee_", "closed_by_"))}
-ISSUE_PAYLOAD_DDL = _payload_from_raw(
-    "issues",
-    "performed_via_github_app string, user struct<id:bigint>, "
-    "sub_issues_summary struct<total:int, completed:int, percent_completed:int>, "
-    "issue_dependencies_summary struct<blocked_by:int, total_blocked_by:int, blocking:int, total_blocking:int>, "
-    "reactions struct<total_count:int, `+1`:int, `-1`:int, laugh:int, hooray:int, confused:int, heart:int, "
-    "rocket:int, eyes:int>, "
-    "assignee " + _SMALL_ACCOUNT + ", closed_by " + _SMALL_ACCOUNT + ", "
-    "labels string, assignees string, milestone string",
-    _ISSUE_DERIVED,
-)
-
-PAYLOAD_DDL = {"users": USER_PAYLOAD_DDL, "repos": REPO_PAYLOAD_DDL, "commits": COMMIT_PAYLOAD_DDL,
-               "issues": ISSUE_PAYLOAD_DDL}
+# Subtrees declared as strings are captured whole as JSON text (labels, assignees, milestone, app).
+ISSUE_PAYLOAD = _payload_from_raw("issues", [
+    ("performed_via_github_app", "string"), ("user", struct(("id", "bigint"))),
+    ("sub_issues_summary", struct(("total", "int"), ("completed", "int"), ("percent_completed", "int"))),
+    ("issue_dependencies_summary", struct(("blocked_by", "int"), ("total_blocked_by", "int"), ("blocking", "int"),
+                                          ("total_blocking", "int"))),
+    ("reactions", struct(*[(k, "int") for k in ("total_count", "+1", "-1", "laugh", "hooray", "confused", "heart",
+                                                "rocket", "eyes")])),
+    ("assignee", _SMALL_ACCOUNT), ("closed_by", _SMALL_ACCOUNT),
+    ("labels", "string"), ("assignees", "string"), ("milestone", "string"),
+], _ISSUE_DERIVED)
+
+PAYLOADS: dict[str, StructType] = {"users": USER_PAYLOAD, "repos": REPO_PAYLOAD, "commits": COMMIT_PAYLOAD,
+                                   "issues": ISSUE_PAYLOAD}
 
 # Top-level payload keys that some raw column comes from, per resource, including objects that are flattened
 # and keys the API sends that are dropped on purpose (pull request markers and the like).
@@ -172,7 +200,7 @@ _ISSUE_DROPPED = ["pull_request", "pinned_comment", "draft", "type"]
 
 
 def known_payload_keys(entity: str) -> list[str]:
-    names = [f.name for f in StructType.fromDDL(PAYLOAD_DDL[entity]).fields]
+    names = PAYLOADS[entity].fieldNames()
     return names + (_ISSUE_DROPPED if entity == "issues" else [])
 
 
