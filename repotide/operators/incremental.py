@@ -71,12 +71,14 @@ def bounded_pages(responses: DataFrame, caps: dict[str, int] | None = None) -> D
     """Pages a top-up reads per listing: ok pages up to the first empty, failed or missing page, within the cap.
 
     A listing is (run_id, stage, resource, login, repo_name). Page p is read when p <= cap, p is ok and pages
-    1..p-1 all exist and are ok. Returns the read pages with `n_records` (and the body, for scanning).
+    1..p-1 all exist and are ok. `responses` may be raw (then classified here) or already classified; the read
+    pages keep their columns, `n_records` included. The window per listing holds at most `cap` pages.
     """
     caps = caps or TOP_UP_PAGE_CAPS
     cap = F.element_at(F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))]),
                        F.col("resource"))
-    pages = classify(responses).where(F.col("resource").isin(list(caps)) & (F.col("page") <= cap))
+    pages = responses if "outcome" in responses.columns else classify(responses)
+    pages = pages.where(F.col("resource").isin(list(caps)) & (F.col("page") <= cap))
     listing = Window.partitionBy(*LISTING)
     stop = F.min(F.when(F.col("outcome") != "ok", F.col("page"))).over(listing)
     ok = pages.withColumn("_stop", stop).where(F.col("outcome") == "ok")
@@ -103,11 +105,11 @@ def repo_lookup(raw_repos: DataFrame, landed_repos: DataFrame | None = None) ->
             .groupBy("full_name").agg(F.min("repo_id").alias("repo_id")))
 
 
-def landed_repo_ids(responses: DataFrame) -> DataFrame:
-    """full_name and repo_id of every record on ok repos pages of any run and stage."""
-    recs = ok_records(responses.where(F.col("resource") == "repos"),
-                      struct(("id", "bigint"), ("full_name", "string")))
-    return recs.select(F.col("rec.full_name").alias("full_name"), F.col("rec.id").alias("repo_id"))
+def landed_repo_ids(records: DataFrame) -> DataFrame:
+    """full_name and repo_id of every record on ok repos pages (`records` as from `scan_records`)."""
+    recs = records.where(F.col("resource") == "repos")
+    return recs.select(F.get_json_object("record", "$.full_name").alias("full_name"),
+                       F.get_json_object("record", "$.id").cast("bigint").alias("repo_id"))
 
 
 def with_parent_repo(records: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

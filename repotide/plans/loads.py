@@ -22,9 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repotide.operators.flatten import flat_columns
+from repotide.operators.flatten import flat_columns, flatten
 from repotide.operators.incremental import (
-    INITIAL_HEADS,
+    LISTING,
     bounded_pages,
     child_cap,
     claim_in_repo_order,
@@ -37,7 +37,7 @@ from repotide.operators.incremental import (
     with_parent_repo,
     work_list,
 )
-from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS
+from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
 from repotide.sources.landing import classify, scan_records
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
@@ -58,16 +58,39 @@ class LoadLimits:
     default_child_cap: int = 20
 
 
-def _ok(responses: DataFrame, resource: str, entity: str | None = None) -> DataFrame:
-    """Records of ok pages of one resource, parsed with the entity payload schema into `rec`."""
-    pages = classify(responses.where(F.col("resource") == resource)).where(F.col("outcome") == "ok")
-    return scan_records(pages, PAYLOADS[entity] if entity else None)
+class Landed:
+    """Classified pages and record texts of some landed responses, each computed once.
+
+    `pages` has every response's request context and outcome but no body; `records` has one row per record of
+    an ok page with its ordinal and JSON text. With a `scratch`, both are materialised, so the bodies are parsed
+    once per step however many rules read them.
+    """
+
+    def __init__(self, responses: DataFrame, scratch: Scratch | None = None):
+        classified = classify(responses)
+        pages = classified.drop("body")
+        records = scan_records(classified.where(F.col("outcome") == "ok"))
+        if scratch is not None:
+            pages, records = scratch(pages, "pages"), scratch(records, "records")
+        self.pages, self.records = pages, records
+
+    def ok(self, resource: str, entity: str | None = None) -> DataFrame:
+        """Records of ok pages of one resource, parsed with the entity's payload schema into `rec` if given."""
+        recs = self.records.where(F.col("resource") == resource)
+        return recs.withColumn("rec", F.from_json("record", PAYLOADS[entity])) if entity else recs
+
+    def bounded(self, resource: str, caps: dict[str, int] | None = None) -> DataFrame:
+        """Records of the pages a top-up reads from each listing of `resource` (see `bounded_pages`)."""
+        read = bounded_pages(self.pages.where(F.col("resource") == resource), caps).select(*LISTING, "page")
+        recs = self.records.where(F.col("resource") == resource)
+        cond = [recs[c].eqNullSafe(read[c]) for c in LISTING + ["page"]]
+        return recs.join(read, cond, "left_semi")
 
 
 def _raw(df: DataFrame, entity: str, rec: str = "rec", repo_id: str | None = None,
          extra: tuple[str, ...] = ()) -> DataFrame:
     """Flatten a record struct into the raw columns of `entity`, keeping `extra` context columns."""
-    return df.select(*extra, *flat_columns(entity, F.col(rec), F.col(repo_id) if repo_id else None))
+    return flatten(df, entity, rec, repo_id, keep=extra)
 
 
 class Scratch:
@@ -101,63 +124,70 @@ def ordered_index(df: DataFrame, group: list[str], order: list[str], scratch: Sc
 
 # ---------------------------------------------------------------------------------------------- initial load
 
-def listed_users_above_cursor(responses: DataFrame, raw_users: DataFrame) -> DataFrame:
+def listed_users_above_cursor(landed: Landed, raw_users: DataFrame) -> DataFrame:
     """Ok user-listing records with an id above the stored cursor: run_id, user_id, login, ordinal (first seen)."""
-    listing = _ok(responses, "user_list").withColumn("rec", F.from_json("record", "id bigint, login string"))
+    listing = landed.ok("user_list").withColumn(
+        "rec", F.from_json("record", struct(("id", "bigint"), ("login", "string"))))
     above = listing.select("run_id", F.col("rec.id").alias("user_id"), F.col("rec.login").alias("login"),
                            "ordinal").where(F.col("user_id") > high_water_mark(raw_users))
     return first_per_key(above, ["run_id", "user_id"], ["ordinal"], ["login", "ordinal"]).drop("n_seen")
 
 
-def next_user_batch(responses: DataFrame, raw_users: DataFrame, size: int = 60) -> DataFrame:
-    """Per run, the `size` smallest listed ids above the cursor: run_id, user_id, login, rank (keyset page)."""
+def next_user_batch(landed: Landed, raw_users: DataFrame, size: int = 60) -> DataFrame:
+    """Per run, the `size` smallest listed ids above the cursor: run_id, user_id, login, rank (keyset page).
+
+    A literal rank limit plans as a per-partition group limit before the shuffle, so each task sends at most
+    `size` rows per run.
+    """
     w = Window.partitionBy("run_id").orderBy("user_id")
-    return (listed_users_above_cursor(responses, raw_users).withColumn("rank", F.row_number().over(w).cast("int"))
+    return (listed_users_above_cursor(landed, raw_users).withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= size).select("run_id", "user_id", "login", "rank"))
 
 
-def user_detail_records(responses: DataFrame) -> DataFrame:
+def user_detail_records(landed: Landed) -> DataFrame:
     """One ok user-detail record per (run_id, login), the earliest fetched: run_id, login, rec."""
-    details = _ok(responses, "user", "users").where(F.col("login").isNotNull())
+    details = landed.ok("user", "users").where(F.col("login").isNotNull())
     return first_per_key(details, ["run_id", "login"], ["fetched_at", "stage"], ["rec"]).drop("n_seen")
 
 
-def user_details(responses: DataFrame, batch: DataFrame) -> DataFrame:
+def user_details(landed: Landed, batch: DataFrame) -> DataFrame:
     """Users of a batch replaced by their detail record (raw user columns); users without an ok detail drop."""
     joined = batch.select("run_id", "login", *([c for c in ("round",) if c in batch.columns])).join(
-        user_detail_records(responses), ["run_id", "login"])
+        user_detail_records(landed), ["run_id", "login"])
     extra = ("run_id", "round") if "round" in batch.columns else ("run_id",)
     return _raw(joined, "users", extra=extra)
 
 
-def initial_children(responses: DataFrame, users: DataFrame, limits: LoadLimits,
+def initial_children(landed: Landed, users: DataFrame, limits: LoadLimits,
                      scratch: Scratch) -> dict[str, DataFrame]:
     """Repos, commits and issues of loaded users: first k of each parent's first ok page, no deduplication.
 
     `users` has run_id, login (the listed login the crawl requests children with) and optional `round`.
     """
     keys = ["run_id"] + (["round"] if "round" in users.columns else [])
-    repo_recs = _ok(responses, "repos", "repos").where(
+    repo_recs = landed.ok("repos", "repos").where(
         (F.col("page") == 1) & (F.col("ordinal") <= limits.repos_per_user))
     accepted = scratch(
         repo_recs.join(users.select(*keys, "login").distinct(), ["run_id", "login"])
-        .select(*keys, "login", F.col("rec.name").alias("_request_repo"), *flat_columns("repos", F.col("rec"))),
+        .select(*keys, "login", F.col("rec.name").alias("_request_repo"), *flat_columns("repos", "rec")),
         "accepted_repos")
     parents = accepted.select(*keys, "login", F.col("_request_repo").alias("repo_name"), "repo_id", "has_issues")
     out = {"repos": accepted.drop("login", "_request_repo")}
     for entity, k in (("commits", limits.commits_per_repo), ("issues", limits.issues_per_repo)):
-        recs = _ok(responses, entity, entity).where((F.col("page") == 1) & (F.col("ordinal") <= k))
+        recs = landed.ok(entity, entity).where((F.col("page") == 1) & (F.col("ordinal") <= k))
         ps = parents if entity == "commits" else parents.where(F.col("has_issues"))
         joined = recs.join(ps.drop("has_issues"), ["run_id", "login", "repo_name"])
         out[entity] = _raw(joined, entity, repo_id="repo_id", extra=tuple(keys))
     return out
 
 
-def initial_load_frames(responses: DataFrame, store: RawStore, limits: LoadLimits, scratch: Scratch,
+def initial_load_frames(landed: Landed, store: RawStore, limits: LoadLimits, scratch: Scratch,
                         all_rounds: bool = False) -> dict[str, DataFrame]:
-    """What an initial load appends: users of the next batch (or of every round), their repos and children."""
-    initial = responses.where(F.col("stage") == "initial")
-    above = listed_users_above_cursor(initial, store.read("users"))
+    """What an initial load appends: users of the next batch (or of every round), their repos and children.
+
+    `landed` holds the run's initial-stage responses.
+    """
+    above = listed_users_above_cursor(landed, store.read("users"))
     if all_rounds:
         indexed = ordered_index(above, ["run_id"], ["user_id"], scratch, "listed_users")
         batch = indexed.withColumn("round", ((F.col("_index") - 1) / limits.users_per_batch).cast("int"))
@@ -166,61 +196,58 @@ def initial_load_frames(responses: DataFrame, store: RawStore, limits: LoadLimit
         batch = above.withColumn("_rank", F.row_number().over(w)).where(
             F.col("_rank") <= limits.users_per_batch).withColumn("round", F.lit(0))
     users = scratch(
-        batch.select("run_id", "round", "login").join(user_detail_records(initial), ["run_id", "login"])
+        batch.select("run_id", "round", "login").join(user_detail_records(landed), ["run_id", "login"])
         .select("run_id", "round", "login", "rec"), "users")
-    children = initial_children(initial, users.select("run_id", "round", "login"), limits, scratch)
+    children = initial_children(landed, users.select("run_id", "round", "login"), limits, scratch)
     return {"users": _raw(users, "users", extra=("run_id", "round")), **children}
 
 
 # ---------------------------------------------------------------------------------------------- top-ups
 
-def top_up_repos_frames(responses: DataFrame, store: RawStore, limits: LoadLimits,
+def top_up_repos_frames(landed: Landed, store: RawStore, limits: LoadLimits,
                         scratch: Scratch) -> dict[str, DataFrame]:
     """Up to n new repos per stored user from its bounded repo listing, with children capped by stored maxima.
 
-    Candidates are repo ids absent from the stored repos, each kept once (first by login, then ordinal); each
-    user takes its first n by ordinal. A new repo's commits and issues are the first kc / ki records of page 1,
-    kc and ki being the largest stored per-repo counts (20 when a table is empty); they are not checked against
-    stored keys.
+    `landed` holds the run's repos-stage responses. Candidates are repo ids absent from the stored repos, each
+    kept once (first by login, then ordinal); each user takes its first n by ordinal. A new repo's commits and
+    issues are the first kc / ki records of page 1, kc and ki being the largest stored per-repo counts (20 when
+    a table is empty); they are not checked against stored keys.
     """
-    stage = responses.where(F.col("stage") == "repos")
     logins = store.read("users").select("login").distinct()
-    pages = bounded_pages(stage.where(F.col("resource") == "repos")).join(logins, "login", "left_semi")
-    recs = scan_records(pages).withColumn("rec", F.from_json("record", "id bigint"))
-    cands = recs.select("run_id", "login", "ordinal", F.col("rec.id").alias("repo_id"))
+    listed = landed.bounded("repos").join(logins, "login", "left_semi")
+    cands = listed.select("run_id", "login", "ordinal",
+                          F.get_json_object("record", "$.id").cast("bigint").alias("repo_id"))
     new = new_by_key(cands, "repo_id", store.read("repos"))
     once = first_per_key(new, ["run_id", "repo_id"], ["login", "ordinal"], ["login", "ordinal"]).drop("n_seen")
     taken = quota_rank(once, ["run_id", "login"], limits.new_repos_per_user)
-    full = scan_records(pages, PAYLOADS["repos"])
-    accepted = scratch(full.join(taken.select("run_id", "login", "ordinal"), ["run_id", "login", "ordinal"])
-                       .select("run_id", "login", F.col("rec.name").alias("_request_repo"),
-                               *flat_columns("repos", F.col("rec"))), "accepted_repos")
+    full = listed.join(taken.select("run_id", "login", "ordinal"), ["run_id", "login", "ordinal"]).withColumn(
+        "rec", F.from_json("record", PAYLOADS["repos"]))
+    accepted = scratch(full.select("run_id", "login", F.col("rec.name").alias("_request_repo"),
+                                   *flat_columns("repos", "rec")), "accepted_repos")
     parents = accepted.select("run_id", "login", F.col("_request_repo").alias("repo_name"), "repo_id",
                               "has_issues")
     out = {"repos": accepted.drop("login", "_request_repo")}
     caps = {"commits": child_cap(store.read("commits"), limits.default_child_cap),
             "issues": child_cap(store.read("issues"), limits.default_child_cap)}
     for entity in ("commits", "issues"):
-        recs = _ok(stage, entity, entity).where((F.col("page") == 1) & (F.col("ordinal") <= caps[entity]))
+        recs = landed.ok(entity, entity).where((F.col("page") == 1) & (F.col("ordinal") <= caps[entity]))
         ps = parents if entity == "commits" else parents.where(F.col("has_issues"))
         out[entity] = _raw(recs.join(ps.drop("has_issues"), ["run_id", "login", "repo_name"]), entity,
                            repo_id="repo_id", extra=("run_id",))
     return out
 
 
-def _listed_children(stage: DataFrame, store: RawStore, resource: str, issues_only: bool) -> DataFrame:
+def _listed_children(landed: Landed, store: RawStore, resource: str, issues_only: bool) -> DataFrame:
     """Records of each stored repo's bounded listing, stamped with the repo: run_id, repo_id, ordinal, record."""
     work = work_list(store.read("users"), store.read("repos"), issues_only)
-    pages = bounded_pages(stage.where(F.col("resource") == resource))
-    return scan_records(pages).join(work, ["login", "repo_name"]).select(
+    return landed.bounded(resource).join(work, ["login", "repo_name"]).select(
         "run_id", "repo_id", "login", "repo_name", "ordinal", "record")
 
 
-def top_up_commits_frames(responses: DataFrame, store: RawStore, limits: LoadLimits,
+def top_up_commits_frames(landed: Landed, store: RawStore, limits: LoadLimits,
                           scratch: Scratch) -> dict[str, DataFrame]:
     """Up to n commits per stored repo whose sha is stored under no repo, repos claiming in ascending id order."""
-    stage = responses.where(F.col("stage") == "commits")
-    listed = scratch(_listed_children(stage, store, "commits", False), "listed_commits")
+    listed = _listed_children(landed, store, "commits", False)
     keyed = listed.select("run_id", "repo_id", "ordinal", F.get_json_object("record", "$.sha").alias("sha"))
     new = new_by_key(keyed, "sha", store.read("commits"))
     per_repo = first_per_key(new, ["run_id", "repo_id", "sha"], ["ordinal"], ["ordinal"]).drop("n_seen")
@@ -231,11 +258,10 @@ def top_up_commits_frames(responses: DataFrame, store: RawStore, limits: LoadLim
     return {"commits": _raw(rows, "commits", repo_id="repo_id", extra=("run_id",))}
 
 
-def top_up_issues_frames(responses: DataFrame, store: RawStore, limits: LoadLimits,
+def top_up_issues_frames(landed: Landed, store: RawStore, limits: LoadLimits,
                          scratch: Scratch) -> dict[str, DataFrame]:
     """Up to n new issues per stored issue-enabled repo from its bounded listing (first 3 pages)."""
-    stage = responses.where(F.col("stage") == "issues")
-    listed = scratch(_listed_children(stage, store, "issues", True), "listed_issues")
+    listed = _listed_children(landed, store, "issues", True)
     keyed = listed.select("run_id", "repo_id", "ordinal",
                           F.get_json_object("record", "$.id").cast("bigint").alias("issue_id"))
     new = new_by_key(keyed, "issue_id", store.read("issues"))
@@ -294,11 +320,11 @@ def run_step(spark: SparkSession, responses: DataFrame, store: RawStore, run_id:
     """Run one step of the load cycle for one run, exactly once across restarts; returns its load id."""
     limits = limits or LoadLimits()
     load_id = f"{run_id}-{step}"
-    run = responses.where(F.col("run_id") == run_id)
     scratch = Scratch(spark, f"{store.root}/_scratch/{load_id}")
 
     def build() -> dict[str, DataFrame]:
-        frames = STEP_BUILDERS[step](run, store, limits, scratch)
+        landed = Landed(responses.where((F.col("run_id") == run_id) & (F.col("stage") == step)), scratch)
+        frames = STEP_BUILDERS[step](landed, store, limits, scratch)
         return {e: df.select(*RAW_SCHEMAS[e].fieldNames()) for e, df in frames.items()}
 
     store.stage_and_publish(load_id, build, on_publish)
@@ -338,8 +364,9 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
         base = f"{run_id}-backfill"
         scratch = Scratch(spark, f"{store.root}/_scratch/{base}")
         if not marker_exists(spark, f"{scratch.root}/_selected"):
-            frames = initial_load_frames(responses.where(F.col("run_id") == run_id), store, limits, scratch,
-                                         all_rounds=True)
+            landed = Landed(responses.where((F.col("run_id") == run_id) & (F.col("stage") == "initial")),
+                            scratch)
+            frames = initial_load_frames(landed, store, limits, scratch, all_rounds=True)
             for entity, df in frames.items():
                 scratch(df.select("round", *RAW_SCHEMAS[entity].fieldNames()), f"selected_{entity}")
             write_marker(spark, f"{scratch.root}/_selected", base)
@@ -355,7 +382,7 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
     return published
 
 
-def bulk_load_frames(responses: DataFrame, raw_repos: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def bulk_load_frames(landed: Landed, raw_repos: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Every landed record, caps lifted, each key once (earliest fetched, then smallest ordinal).
 
     Keys: user_id, repo_id, (repo_id, sha), issue_id. Commits and issues are stamped with the repo whose
@@ -364,16 +391,16 @@ def bulk_load_frames(responses: DataFrame, raw_repos: DataFrame) -> tuple[dict[s
     """
     order = ["fetched_at", "ordinal", "run_id", "stage", "login", "repo_name", "page"]
     frames = {}
-    users = _ok(responses, "user", "users")
+    users = landed.ok("user", "users")
     frames["users"] = first_per_key(users.withColumn("user_id", F.col("rec.id")), ["user_id"], order,
-                                    ["rec"]).select(*flat_columns("users", F.col("rec")))
-    repos = _ok(responses, "repos", "repos")
+                                    ["rec"]).select(*flat_columns("users", "rec"))
+    repos = landed.ok("repos", "repos")
     frames["repos"] = first_per_key(repos.withColumn("repo_id", F.col("rec.id")), ["repo_id"], order,
-                                    ["rec"]).select(*flat_columns("repos", F.col("rec")))
-    lookup = repo_lookup(raw_repos, landed_repo_ids(responses))
+                                    ["rec"]).select(*flat_columns("repos", "rec"))
+    lookup = repo_lookup(raw_repos, landed_repo_ids(landed.records))
     rejects = []
     for entity, key in (("commits", F.col("rec.sha")), ("issues", F.col("rec.id"))):
-        recs = with_parent_repo(_ok(responses, entity, entity), lookup, "left")
+        recs = with_parent_repo(landed.ok(entity, entity), lookup, "left")
         rejects.append(recs.where(F.col("repo_id").isNull()).select(
             "run_id", "stage", "resource", "login", "repo_name", "page", "ordinal"))
         keyed = recs.where(F.col("repo_id").isNotNull()).withColumn("_key", key)
@@ -381,5 +408,5 @@ def bulk_load_frames(responses: DataFrame, raw_repos: DataFrame) -> tuple[dict[s
             firsts = first_per_key(keyed, ["repo_id", "_key"], order, ["rec"])
         else:
             firsts = first_per_key(keyed, ["_key"], order + ["repo_id"], ["rec", "repo_id"])
-        frames[entity] = firsts.select(*flat_columns(entity, F.col("rec"), F.col("repo_id")))
+        frames[entity] = firsts.select(*flat_columns(entity, "rec", "repo_id"))
     return frames, rejects[0].unionByName(rejects[1])

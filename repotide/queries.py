@@ -55,7 +55,7 @@ def _ok_records(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.repo_lookup(_raw(spark, data_dir, "repos"),
-                           inc.landed_repo_ids(_responses(spark, data_dir, resources=["repos"])))
+                           inc.landed_repo_ids(_ok_records(spark, data_dir, resources=["repos"])))
 
 
 # ---------------------------------------------------------------------------------------------- landing
@@ -86,7 +86,7 @@ def _flattened(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
         "rec", F.from_json("record", loads.PAYLOADS[entity]))
     stamped = inc.with_parent_repo(recs, _lookup(spark, data_dir), "left")
     return stamped.select("run_id", "stage", "login", "repo_name", "ordinal",
-                          *flat_columns(entity, F.col("rec"), F.col("repo_id")))
+                          *flat_columns(entity, "rec", "repo_id"))
 
 
 def flatten_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,22 +259,22 @@ def max_issues_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed users above the cursor, per run, at their first listing position."""
-    return loads.listed_users_above_cursor(_responses(spark, data_dir, resources=["user_list"]),
+    return loads.listed_users_above_cursor(loads.Landed(_responses(spark, data_dir, resources=["user_list"])),
                                            _raw(spark, data_dir, "users")).select(
         "run_id", "user_id", "login", "ordinal")
 
 
 def next_user_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the next 60 listed users above the cursor, ranked by id."""
-    return loads.next_user_batch(_responses(spark, data_dir, resources=["user_list"]),
+    return loads.next_user_batch(loads.Landed(_responses(spark, data_dir, resources=["user_list"])),
                                  _raw(spark, data_dir, "users"))
 
 
 def user_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next batch's users replaced by their detail records (users without one dropped)."""
-    responses = _responses(spark, data_dir, resources=["user_list", "user"])
-    batch = loads.next_user_batch(responses, _raw(spark, data_dir, "users"))
-    return loads.user_details(responses, batch)
+    landed = loads.Landed(_responses(spark, data_dir, resources=["user_list", "user"]))
+    batch = loads.next_user_batch(landed, _raw(spark, data_dir, "users"))
+    return loads.user_details(landed, batch)
 
 
 def attach_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,7 +436,8 @@ def bulk_load_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four raw tables from every landed response, caps lifted, each key once."""
     configure(spark)
     store = RawStore(spark, new_work_dir(spark, "bulk-load")).create()
-    frames, rejects = loads.bulk_load_frames(_responses(spark, data_dir), _raw(spark, data_dir, "repos"))
+    landed = loads.Landed(_responses(spark, data_dir), loads.Scratch(spark, f"{store.root}/_scratch/bulk"))
+    frames, rejects = loads.bulk_load_frames(landed, _raw(spark, data_dir, "repos"))
     rejects.write.mode("overwrite").parquet(f"{store.root}/_rejects")
     store.stage_and_publish("bulk", lambda: frames)
     return _entity_rows(loads.appended_rows(store, {"bulk": "bulk"}))

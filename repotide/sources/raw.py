@@ -59,8 +59,29 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, note: str = "") -> None:
-    """A small completion marker written through Spark, so it lands on the same shared file system."""
-    spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").json(path)
+    """A completion marker: `<path>/_SUCCESS` holding `note`, created on the path's (shared) file system."""
+    p, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
+    out = fs.create(p, True)
+    out.write(bytearray(note.encode("utf-8")))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The note of a completion marker."""
+    p, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` (empty if it does not exist)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
 def marker_exists(spark: SparkSession, path: str) -> bool:

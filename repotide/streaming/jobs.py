@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repotide.functions.columns import contributor_key, to_instant, utc_day
-from repotide.operators.flatten import flat_columns
+from repotide.operators.flatten import flat_columns, flatten
 from repotide.operators.incremental import first_per_key, landed_repo_ids, new_by_key, repo_lookup, \
     with_parent_repo
 from repotide.schemas import RAW_SCHEMAS, REQUEST_COLUMNS, RESPONSE_SCHEMA
-from repotide.sources.raw import RawStore, marker_exists, path_exists, write_marker
+from repotide.sources.raw import RawStore, list_folders, marker_exists, read_marker, write_marker
 
 # Order that decides which copy of a key is appended: earliest landed, then fetched, then listing position.
 _WINNER_ORDER = ["landed_at", "fetched_at", "ordinal", "repo_id", "run_id", "stage", "login", "repo_name", "page"]
@@ -154,19 +154,20 @@ def incremental_frames(batch: DataFrame, store: RawStore, pending: DataFrame) ->
     pending; `pending` holds such children of earlier batches, which are retried here.
     Returns (entity -> raw rows, this batch's newly pending children).
     """
-    from repotide.plans.loads import PAYLOADS, _ok
+    from repotide.plans.loads import PAYLOADS, Landed
 
+    landed = Landed(batch)
     frames = {}
     for entity, resource in (("users", "user"), ("repos", "repos")):
-        recs = _ok(batch, resource, entity).withColumn("_key", F.col("rec.id")).withColumn(
+        recs = landed.ok(resource, entity).withColumn("_key", F.col("rec.id")).withColumn(
             "repo_id", F.lit(None).cast("bigint"))
         fresh = new_by_key(recs, "_key", store.read(entity), "user_id" if entity == "users" else "repo_id")
         frames[entity] = first_per_key(fresh, ["_key"], _WINNER_ORDER, ["rec"]).select(
-            *flat_columns(entity, F.col("rec")))
-    lookup = repo_lookup(store.read("repos"), landed_repo_ids(batch))
+            *flat_columns(entity, "rec"))
+    lookup = repo_lookup(store.read("repos"), landed_repo_ids(landed.records))
     newly_pending = []
     for entity, key, stored_key in (("commits", "rec.sha", "sha"), ("issues", "rec.id", "issue_id")):
-        own = _ok(batch, entity, entity).withColumn("_retry", F.lit(False))
+        own = landed.ok(entity, entity).drop("record").withColumn("_retry", F.lit(False))
         retry = (pending.where(F.col("resource") == entity)
                  .withColumn("rec", F.from_json("record", PAYLOADS[entity])).drop("record")
                  .withColumn("_retry", F.lit(True)))
@@ -176,7 +177,7 @@ def incremental_frames(batch: DataFrame, store: RawStore, pending: DataFrame) ->
         matched = stamped.where(F.col("repo_id").isNotNull()).withColumn("_key", F.col(key))
         fresh = new_by_key(matched, "_key", store.read(entity), stored_key)
         frames[entity] = first_per_key(fresh, ["_key"], _WINNER_ORDER, ["rec", "repo_id"]).select(
-            *flat_columns(entity, F.col("rec"), F.col("repo_id")))
+            *flat_columns(entity, "rec", "repo_id"))
     return frames, newly_pending[0].unionByName(newly_pending[1])
 
 
@@ -211,7 +212,5 @@ def start_incremental_load(spark: SparkSession, landing_path: str, store: RawSto
 def stream_load_ids(spark: SparkSession, state_root: str) -> list[str]:
     """Load ids the incremental stream has published, in batch order (one small marker per batch)."""
     path = f"{state_root}/loads"
-    if not path_exists(spark, path):
-        return []
-    rows = spark.read.schema("note string, batch int").json(path).where("batch >= 0").orderBy("batch").collect()
-    return [r["note"] for r in rows]
+    batches = sorted(int(name.split("=", 1)[1]) for name in list_folders(spark, path) if name.startswith("batch="))
+    return [read_marker(spark, f"{path}/batch={b}") for b in batches]
