@@ -1,8 +1,9 @@
-"""Comparing a Spark result with reference rows as multisets of normalised values."""
+"""Comparing a Spark result with reference rows as multisets of normalised values (JSON text compared parsed)."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
@@ -26,6 +27,11 @@ def _norm(v):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, str) and v[:1] in ("{", "["):
+        try:
+            return json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
