@@ -18,7 +18,7 @@ Pull requests are issue rows too (their `html_url` has `/pull/`), as the source
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.columns import contributor_key, to_instant, utc_day
@@ -159,13 +159,15 @@ def owner_activity_summary(raw_users: DataFrame, raw_repos: DataFrame, raw_commi
 def top_repos_by_commits(raw_commits: DataFrame, k: int = 10) -> DataFrame:
     """The k repos with the most commit rows, ties by smaller repo_id, ranked from 1.
 
-    `orderBy().limit()` plans as a top-k (TakeOrderedAndProject): each task keeps k rows, so the final ranking
-    window runs over at most k rows.
+    `orderBy().limit()` plans as a top-k (each task keeps k rows); the k survivors are then ranked by sorting
+    one array of at most k entries, so no window ever sees more than k rows.
     """
     counts = raw_commits.groupBy("repo_id").agg(F.count(F.lit(1)).alias("total_commits"))
     top = counts.orderBy(F.desc("total_commits"), F.asc("repo_id")).limit(k)
-    w = Window.orderBy(F.desc("total_commits"), F.asc("repo_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "repo_id", "total_commits")
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("total_commits")).alias("neg"), "repo_id")))
+                     .alias("entries")).select(F.posexplode("entries").alias("pos", "e"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), F.col("e.repo_id").alias("repo_id"),
+                         (-F.col("e.neg")).alias("total_commits"))
 
 
 def shared_commits(raw_commits: DataFrame) -> DataFrame:
