@@ -74,6 +74,13 @@ class Landed:
             pages, records = scratch(pages, "pages"), scratch(records, "records")
         self.pages, self.records = pages, records
 
+    def for_stage(self, stage: str) -> Landed:
+        """The same responses restricted to one stage (no new materialisation)."""
+        sub = Landed.__new__(Landed)
+        sub.pages = self.pages.where(F.col("stage") == stage)
+        sub.records = self.records.where(F.col("stage") == stage)
+        return sub
+
     def ok(self, resource: str, entity: str | None = None) -> DataFrame:
         """Records of ok pages of one resource, parsed with the entity's payload schema into `rec` if given."""
         recs = self.records.where(F.col("resource") == resource)
@@ -315,22 +322,31 @@ def taken_children(spark: SparkSession, store: RawStore, load_ids: dict[str, str
     return out
 
 
-def run_step(spark: SparkSession, responses: DataFrame, store: RawStore, run_id: str, step: str,
+def run_step(spark: SparkSession, landed: Landed, store: RawStore, run_id: str, step: str,
              limits: LoadLimits | None = None, on_publish: Callable[[str, str], None] | None = None) -> str:
-    """Run one step of the load cycle for one run, exactly once across restarts; returns its load id."""
+    """Run one step of the load cycle for one run, exactly once across restarts; returns its load id.
+
+    `landed` holds the run's responses (all stages); the step reads its own stage.
+    """
     limits = limits or LoadLimits()
     load_id = f"{run_id}-{step}"
     scratch = Scratch(spark, f"{store.root}/_scratch/{load_id}")
 
     def build() -> dict[str, DataFrame]:
-        landed = Landed(responses.where((F.col("run_id") == run_id) & (F.col("stage") == step)), scratch)
-        frames = STEP_BUILDERS[step](landed, store, limits, scratch)
-        return {e: df.select(*RAW_SCHEMAS[e].fieldNames()) for e, df in frames.items()}
+        return STEP_BUILDERS[step](landed.for_stage(step), store, limits, scratch)
 
     store.stage_and_publish(load_id, build, on_publish)
     return load_id
 
 
+def landed_run(spark: SparkSession, responses: DataFrame, store: RawStore, run_id: str,
+               stages: tuple[str, ...] = STAGES) -> Landed:
+    """One run's responses of the given stages, classified and exploded once into the store's scratch folder."""
+    scratch = Scratch(spark, f"{store.root}/_scratch/{run_id}-landed")
+    run = responses.where((F.col("run_id") == run_id) & F.col("stage").isin(list(stages)))
+    return Landed(run, scratch)
+
+
 def run_ids(responses: DataFrame) -> list[str]:
     """Distinct collection runs in the landing (a handful of values, so collecting them is cheap)."""
     return sorted(r["run_id"] for r in responses.select("run_id").distinct().collect() if r["run_id"] is not None)
@@ -345,8 +361,10 @@ def load_cycle(spark: SparkSession, responses: DataFrame, store: RawStore, steps
     """
     published = {}
     for run_id in run_ids(responses):
+        pending = [s for s in steps if not store.is_published(f"{run_id}-{s}")]
+        landed = landed_run(spark, responses, store, run_id, tuple(pending)) if pending else None
         for step in steps:
-            published[run_step(spark, responses, store, run_id, step, limits, on_publish)] = step
+            published[run_step(spark, landed, store, run_id, step, limits, on_publish)] = step
     return published
 
 
@@ -364,8 +382,7 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
         base = f"{run_id}-backfill"
         scratch = Scratch(spark, f"{store.root}/_scratch/{base}")
         if not marker_exists(spark, f"{scratch.root}/_selected"):
-            landed = Landed(responses.where((F.col("run_id") == run_id) & (F.col("stage") == "initial")),
-                            scratch)
+            landed = landed_run(spark, responses, store, run_id, ("initial",)).for_stage("initial")
             frames = initial_load_frames(landed, store, limits, scratch, all_rounds=True)
             for entity, df in frames.items():
                 scratch(df.select("round", *RAW_SCHEMAS[entity].fieldNames()), f"selected_{entity}")

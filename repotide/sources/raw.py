@@ -20,10 +20,9 @@ exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from repotide.schemas import RAW_SCHEMAS
 
@@ -32,9 +31,9 @@ PUBLISH_ORDER = ("commits", "issues", "repos", "users")
 
 
 def read_raw(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """A raw table at `path` read with its explicit schema, columns in table order."""
-    schema = RAW_SCHEMAS[entity]
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """A raw table at `path` read with its explicit schema, columns in table order (load partitions dropped)."""
+    df = spark.read.schema(RAW_SCHEMAS[entity]).parquet(path)
+    return df.drop("load") if "load" in df.columns else df
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -100,11 +99,11 @@ class RawStore:
         return f"{self.root}/{entity}"
 
     def create(self) -> RawStore:
-        """Create the four tables if they do not exist yet (an empty table reads as zero rows)."""
+        """Create the four tables if they do not exist yet (an empty table folder reads as zero rows)."""
         for entity in ENTITIES:
             path = f"{self.table_path(entity)}/load=_created"
             if not marker_exists(self.spark, path):
-                self.spark.createDataFrame([], RAW_SCHEMAS[entity]).write.mode("overwrite").parquet(path)
+                write_marker(self.spark, path, entity)
         return self
 
     def read(self, entity: str) -> DataFrame:
@@ -115,8 +114,10 @@ class RawStore:
         return own
 
     def read_load(self, load_id: str, entity: str) -> DataFrame:
-        """The rows one load appended, as published."""
+        """The rows one load appended, as published (none if the load had no rows of this entity)."""
         path = f"{self.table_path(entity)}/load={load_id}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], RAW_SCHEMAS[entity])
         return read_raw(self.spark, path, entity)
 
     def _staging(self, load_id: str) -> str:
@@ -132,19 +133,15 @@ class RawStore:
         return marker_exists(self.spark, self._published_marker(load_id))
 
     def stage(self, load_id: str, frames: dict[str, DataFrame]) -> None:
-        """Write a load's output for every entity (missing ones as empty), then mark the stage complete."""
+        """Write a load's output per entity it produces, then mark the stage complete."""
         for entity in ENTITIES:
-            schema = RAW_SCHEMAS[entity]
             frame = frames.get(entity)
-            if frame is None:
-                frame = self.spark.createDataFrame([], schema)
-            frame.select(*schema.fieldNames()).write.mode("overwrite").parquet(
-                f"{self._staging(load_id)}/{entity}")
+            if frame is not None:
+                frame.selectExpr(*[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()]).write.mode(
+                    "overwrite").parquet(
+                    f"{self._staging(load_id)}/{entity}")
         write_marker(self.spark, f"{self._staging(load_id)}/_complete", load_id)
 
-    def staged(self, load_id: str, entity: str) -> DataFrame:
-        return read_raw(self.spark, f"{self._staging(load_id)}/{entity}", entity)
-
     def publish(self, load_id: str, on_publish: Callable[[str, str], None] | None = None) -> None:
         """Publish a staged load, children before users; safe to repeat after a crash.
 
@@ -156,7 +153,7 @@ class RawStore:
         for entity in PUBLISH_ORDER:
             src = f"{self._staging(load_id)}/{entity}"
             dst = f"{self.table_path(entity)}/load={load_id}"
-            if not path_exists(self.spark, dst):
+            if not path_exists(self.spark, dst) and path_exists(self.spark, src):
                 move_folder(self.spark, src, dst)
             if on_publish is not None:
                 on_publish(load_id, entity)
@@ -174,14 +171,3 @@ class RawStore:
         if not self.is_staged(load_id):
             self.stage(load_id, build())
         self.publish(load_id, on_publish)
-
-    def appended(self, load_ids: Iterable[str]) -> dict[str, DataFrame]:
-        """Rows appended by the given loads, per entity, tagged with `load_id`."""
-        out = {}
-        for entity in ENTITIES:
-            parts = [self.read_load(lid, entity).withColumn("load_id", F.lit(lid)) for lid in load_ids]
-            df = parts[0]
-            for p in parts[1:]:
-                df = df.unionByName(p)
-            out[entity] = df
-        return out
