@@ -88,6 +88,27 @@ def bounded_pages(responses: DataFrame, caps: dict[str, int] | None = None) -> D
             .drop("_ok_rank", "_stop"))
 
 
+def page_cap_parents(responses: DataFrame, stored: DataFrame, key: str, json_path: str, num: int,
+                     parent: list[str], caps: dict[str, int] | None = None) -> DataFrame:
+    """Parents of a top-up that may have more new records beyond the last page it is allowed to read.
+
+    A parent is reported when its last allowed page was read (ok and not empty) and fewer than `num` distinct
+    new records (key absent from `stored`) appear on its earlier pages, even if that last page filled the
+    quota. `responses` holds one top-up's listings of a single resource.
+    """
+    caps = caps or TOP_UP_PAGE_CAPS
+    pages = bounded_pages(responses, caps)
+    cap = F.element_at(F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))]),
+                       F.col("resource"))
+    at_cap = pages.where(F.col("page") == cap).select(*parent).distinct()
+    recs = scan_records(pages.where(F.col("page") < cap)).withColumn(
+        key, F.get_json_object("record", json_path).cast("bigint"))
+    counts = new_by_key(recs, key, stored).groupBy(*parent).agg(F.count_distinct(key).alias("_n"))
+    cond = [at_cap[c].eqNullSafe(counts[c]) for c in parent]
+    return (at_cap.join(counts, cond, "left").where(F.coalesce(counts["_n"], F.lit(0)) < num)
+            .select(*[at_cap[c] for c in parent]))
+
+
 def quota_rank(candidates: DataFrame, parent: list[str], num: int) -> DataFrame:
     """The first `num` candidates per parent by ordinal, with `rank` (1..num); `num <= 0` keeps nothing."""
     if num <= 0:

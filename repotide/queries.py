@@ -356,23 +356,17 @@ def quota_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_cap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parents whose top-up read its last allowed page with fewer new records than the quota before it."""
+    """Parents whose top-up read its last allowed page with fewer new records than the quota before it:
+    users of the repo top-up (5 pages, 5 new repos) and repos of the issue top-up (3 pages, 10 new issues)."""
     reports = []
     specs = (("repos", "$.id", "repos", "repo_id", 5, ["run_id", "login"]),
              ("issues", "$.id", "issues", "issue_id", 10, ["run_id", "login", "repo_name"]))
     for resource, path, entity, key, num, parent in specs:
         responses = _responses(spark, data_dir, resources=[resource], stages=[resource])
-        pages = inc.bounded_pages(responses)
-        cap = inc.TOP_UP_PAGE_CAPS[resource]
-        at_cap = pages.where(F.col("page") == cap).select(*parent).distinct()
-        recs = scan_records(pages.where(F.col("page") < cap)).withColumn(
-            key, F.get_json_object("record", path).cast("bigint"))
-        new = inc.new_by_key(recs, key, _raw(spark, data_dir, entity))
-        counts = new.groupBy(*parent).agg(F.count_distinct(key).alias("_n"))
-        reported = at_cap.join(counts, parent, "left").where(F.coalesce(F.col("_n"), F.lit(0)) < num)
-        reports.append(reported.select("run_id", F.lit(resource).alias("resource"), "login",
-                                       (F.col("repo_name") if "repo_name" in parent
-                                        else F.lit(None).cast("string")).alias("repo_name")))
+        found = inc.page_cap_parents(responses, _raw(spark, data_dir, entity), key, path, num, parent)
+        reports.append(found.select("run_id", F.lit(resource).alias("resource"), "login",
+                                    (F.col("repo_name") if "repo_name" in parent
+                                     else F.lit(None).cast("string")).alias("repo_name")))
     return reports[0].unionByName(reports[1])
 
 

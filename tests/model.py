@@ -246,7 +246,7 @@ def _children_rows(land: Landing, run: str, stage: str, kind: str, taken: list[t
     return [(kind, str(k) if k is not None else None, repo_id) for repo_id, k, _ in taken]
 
 
-def load_cycle(land: Landing, base: Stored) -> list[tuple]:
+def load_cycle(land: Landing, base: Stored, with_run: bool = False) -> list[tuple]:
     """(stage, entity, record_key, repo_id) appended by the initial load and the three top-ups of every run."""
     out = []
     for run in land.runs():
@@ -254,7 +254,7 @@ def load_cycle(land: Landing, base: Stored) -> list[tuple]:
 
         def apply(rows, stage):
             for entity, key, repo_id in rows:
-                out.append((stage, entity, key, repo_id))
+                out.append(((run,) if with_run else ()) + (stage, entity, key, repo_id))
 
         rows = initial_load(land, stored, run)
         apply(rows, "initial")

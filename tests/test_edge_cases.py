@@ -249,3 +249,18 @@ def test_empty_tables_give_cursor_zero_and_no_cap(spark):
     assert spark.range(1).select(inc.high_water_mark(users).alias("c")).first()["c"] == 0
     assert inc.max_children_per_repo(commits).first()["max_rows"] is None
     assert spark.range(1).select(inc.child_cap(commits).alias("c")).first()["c"] == 20
+
+
+def test_page_cap_report_rule(spark):
+    """Two-page cap, quota 2: a parent is reported when it reached its last page with fewer new records before it."""
+    def listing(login, pages):
+        return [("repos", login, None, p, 2, 200, json.dumps([{"id": i} for i in ids])) for p, ids in pages]
+
+    rows = (listing("filled-on-last", [(1, [1, 2]), (2, [3, 4])])      # 1 and 2 stored: quota filled on page 2
+            + listing("filled-early", [(1, [5, 6]), (2, [7])])           # two new on page 1
+            + listing("short", [(1, [8])])                               # never reaches page 2
+            + listing("gap", [(1, [1]), (3, [9])]))                      # page 2 missing
+    df = responses(spark, rows).withColumn("stage", F.lit("repos"))
+    stored = spark.createDataFrame([(1,), (2,)], "repo_id bigint")
+    found = inc.page_cap_parents(df, stored, "repo_id", "$.id", 2, ["run_id", "login"], caps={"repos": 2})
+    assert [r["login"] for r in found.collect()] == ["filled-on-last"]

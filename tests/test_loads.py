@@ -65,3 +65,13 @@ def test_stream_incremental_load(spark, case):
     folder, land, stored = case
     assert_same_rows(spark_rows(queries.stream_incremental_load(spark, str(folder))),
                      plain_rows(model.stream_load(land, stored)), "stream")
+
+
+def test_load_row_counts(spark, case):
+    from collections import Counter
+
+    folder, land, stored = case
+    counts = Counter((run, stage, entity) for run, stage, entity, _, _ in
+                     model.load_cycle(land, stored, with_run=True))
+    expected = [(run, stage, entity, n) for (run, stage, entity), n in counts.items()]
+    assert_same_rows(spark_rows(queries.load_row_counts(spark, str(folder))), plain_rows(expected), "row counts")
