@@ -10,6 +10,7 @@ marts readable.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.columns import to_instant
 from repotide.schemas import REPO_URL_TEMPLATE_COLUMNS, RAW_SCHEMAS, RAW_TABLE_NAMES, USER_URL_COLUMNS
-from repotide.sources.raw import marker_exists, read_raw
+from repotide.sources.raw import marker_exists, read_marker, read_raw, write_marker
 
 STAGING_CASTS = {
     "users": ("created_at", "updated_at"),
@@ -168,21 +169,21 @@ def register_staging_views(spark: SparkSession, raw_paths: dict[str, list[str]])
     return names
 
 
-def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str) -> dict[str, str]:
-    """Build the four marts from raw tables under `mart_root`, replacing earlier builds; returns mart -> path.
+def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str,
+                names: tuple[str, ...] = tuple(MARTS)) -> dict[str, str]:
+    """Build the marts (all four unless `names` says otherwise) under `mart_root`; returns mart -> path.
 
-    A build writes all four marts into a new version folder and only then rewrites the small `_current`
-    pointer, so a build that fails half way (a timestamp that does not parse, say) leaves the earlier marts
-    current and readable.
+    A build writes into a new version folder and only then rewrites the small `_current` pointer, so a build
+    that fails half way (a timestamp that does not parse, say) leaves the earlier marts current and readable.
     """
     version = uuid.uuid4().hex[:12]
     paths = {}
-    for mart, (entity, project) in MARTS.items():
+    for mart in names:
+        entity, project = MARTS[mart]
         path = f"{mart_root}/{mart}/v={version}"
         project(STAGING[entity](raw[entity])).write.mode("overwrite").parquet(path)
         paths[mart] = path
-    pointer = spark.createDataFrame(sorted(paths.items()), "mart string, path string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{mart_root}/_current")
+    write_marker(spark, f"{mart_root}/_current", json.dumps(paths, sort_keys=True))
     return paths
 
 
@@ -190,8 +191,8 @@ def current_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
     """The marts of the latest completed build under `mart_root`."""
     if not marker_exists(spark, f"{mart_root}/_current"):
         raise FileNotFoundError(f"no completed mart build under {mart_root}")
-    pointer = spark.read.schema("mart string, path string").json(f"{mart_root}/_current").collect()
-    return {row["mart"]: spark.read.parquet(row["path"]) for row in pointer}
+    paths = json.loads(read_marker(spark, f"{mart_root}/_current"))
+    return {mart: spark.read.parquet(path) for mart, path in paths.items()}
 
 
 def raw_from_paths(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -168,30 +168,30 @@ def build_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, data_dir: str, names: tuple[str, ...] = tuple(md.MARTS)) -> dict[str, DataFrame]:
     root = new_work_dir(spark, "marts")
-    md.build_marts(spark, _raw_all(spark, data_dir), root)
+    md.build_marts(spark, _raw_all(spark, data_dir), root, names)
     return md.current_marts(spark, root)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension, built as a table and read back."""
-    return _marts(spark, data_dir)["dim_users"]
+    return _marts(spark, data_dir, ("dim_users",))["dim_users"]
 
 
 def dim_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repo dimension, built as a table and read back."""
-    return _marts(spark, data_dir)["dim_repos"]
+    return _marts(spark, data_dir, ("dim_repos",))["dim_repos"]
 
 
 def fact_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit fact, built as a table and read back."""
-    return _marts(spark, data_dir)["fact_commits"]
+    return _marts(spark, data_dir, ("fact_commits",))["fact_commits"]
 
 
 def fact_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue fact, built as a table and read back."""
-    return _marts(spark, data_dir)["fact_issues"]
+    return _marts(spark, data_dir, ("fact_issues",))["fact_issues"]
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
