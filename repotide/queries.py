@@ -89,6 +89,22 @@ def _flattened(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
                           *flat_columns(entity, "rec", "repo_id"))
 
 
+def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ok user detail as the 33 raw user columns (payload names renamed), with its request context."""
+    recs = _ok_records(spark, data_dir, resources=["user"]).withColumn(
+        "rec", F.from_json("record", loads.PAYLOADS["users"]))
+    return recs.select("run_id", "stage", F.col("login").alias("requested_login"), "ordinal",
+                       *flat_columns("users", "rec"))
+
+
+def flatten_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed repo record as the 90 raw repo columns: owner id, permissions and license lifted out."""
+    recs = _ok_records(spark, data_dir, resources=["repos"]).withColumn(
+        "rec", F.from_json("record", loads.PAYLOADS["repos"]))
+    return recs.select("run_id", "stage", F.col("login").alias("requested_login"), "ordinal",
+                       *flat_columns("repos", "rec"))
+
+
 def flatten_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed commit record as the 32 raw commit columns, stamped with the requested repo."""
     return _flattened(spark, data_dir, "commits")

@@ -1,0 +1,41 @@
+"""Relational database target for the raw tables, through Spark's JDBC data source.
+
+The raw tables can live in a relational database instead of Parquet. Appends go children first and users last,
+for the same reason as `RawStore.publish`: the next user listing starts after the largest stored user id, so
+users must never be visible before their repos, commits and issues. Each executor task writes its partition in
+batches inside its own transaction; a failed load should be re-run from its staged Parquet output
+(`RawStore.stage`), with rows already appended removed by load id, because JDBC appends are not idempotent.
+
+For PostgreSQL, add `stringtype=unspecified` to the URL so that the `*_json` text columns are accepted by JSONB
+columns; array columns (`topics`, `parent_shas`) map to `TEXT[]`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from repotide.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
+from repotide.sources.raw import PUBLISH_ORDER
+
+
+def append_to_database(frames: dict[str, DataFrame], url: str, properties: dict[str, str],
+                       table_names: dict[str, str] | None = None, batch_size: int = 10000) -> None:
+    """Append a load's rows to the database tables, children before users."""
+    names = table_names or {e: n.removeprefix("raw_") for e, n in RAW_TABLE_NAMES.items()}
+    for entity in PUBLISH_ORDER:
+        frame = frames.get(entity)
+        if frame is None:
+            continue
+        (frame.selectExpr(*[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()])
+         .write.mode("append").option("batchsize", str(batch_size))
+         .jdbc(url, names[entity], properties=properties))
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                        partition_column: str | None = None, lower: int = 0, upper: int = 0,
+                        partitions: int = 1) -> DataFrame:
+    """A database table as a DataFrame; with a numeric `partition_column` the read is split into ranges."""
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=properties)
