@@ -140,7 +140,7 @@ def stream_api_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = st.start_request_counts(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
                                 file_name=f"{LANDING}.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/state/counts").select("run_id", "stage", "n_requests")
+    return st.read_current(spark, f"{root}/state/counts", st.COUNTS_DDL)
 
 
 # ---------------------------------------------------------------------------------------------- models
@@ -529,7 +529,7 @@ def stream_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-repo commit activity kept by a stream over the commit table, read from the table it maintains."""
     configure(spark)
     root = new_work_dir(spark, "repo-activity")
-    q = st.start_repo_activity(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
-                               file_name=f"{RAW_TABLE_NAMES['commits']}.parquet")
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/state/activity")
+    for q in st.start_repo_activity(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
+                                    file_name=f"{RAW_TABLE_NAMES['commits']}.parquet"):
+        q.awaitTermination()
+    return st.read_current(spark, f"{root}/state/activity", st.ACTIVITY_DDL)

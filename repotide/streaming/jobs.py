@@ -1,19 +1,22 @@
 """Structured Streaming jobs: incremental loading, request counts and live repository activity.
 
-All three read files as they land (`readStream` with an explicit schema) and process each micro-batch with
-`foreachBatch`. Their state is ordinary tables under a state folder, written per batch id:
-
-* a batch writes only into folders named after its batch id, with overwrite, so when Spark replays a batch
-  after a failure it replaces its own partial output instead of appending twice;
-* "new since earlier batches" is an anti-join against the state written by batches with a smaller id;
-* the checkpoint location records which files were processed, so a restart resumes after the last batch.
-
-This keeps exact-once results without unbounded in-memory state: the key sets live in Parquet, not in the state
-store, and a key can reappear at any time (no watermark could bound it).
+All three read files as they land (`readStream` with an explicit schema):
+
+* Request counts and repo activity are stateful streaming queries: keys are de-duplicated and counts kept in
+  Spark's state store (RocksDB unless the session names another provider), restored from the checkpoint after a
+  restart. No watermark is used: a request or a commit of any age may still land, so no key may ever be dropped
+  from state. Each micro-batch publishes the complete result as a new version and moves a pointer, so readers
+  never see a half-written table and a replayed batch rewrites its own version.
+* The incremental load uses `foreachBatch` with the raw tables themselves as its state: each batch appends only
+  keys not stored yet, as one staged-then-published load named after the batch id, so a replayed batch or a
+  redelivered file appends nothing. Children whose repo has not landed yet are kept in a small pending table
+  written per batch id and retried by later batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +41,7 @@ def file_stream(spark: SparkSession, path: str, schema, file_name: str | None =
 
 
 class BatchTables:
-    """State tables of a streaming job, one folder per table and batch id."""
+    """Small state tables of a `foreachBatch` job, one folder per table and batch id."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -57,86 +60,134 @@ class BatchTables:
         return df.drop("batch")
 
 
+# ---------------------------------------------------------------------------------------------- versioned results
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session already names a provider."""
+    if not spark.conf.get(_STATE_PROVIDER, None) or spark.conf.get(_STATE_PROVIDER).endswith(
+            "HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
+def publish_version(df: DataFrame, root: str, version: int | str) -> None:
+    """Write a full result as `version` (a batch id), then point `<root>/_current` at it.
+
+    A replayed batch rewrites its own version; readers follow the pointer, so they never see a half-written one.
+    """
+    path = f"{root}/v={version}"
+    df.write.mode("overwrite").parquet(path)
+    write_marker(df.sparkSession, f"{root}/_current", path)
+
+
+def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The current version of a result table, or an empty one before the first batch."""
+    if not marker_exists(spark, f"{root}/_current"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(read_marker(spark, f"{root}/_current"))
+
+
+def _start(stream: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 # ---------------------------------------------------------------------------------------------- request counts
 
-REQUEST_KEY_DDL = "run_id string, stage string, resource string, login string, repo_name string, page int, " \
-                  "per_page int"
+COUNTS_DDL = "run_id string, stage string, n_requests bigint"
 
 
 def request_counts(requests: DataFrame) -> DataFrame:
     """Distinct requests per run and stage, plus a per-run total row with stage NULL."""
     per_stage = requests.groupBy("run_id", "stage").agg(F.count(F.lit(1)).alias("n_requests"))
+    return with_run_totals(per_stage)
+
+
+def with_run_totals(per_stage: DataFrame) -> DataFrame:
+    """Per-stage request counts plus one row per run (stage NULL) with their sum."""
     totals = per_stage.groupBy("run_id").agg(F.sum("n_requests").cast("bigint").alias("n_requests")).select(
         "run_id", F.lit(None).cast("string").alias("stage"), "n_requests")
-    return per_stage.unionByName(totals)
+    return per_stage.select("run_id", "stage", F.col("n_requests").cast("bigint")).unionByName(totals)
 
 
 def start_request_counts(spark: SparkSession, landing_path: str, state_root: str, checkpoint: str,
                          file_name: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep per-run, per-stage request counts current as responses land; results in `<state_root>/counts`."""
-    tables = BatchTables(spark, state_root)
+    """Keep per-run, per-stage request counts current as responses land; results under `<state_root>/counts`.
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        seen = tables.read("requests", REQUEST_KEY_DDL, before=batch_id)
-        fresh = df.select(*REQUEST_COLUMNS).distinct()
-        fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in REQUEST_COLUMNS], "left_anti")
-        tables.write("requests", fresh, batch_id)
-        request_counts(tables.read("requests", REQUEST_KEY_DDL)).write.mode("overwrite").parquet(
-            f"{state_root}/counts")
+    A request is counted once however often it lands (copies, retries, late files): the stream de-duplicates
+    request keys in the state store, which the checkpoint restores after a restart, then counts per run and
+    stage. The per-run rows are few, so each batch publishes the complete result as a new version.
+    """
+    use_rocksdb_state(spark)
+    requests = file_stream(spark, landing_path, RESPONSE_SCHEMA, file_name).select(*REQUEST_COLUMNS)
+    counts = requests.dropDuplicates(REQUEST_COLUMNS).groupBy("run_id", "stage").agg(
+        F.count(F.lit(1)).alias("n_requests"))
 
-    writer = file_stream(spark, landing_path, RESPONSE_SCHEMA, file_name).writeStream.foreachBatch(batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    def sink(df: DataFrame, batch_id: int) -> None:
+        publish_version(with_run_totals(df), f"{state_root}/counts", batch_id)
+
+    return _start(counts, "complete", sink, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------------------------- repo activity
 
 ACTIVITY_DDL = "repo_id bigint, total_commits bigint, active_commit_days bigint, unique_contributors bigint, " \
                "last_commit_at timestamp"
+_TOTALS_DDL = "repo_id bigint, total_commits bigint, last_commit_at timestamp"
+_DISTINCT_DDL = "repo_id bigint, active_commit_days bigint, unique_contributors bigint"
 
 
 def start_repo_activity(spark: SparkSession, commits_path: str, state_root: str, checkpoint: str,
-                        file_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+                        file_name: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Keep per-repo commit activity current while commit rows are appended; results in `<state_root>/activity`.
 
-    Per batch: row counts and latest instant per repo are appended as partial sums; (repo, day) and
-    (repo, contributor) pairs not seen by earlier batches are appended as new set members. The activity table
-    is the sum of partials and the size of each set, rewritten after every batch.
-    """
-    tables = BatchTables(spark, state_root)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        instant = to_instant("git_author_date")
-        ev = df.select("repo_id", instant.alias("instant"), utc_day(instant).alias("day"),
-                       contributor_key().alias("contributor"))
-        tables.write("partials", ev.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"),
-                                                            F.max("instant").alias("last")), batch_id)
-        for name, col, ddl in (("days", "day", "repo_id bigint, day date"),
-                               ("contributors", "contributor", "repo_id bigint, contributor string")):
-            pairs = ev.where(F.col(col).isNotNull()).select("repo_id", col).distinct()
-            seen = tables.read(name, ddl, before=batch_id)
-            fresh = pairs.join(seen, [pairs["repo_id"].eqNullSafe(seen["repo_id"]), pairs[col] == seen[col]],
-                               "left_anti")
-            tables.write(name, fresh, batch_id)
-        activity_table(tables).write.mode("overwrite").parquet(f"{state_root}/activity")
-
-    writer = file_stream(spark, commits_path, RAW_SCHEMAS["commits"], file_name).writeStream.foreachBatch(batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    Two stateful queries over the same stream, both restored from their checkpoints after a restart:
 
+    * row counts and the latest author instant per repo (a plain streaming aggregation);
+    * distinct UTC days and distinct contributors per repo: each row yields a (repo, day) and a
+      (repo, contributor) fact, facts are de-duplicated in the state store and then counted per repo.
 
-def activity_table(tables: BatchTables) -> DataFrame:
-    partials = tables.read("partials", "repo_id bigint, n bigint, last timestamp").groupBy("repo_id").agg(
-        F.sum("n").cast("bigint").alias("total_commits"), F.max("last").alias("last_commit_at"))
-    days = tables.read("days", "repo_id bigint, day date").groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("active_commit_days"))
-    people = tables.read("contributors", "repo_id bigint, contributor string").groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("unique_contributors"))
-    joined = partials.join(days, "repo_id", "left").join(people, "repo_id", "left")
-    return joined.select("repo_id", "total_commits",
-                         F.coalesce("active_commit_days", F.lit(0)).cast("bigint").alias("active_commit_days"),
-                         F.coalesce("unique_contributors", F.lit(0)).cast("bigint").alias("unique_contributors"),
-                         "last_commit_at")
+    Each query publishes its part as a new version and then rebuilds the joined activity table, so late rows
+    with old dates simply update their repo.
+    """
+    use_rocksdb_state(spark)
+    commits = file_stream(spark, commits_path, RAW_SCHEMAS["commits"], file_name)
+    instant = to_instant("git_author_date")
+    events = commits.select("repo_id", instant.alias("instant"), utc_day(instant).alias("day"),
+                            contributor_key().alias("contributor"))
+    totals = events.groupBy("repo_id").agg(F.count(F.lit(1)).alias("total_commits"),
+                                           F.max("instant").alias("last_commit_at"))
+    facts = events.select("repo_id", F.explode(F.array(
+        F.struct(F.lit("day").alias("kind"), F.col("day").cast("string").alias("value")),
+        F.struct(F.lit("contributor").alias("kind"), F.col("contributor").alias("value")))).alias("f"))
+    facts = facts.select("repo_id", "f.kind", "f.value").where(F.col("value").isNotNull())
+    distinct = facts.dropDuplicates(["repo_id", "kind", "value"]).groupBy("repo_id").agg(
+        F.count_if(F.col("kind") == "day").alias("active_commit_days"),
+        F.count_if(F.col("kind") == "contributor").alias("unique_contributors"))
+
+    def part_sink(name: str):
+        def sink(df: DataFrame, batch_id: int) -> None:
+            publish_version(df, f"{state_root}/{name}", batch_id)
+            rebuild_activity(spark, state_root)
+        return sink
+
+    return [_start(totals, "complete", part_sink("totals"), f"{checkpoint}/totals", available_now),
+            _start(distinct, "complete", part_sink("distinct"), f"{checkpoint}/distinct", available_now)]
+
+
+def rebuild_activity(spark: SparkSession, state_root: str) -> None:
+    """Join the current parts into the per-repo activity table (a new version each time)."""
+    totals = read_current(spark, f"{state_root}/totals", _TOTALS_DDL)
+    distinct = read_current(spark, f"{state_root}/distinct", _DISTINCT_DDL)
+    joined = totals.join(distinct, "repo_id", "left").select(
+        "repo_id", "total_commits",
+        F.coalesce("active_commit_days", F.lit(0)).cast("bigint").alias("active_commit_days"),
+        F.coalesce("unique_contributors", F.lit(0)).cast("bigint").alias("unique_contributors"),
+        "last_commit_at")
+    publish_version(joined, f"{state_root}/activity", uuid.uuid4().hex[:12])
 
 
 # ---------------------------------------------------------------------------------------------- incremental load

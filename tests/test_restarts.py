@@ -88,3 +88,36 @@ def test_stream_replay_and_restart_add_nothing(spark, data_root):
     for key, entity in (("user_id", "users"), ("repo_id", "repos"), ("issue_id", "issues")):
         appended = store.read(entity).subtract(read_raw(spark, seed[entity], entity))
         assert appended.groupBy(key).count().where("count > 1").count() == 0
+
+
+def test_counting_streams_survive_restarts(spark, data_root):
+    """Restarted on the same checkpoint with a redelivered file: requests count once, commit rows count again."""
+    src = data_root / "sf0.001"
+    landing = Path(tempfile.mkdtemp(prefix="t-counts-", dir="/tmp"))
+    shutil.copy(src / "api_responses.parquet", landing / "part-0.parquet")
+    root = new_work_dir(spark, "t-counts")
+    st.start_request_counts(spark, str(landing), f"{root}/state", f"{root}/ck").awaitTermination()
+    first = sorted(map(tuple, st.read_current(spark, f"{root}/state/counts", st.COUNTS_DDL).collect()),
+                   key=str)
+    shutil.copy(src / "api_responses.parquet", landing / "part-1-redelivered.parquet")
+    st.start_request_counts(spark, str(landing), f"{root}/state", f"{root}/ck").awaitTermination()
+    again = sorted(map(tuple, st.read_current(spark, f"{root}/state/counts", st.COUNTS_DDL).collect()), key=str)
+    assert first == again and len(first) > 1
+
+    commits = Path(tempfile.mkdtemp(prefix="t-commits-", dir="/tmp"))
+    shutil.copy(src / "raw_commits.parquet", commits / "part-0.parquet")
+    for q in st.start_repo_activity(spark, str(commits), f"{root}/activity", f"{root}/ck-activity"):
+        q.awaitTermination()
+    before = {r["repo_id"]: r for r in st.read_current(spark, f"{root}/activity/activity", st.ACTIVITY_DDL)
+              .collect()}
+    shutil.copy(src / "raw_commits.parquet", commits / "part-1-again.parquet")
+    for q in st.start_repo_activity(spark, str(commits), f"{root}/activity", f"{root}/ck-activity"):
+        q.awaitTermination()
+    after = {r["repo_id"]: r for r in st.read_current(spark, f"{root}/activity/activity", st.ACTIVITY_DDL)
+             .collect()}
+    assert set(before) == set(after)
+    for repo, row in before.items():
+        assert after[repo]["total_commits"] == 2 * row["total_commits"]
+        assert after[repo]["active_commit_days"] == row["active_commit_days"]
+        assert after[repo]["unique_contributors"] == row["unique_contributors"]
+        assert after[repo]["last_commit_at"] == row["last_commit_at"]
