@@ -44,8 +44,3 @@ def contributor_key(author_id: str | Column = "author_id", email: str | Column =
     aid, mail = _col(author_id), _col(email)
     return F.when(aid.isNotNull(), F.concat(F.lit("id:"), aid.cast("string"))).when(
         mail.isNotNull(), F.concat(F.lit("email:"), F.lower(mail)))
-
-
-def decimal_text(c: str | Column) -> Column:
-    """A numeric key as plain decimal text, the form reports use for mixed key types."""
-    return _col(c).cast("string")

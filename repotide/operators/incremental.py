@@ -19,9 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StructType
-
-from repotide.schemas import struct
 from repotide.sources.landing import classify, scan_records
 
 # Page caps of the top-up listings, by resource (repos: 5 x 20, commits: 5 x 100, issues: 3 x 100).
@@ -47,12 +44,6 @@ def child_cap(raw_children: DataFrame, default: int = 20) -> Column:
     return F.coalesce(max_children_per_repo(raw_children).scalar(), F.lit(default).cast("bigint"))
 
 
-def ok_records(responses: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Records of ok pages, with listing context and ordinal; parsed with `schema` if given."""
-    pages = classify(responses).where(F.col("outcome") == "ok")
-    return scan_records(pages, schema)
-
-
 def new_by_key(candidates: DataFrame, key: str, stored: DataFrame, stored_key: str | None = None) -> DataFrame:
     """Candidates whose `key` equals no stored key, compared null-safely (a hash or sort-merge anti-join)."""
     keys = stored.select(F.col(stored_key or key).alias("_stored_key")).distinct()

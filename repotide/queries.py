@@ -19,7 +19,7 @@ from repotide.plans import loads
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
 from repotide.session import configure, new_work_dir
-from repotide.sources.landing import classify, read_responses, scan_records
+from repotide.sources.landing import classify, ok_pages, read_responses, rejects, scan_records
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
 
@@ -50,7 +50,7 @@ def _seeded_store(spark: SparkSession, data_dir: str, purpose: str) -> RawStore:
 
 
 def _ok_records(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
-    return scan_records(classify(_responses(spark, data_dir, **kw)).where(F.col("outcome") == "ok"))
+    return scan_records(ok_pages(_responses(spark, data_dir, **kw)))
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +69,9 @@ def scan_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row (copies included) classed ok / empty / error; errors are written to a rejects output."""
     configure(spark)
-    rows = classify(spark.read.schema(RESPONSE_SCHEMA).parquet(_landing_path(data_dir)))
-    rows.where(F.col("outcome") == "error").write.mode("overwrite").parquet(
-        new_work_dir(spark, "response-rejects"))
-    return rows.select("run_id", "stage", "resource", "login", "repo_name", "page", "status", "outcome",
+    landed = spark.read.schema(RESPONSE_SCHEMA).parquet(_landing_path(data_dir))
+    rejects(landed).write.mode("overwrite").parquet(new_work_dir(spark, "response-rejects"))
+    return classify(landed).select("run_id", "stage", "resource", "login", "repo_name", "page", "status", "outcome",
                        "n_records")
 
 
