@@ -156,6 +156,21 @@ def owner_activity_summary(raw_users: DataFrame, raw_repos: DataFrame, raw_commi
                         "unique_contributors")))
 
 
+def repo_language_mix(raw_repos: DataFrame, raw_commits: DataFrame) -> DataFrame:
+    """Per owner and repo language: distinct repos and their commit rows.
+
+    Each repo counts once, under its smallest stored owner_id and language (NULL when no row names one); commits
+    are counted per repo before the join, so a hot repository is one row by then.
+    """
+    repos = raw_repos.where(F.col("repo_id").isNotNull()).groupBy("repo_id").agg(
+        F.min("owner_id").alias("owner_id"), F.min("repo_language").alias("repo_language"))
+    commits = raw_commits.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n_commits"))
+    return (repos.where(F.col("owner_id").isNotNull()).join(commits, "repo_id", "left")
+            .groupBy("owner_id", "repo_language")
+            .agg(F.count(F.lit(1)).alias("n_repos"),
+                 F.coalesce(F.sum("n_commits"), F.lit(0)).cast("bigint").alias("total_commits")))
+
+
 def top_repos_by_commits(raw_commits: DataFrame, k: int = 10) -> DataFrame:
     """The k repos with the most commit rows, ties by smaller repo_id, ranked from 1.
 

@@ -124,6 +124,20 @@ def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.select("run_id", "stage", "issue_id", "repo_id", "ordinal", "n_seen")
 
 
+def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, stage and resource: responses that failed or did not parse, and child records of ok commit and
+    issue pages whose login/repo_name names no known repo (copies of a response count once)."""
+    responses = _responses(spark, data_dir)
+    failed = (classify(responses).groupBy("run_id", "stage", "resource")
+              .agg(F.count_if(F.col("outcome") == "error").alias("failed_responses")))
+    children = scan_records(ok_pages(responses.where(F.col("resource").isin("commits", "issues"))))
+    unmatched = (inc.with_parent_repo(children, _lookup(spark, data_dir), "left").where(F.col("repo_id").isNull())
+                 .groupBy("run_id", "stage", "resource").agg(F.count(F.lit(1)).alias("unmatched_records")))
+    return (failed.join(unmatched, ["run_id", "stage", "resource"], "left")
+            .select("run_id", "stage", "resource", "failed_responses",
+                    F.coalesce(F.col("unmatched_records"), F.lit(0)).alias("unmatched_records")))
+
+
 def api_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per run and stage (failed ones included), plus a per-run total with stage NULL."""
     configure(spark)
@@ -508,6 +522,11 @@ def owner_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.owner_activity_summary(raw["users"], raw["repos"], raw["commits"], raw["issues"])
 
 
+def repo_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner and repo language: distinct repos and commit rows."""
+    return mt.repo_language_mix(_raw(spark, data_dir, "repos"), _raw(spark, data_dir, "commits"))
+
+
 def top_repos_by_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.top_repos_by_commits(_raw(spark, data_dir, "commits"))
 
