@@ -295,16 +295,18 @@ def appended_rows(store: RawStore, load_ids: dict[str, str], with_run: bool = Fa
 
     With `with_run`, also the run the load belongs to (load ids are `<run_id>-<step>`).
     """
+    ids = list(load_ids)
+    stage_of = F.create_map(*[x for lid, stage in load_ids.items() for x in (F.lit(lid), F.lit(stage))])
+    run_of = F.create_map(*[x for lid in ids for x in (F.lit(lid), F.lit(lid.rsplit("-", 1)[0]))])
     frames = []
-    for load_id, stage in load_ids.items():
-        for entity in ENTITIES:
-            df = store.read_load(load_id, entity)
-            repo = F.lit(None).cast("bigint") if entity == "users" else F.col("repo_id")
-            cols = [F.lit(stage).alias("stage"), F.lit(entity).alias("entity"),
-                    F.col(ENTITY_KEYS[entity]).cast("string").alias("record_key"), repo.alias("repo_id")]
-            if with_run:
-                cols.insert(0, F.lit(load_id.rsplit("-", 1)[0]).alias("run_id"))
-            frames.append(df.select(*cols))
+    for entity in ENTITIES:
+        df = store.read_loads(entity, ids)
+        repo = F.lit(None).cast("bigint") if entity == "users" else F.col("repo_id")
+        cols = [F.element_at(stage_of, F.col("load")).alias("stage"), F.lit(entity).alias("entity"),
+                F.col(ENTITY_KEYS[entity]).cast("string").alias("record_key"), repo.alias("repo_id")]
+        if with_run:
+            cols.insert(0, F.element_at(run_of, F.col("load")).alias("run_id"))
+        frames.append(df.select(*cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

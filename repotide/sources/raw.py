@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repotide.schemas import RAW_SCHEMAS
 
@@ -120,6 +121,15 @@ class RawStore:
             return self.spark.createDataFrame([], RAW_SCHEMAS[entity])
         return read_raw(self.spark, path, entity)
 
+    def read_loads(self, entity: str, load_ids: list[str]) -> DataFrame:
+        """Rows the given loads appended, with their `load` id; one scan pruned to those partitions."""
+        schema = RAW_SCHEMAS[entity]
+        df = self.spark.read.schema(schema).parquet(self.table_path(entity))
+        if "load" not in df.columns:
+            return self.spark.createDataFrame([], schema).withColumn("load", F.lit(None).cast("string"))
+        return df.where(F.col("load").cast("string").isin(list(load_ids))).withColumn(
+            "load", F.col("load").cast("string"))
+
     def _staging(self, load_id: str) -> str:
         return f"{self.root}/_staging/{load_id}"
 
