@@ -45,8 +45,12 @@ def child_cap(raw_children: DataFrame, default: int = 20) -> Column:
 
 
 def new_by_key(candidates: DataFrame, key: str, stored: DataFrame, stored_key: str | None = None) -> DataFrame:
-    """Candidates whose `key` equals no stored key, compared null-safely (a hash or sort-merge anti-join)."""
-    keys = stored.select(F.col(stored_key or key).alias("_stored_key")).distinct()
+    """Candidates whose `key` equals no stored key, compared null-safely (a hash or sort-merge anti-join).
+
+    Only the key column of the stored table is read; it is not de-duplicated first, because an anti-join does
+    not need distinct keys and a separate distinct would cost one more shuffle of the stored keys.
+    """
+    keys = stored.select(F.col(stored_key or key).alias("_stored_key"))
     return candidates.join(keys, candidates[key].eqNullSafe(keys["_stored_key"]), "left_anti")
 
 

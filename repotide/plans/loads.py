@@ -175,7 +175,7 @@ def initial_children(landed: Landed, users: DataFrame, limits: LoadLimits,
     repo_recs = landed.ok("repos", "repos").where(
         (F.col("page") == 1) & (F.col("ordinal") <= limits.repos_per_user))
     accepted = scratch(
-        repo_recs.join(users.select(*keys, "login").distinct(), ["run_id", "login"])
+        repo_recs.join(users.select(*keys, "login"), ["run_id", "login"])
         .select(*keys, "login", F.col("rec.name").alias("_request_repo"), *flat_columns("repos", "rec")),
         "accepted_repos")
     parents = accepted.select(*keys, "login", F.col("_request_repo").alias("repo_name"), "repo_id", "has_issues")
