@@ -38,7 +38,7 @@ from repotide.operators.incremental import (
     work_list,
 )
 from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
-from repotide.sources.landing import classify, scan_records
+from repotide.sources.landing import classify, rejects, scan_records
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
 STAGES = ("initial", "repos", "commits", "issues")
@@ -343,9 +343,13 @@ def run_step(spark: SparkSession, landed: Landed, store: RawStore, run_id: str,
 
 def landed_run(spark: SparkSession, responses: DataFrame, store: RawStore, run_id: str,
                stages: tuple[str, ...] = STAGES) -> Landed:
-    """One run's responses of the given stages, classified and exploded once into the store's scratch folder."""
+    """One run's responses of the given stages, classified and exploded once into the store's scratch folder.
+
+    Failed and unparsable responses of the run (bodies included) go to the store's rejects output.
+    """
     scratch = Scratch(spark, f"{store.root}/_scratch/{run_id}-landed")
     run = responses.where((F.col("run_id") == run_id) & F.col("stage").isin(list(stages)))
+    store.write_rejects(f"responses/run={run_id}", rejects(run))
     return Landed(run, scratch)
 
 

@@ -460,8 +460,9 @@ def bulk_load_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     store = RawStore(spark, new_work_dir(spark, "bulk-load")).create()
     landed = loads.Landed(_responses(spark, data_dir), loads.Scratch(spark, f"{store.root}/_scratch/bulk"))
-    frames, rejects = loads.bulk_load_frames(landed, _raw(spark, data_dir, "repos"))
-    rejects.write.mode("overwrite").parquet(f"{store.root}/_rejects")
+    frames, unmatched = loads.bulk_load_frames(landed, _raw(spark, data_dir, "repos"))
+    store.write_rejects("bulk/unmatched_records", unmatched)
+    store.write_rejects("bulk/responses", rejects(_responses(spark, data_dir)))
     store.stage_and_publish("bulk", lambda: frames)
     return _entity_rows(loads.appended_rows(store, {"bulk": "bulk"}))
 

@@ -130,6 +130,12 @@ class RawStore:
         return df.where(F.col("load").cast("string").isin(list(load_ids))).withColumn(
             "load", F.col("load").cast("string"))
 
+    def write_rejects(self, name: str, rejected: DataFrame) -> str:
+        """Keep what a load could not use (failed responses, unmatched records) under `_rejects/<name>`."""
+        path = f"{self.root}/_rejects/{name}"
+        rejected.write.mode("overwrite").parquet(path)
+        return path
+
     def _staging(self, load_id: str) -> str:
         return f"{self.root}/_staging/{load_id}"
 

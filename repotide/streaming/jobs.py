@@ -26,6 +26,7 @@ from repotide.operators.flatten import flat_columns
 from repotide.operators.incremental import first_per_key, landed_repo_ids, new_by_key, repo_lookup, \
     with_parent_repo
 from repotide.schemas import RAW_SCHEMAS, REQUEST_COLUMNS, RESPONSE_SCHEMA
+from repotide.sources.landing import rejects
 from repotide.sources.raw import RawStore, list_folders, marker_exists, read_marker, write_marker
 
 # Order that decides which copy of a key is appended: earliest landed, then fetched, then listing position.
@@ -248,6 +249,7 @@ def start_incremental_load(spark: SparkSession, landing_path: str, store: RawSto
         if store.is_published(load_id):
             return
         if not store.is_staged(load_id):
+            store.write_rejects(f"responses/batch={batch_id}", rejects(df.dropDuplicates()))
             pending = tables.read("pending", PENDING_DDL, before=batch_id)
             frames, newly_pending = incremental_frames(df.dropDuplicates(), store, pending)
             tables.write("pending", newly_pending, batch_id)

@@ -121,3 +121,19 @@ def test_counting_streams_survive_restarts(spark, data_root):
         assert after[repo]["active_commit_days"] == row["active_commit_days"]
         assert after[repo]["unique_contributors"] == row["unique_contributors"]
         assert after[repo]["last_commit_at"] == row["last_commit_at"]
+
+
+def test_loads_keep_rejected_responses(spark, data_root):
+    """Failed and unparsable responses of a load are kept in the store's rejects output, bodies included."""
+    from repotide.plans import loads
+    from repotide.sources.landing import classify, read_responses
+
+    src = data_root / "sf0.01"
+    responses = read_responses(spark, str(src / "api_responses.parquet"))
+    store = RawStore(spark, new_work_dir(spark, "t-rejects")).create()
+    loads.load_cycle(spark, responses, store, steps=("initial",))
+    run = loads.run_ids(responses)[0]
+    kept = spark.read.parquet(f"{store.root}/_rejects/responses/run={run}")
+    expected = classify(responses).where("outcome = 'error' AND stage = 'initial'")
+    assert kept.count() == expected.count() > 0
+    assert "body" in kept.columns
