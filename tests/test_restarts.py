@@ -137,3 +137,34 @@ def test_loads_keep_rejected_responses(spark, data_root):
     expected = classify(responses).where("outcome = 'error' AND stage = 'initial'")
     assert kept.count() == expected.count() > 0
     assert "body" in kept.columns
+
+
+def test_stream_loads_children_whose_repo_lands_later(spark):
+    """Commits land before their repo record; once the repo lands, a later batch appends them.
+
+    Logins, repos and hashes are made up for the test.
+    """
+    import datetime as dt
+    import json
+
+    from repotide.schemas import RESPONSE_SCHEMA
+
+    t0 = dt.datetime(2026, 1, 1)
+    commits = json.dumps([{"sha": "c1", "commit": {"message": "m", "author": {"date": "2026-01-01T00:00:00Z"}}},
+                          {"sha": "c2", "commit": {"message": "n"}}])
+    repos = json.dumps([{"id": 77, "name": "late", "full_name": "someone/late", "owner": {"id": 5}}])
+    landing = Path(tempfile.mkdtemp(prefix="t-late-", dir="/tmp"))
+    first = [("run", "repos", "commits", "someone", "late", 1, 100, 200, commits, t0, t0)]
+    second = [("run", "repos", "repos", "someone", None, 1, 20, 200, repos, t0, t0 + dt.timedelta(days=1))]
+    spark.createDataFrame(first, RESPONSE_SCHEMA).coalesce(1).write.parquet(str(landing / "a"))
+    store = RawStore(spark, new_work_dir(spark, "t-late")).create()
+    state, checkpoint = f"{store.root}/_stream", f"{store.root}/_checkpoint"
+    st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
+    assert store.read("commits").count() == 0
+    spark.createDataFrame(second, RESPONSE_SCHEMA).coalesce(1).write.parquet(str(landing / "b"))
+    st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
+    got = sorted((r["sha"], r["repo_id"]) for r in store.read("commits").collect())
+    assert got == [("c1", 77), ("c2", 77)]
+    assert [r["repo_id"] for r in store.read("repos").collect()] == [77]
+    st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
+    assert store.read("commits").count() == 2
