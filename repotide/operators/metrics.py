@@ -87,6 +87,19 @@ def issue_engagement(raw_issues: DataFrame) -> DataFrame:
     )
 
 
+def pull_request_share(raw_issues: DataFrame) -> DataFrame:
+    """Per repo: issue rows, how many are pull requests (web URL with `/pull/`), plain issues, and the share.
+
+    The source lists pull requests among issues, so issue counts mix both; this splits them.
+    """
+    is_pull = F.coalesce(F.col("html_url").contains("/pull/"), F.lit(False))
+    counts = raw_issues.groupBy("repo_id").agg(F.count(F.lit(1)).alias("total_items"),
+                                               F.count_if(is_pull).alias("pull_requests"))
+    return counts.select("repo_id", "total_items", "pull_requests",
+                         (F.col("total_items") - F.col("pull_requests")).alias("plain_issues"),
+                         (F.col("pull_requests") / F.col("total_items")).alias("pull_request_share"))
+
+
 def owner_logins(raw_users: DataFrame) -> DataFrame:
     """user_id -> smallest stored login (a user stored twice may differ in letter case)."""
     return raw_users.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("login").alias("login"))

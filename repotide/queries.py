@@ -505,6 +505,11 @@ def issue_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.issue_engagement(_raw(spark, data_dir, "issues"))
 
 
+def pull_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repo: issue rows split into pull requests and plain issues."""
+    return mt.pull_request_share(_raw(spark, data_dir, "issues"))
+
+
 def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-repo activity summary, written as a table and read back."""
     raw = _raw_all(spark, data_dir)
