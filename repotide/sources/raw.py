@@ -21,6 +21,7 @@ exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,13 +150,18 @@ class RawStore:
         return marker_exists(self.spark, self._published_marker(load_id))
 
     def stage(self, load_id: str, frames: dict[str, DataFrame]) -> None:
-        """Write a load's output per entity it produces, then mark the stage complete."""
-        for entity in ENTITIES:
-            frame = frames.get(entity)
-            if frame is not None:
-                frame.selectExpr(*[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()]).write.mode(
-                    "overwrite").parquet(
-                    f"{self._staging(load_id)}/{entity}")
+        """Write a load's output per entity it produces, then mark the stage complete.
+
+        The entity writes are independent Spark jobs, so they are submitted together and share the cluster.
+        """
+        def write(entity: str) -> None:
+            frames[entity].selectExpr(*[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()]).write.mode(
+                "overwrite").parquet(f"{self._staging(load_id)}/{entity}")
+
+        present = [e for e in ENTITIES if frames.get(e) is not None]
+        with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
+            for done in [pool.submit(write, e) for e in present]:
+                done.result()
         write_marker(self.spark, f"{self._staging(load_id)}/_complete", load_id)
 
     def publish(self, load_id: str, on_publish: Callable[[str, str], None] | None = None) -> None:
