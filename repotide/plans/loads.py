@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ from repotide.operators.incremental import (
 )
 from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
 from repotide.sources.landing import classify, rejects, scan_records
+from repotide.session import run_together
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
 STAGES = ("initial", "repos", "commits", "issues")
@@ -62,16 +64,19 @@ class Landed:
     """Classified pages and record texts of some landed responses, each computed once.
 
     `pages` has every response's request context and outcome but no body; `records` has one row per record of
-    an ok page with its ordinal and JSON text. With a `scratch`, both are materialised, so the bodies are parsed
-    once per step however many rules read them.
+    an ok page with its ordinal and JSON text. With a `scratch`, both are materialised from one de-duplicated,
+    classified pass (kept for the two writes only), so bodies are parsed once however many rules read them.
     """
 
     def __init__(self, responses: DataFrame, scratch: Scratch | None = None):
         classified = classify(responses)
+        if scratch is not None:
+            classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         pages = classified.drop("body")
         records = scan_records(classified.where(F.col("outcome") == "ok"))
         if scratch is not None:
-            pages, records = scratch(pages, "pages"), scratch(records, "records")
+            pages, records = run_together([lambda: scratch(pages, "pages"), lambda: scratch(records, "records")])
+            classified.unpersist()
         self.pages, self.records = pages, records
 
     def for_stage(self, stage: str) -> Landed:

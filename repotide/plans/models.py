@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.columns import to_instant
 from repotide.schemas import REPO_URL_TEMPLATE_COLUMNS, RAW_SCHEMAS, RAW_TABLE_NAMES, USER_URL_COLUMNS
+from repotide.session import run_together
 from repotide.sources.raw import marker_exists, read_marker, read_raw, write_marker
 
 STAGING_CASTS = {
@@ -177,12 +178,13 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str,
     that fails half way (a timestamp that does not parse, say) leaves the earlier marts current and readable.
     """
     version = uuid.uuid4().hex[:12]
-    paths = {}
-    for mart in names:
+    paths = {mart: f"{mart_root}/{mart}/v={version}" for mart in names}
+
+    def build(mart: str) -> None:
         entity, project = MARTS[mart]
-        path = f"{mart_root}/{mart}/v={version}"
-        project(STAGING[entity](raw[entity])).write.mode("overwrite").parquet(path)
-        paths[mart] = path
+        project(STAGING[entity](raw[entity])).write.mode("overwrite").parquet(paths[mart])
+
+    run_together([lambda m=m: build(m) for m in names])
     write_marker(spark, f"{mart_root}/_current", json.dumps(paths, sort_keys=True))
     return paths
 

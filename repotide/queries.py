@@ -18,7 +18,7 @@ from repotide.operators.flatten import flat_columns, unknown_keys
 from repotide.plans import loads
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
-from repotide.session import configure, new_work_dir
+from repotide.session import configure, new_work_dir, run_together
 from repotide.sources.landing import classify, ok_pages, read_responses, rejects, scan_records
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
@@ -240,8 +240,8 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     build_staging_views(spark, data_dir)
     root = new_work_dir(spark, "models")
     staged_raw = {e: spark.table(md.STAGING_VIEW_NAMES[e]) for e in RAW_TABLE_NAMES}
-    for mart, (entity, project) in md.MARTS.items():
-        project(staged_raw[entity]).write.mode("overwrite").parquet(f"{root}/{mart}")
+    run_together([lambda m=m, e=e, p=p: p(staged_raw[e]).write.mode("overwrite").parquet(f"{root}/{m}")
+                  for m, (e, p) in md.MARTS.items()])
     marts = {m: spark.read.parquet(f"{root}/{m}") for m in md.MARTS}
     qa.quality_report(marts).write.mode("overwrite").parquet(f"{root}/test_results")
     return spark.read.parquet(f"{root}/test_results")

@@ -21,12 +21,12 @@ exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.schemas import RAW_SCHEMAS
+from repotide.session import run_together
 
 ENTITIES = ("users", "repos", "commits", "issues")
 PUBLISH_ORDER = ("commits", "issues", "repos", "users")
@@ -158,10 +158,7 @@ class RawStore:
             frames[entity].selectExpr(*[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()]).write.mode(
                 "overwrite").parquet(f"{self._staging(load_id)}/{entity}")
 
-        present = [e for e in ENTITIES if frames.get(e) is not None]
-        with ThreadPoolExecutor(max_workers=max(1, len(present))) as pool:
-            for done in [pool.submit(write, e) for e in present]:
-                done.result()
+        run_together([lambda e=e: write(e) for e in ENTITIES if frames.get(e) is not None])
         write_marker(self.spark, f"{self._staging(load_id)}/_complete", load_id)
 
     def publish(self, load_id: str, on_publish: Callable[[str, str], None] | None = None) -> None:
