@@ -39,7 +39,7 @@ from repotide.operators.incremental import (
     work_list,
 )
 from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
-from repotide.sources.landing import classify, rejects, scan_records
+from repotide.sources.landing import classify, scan_records
 from repotide.session import run_together
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
@@ -65,18 +65,25 @@ class Landed:
 
     `pages` has every response's request context and outcome but no body; `records` has one row per record of
     an ok page with its ordinal and JSON text. With a `scratch`, both are materialised from one de-duplicated,
-    classified pass (kept for the two writes only), so bodies are parsed once however many rules read them.
+    classified pass (kept for these writes only), so bodies are parsed once however many rules read them;
+    `rejects_to` receives the failed and unparsable responses of that same pass.
     """
 
-    def __init__(self, responses: DataFrame, scratch: Scratch | None = None):
+    def __init__(self, responses: DataFrame, scratch: Scratch | None = None,
+                 rejects_to: Callable[[DataFrame], object] | None = None):
         classified = classify(responses)
         if scratch is not None:
             classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         pages = classified.drop("body")
         records = scan_records(classified.where(F.col("outcome") == "ok"))
         if scratch is not None:
-            pages, records = run_together([lambda: scratch(pages, "pages"), lambda: scratch(records, "records")])
+            writes = [lambda: scratch(pages, "pages"), lambda: scratch(records, "records")]
+            if rejects_to is not None:
+                writes.append(lambda: rejects_to(classified.where(F.col("outcome") == "error")))
+            pages, records = run_together(writes)[:2]
             classified.unpersist()
+        elif rejects_to is not None:
+            rejects_to(classified.where(F.col("outcome") == "error"))
         self.pages, self.records = pages, records
 
     def for_stage(self, stage: str) -> Landed:
@@ -354,8 +361,7 @@ def landed_run(spark: SparkSession, responses: DataFrame, store: RawStore, run_i
     """
     scratch = Scratch(spark, f"{store.root}/_scratch/{run_id}-landed")
     run = responses.where((F.col("run_id") == run_id) & F.col("stage").isin(list(stages)))
-    store.write_rejects(f"responses/run={run_id}", rejects(run))
-    return Landed(run, scratch)
+    return Landed(run, scratch, lambda bad: store.write_rejects(f"responses/run={run_id}", bad))
 
 
 def run_ids(responses: DataFrame) -> list[str]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -249,11 +250,13 @@ def start_incremental_load(spark: SparkSession, landing_path: str, store: RawSto
         if store.is_published(load_id):
             return
         if not store.is_staged(load_id):
-            store.write_rejects(f"responses/batch={batch_id}", rejects(df.dropDuplicates()))
+            responses = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+            store.write_rejects(f"responses/batch={batch_id}", rejects(responses))
             pending = tables.read("pending", PENDING_DDL, before=batch_id)
-            frames, newly_pending = incremental_frames(df.dropDuplicates(), store, pending)
+            frames, newly_pending = incremental_frames(responses, store, pending)
             tables.write("pending", newly_pending, batch_id)
             store.stage(load_id, frames)
+            responses.unpersist()
         store.publish(load_id)
         write_marker(spark, f"{state_root}/loads/batch={batch_id}", load_id)
 
