@@ -3,7 +3,7 @@
 All three read files as they land (`readStream` with an explicit schema):
 
 * Request counts and repo activity are stateful streaming queries: keys are de-duplicated and counts kept in
-  Spark's state store (RocksDB unless the session names another provider), restored from the checkpoint after a
+  Spark's state store (RocksDB unless the session names a non-default provider), restored from the checkpoint after a
   restart. No watermark is used: a request or a commit of any age may still land, so no key may ever be dropped
   from state. Each micro-batch publishes the complete result as a new version and moves a pointer, so readers
   never see a half-written table and a replayed batch rewrites its own version.
@@ -69,7 +69,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session already names a provider."""
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the session names a provider other than
+    the default HDFS-backed one (which keeps all state on the JVM heap)."""
     if not spark.conf.get(_STATE_PROVIDER, None) or spark.conf.get(_STATE_PROVIDER).endswith(
             "HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
