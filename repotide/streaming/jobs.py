@@ -3,10 +3,10 @@
 All three read files as they land (`readStream` with an explicit schema):
 
 * Request counts and repo activity are stateful streaming queries: keys are de-duplicated and counts kept in
-  Spark's state store (RocksDB unless the session names a non-default provider), restored from the checkpoint after a
-  restart. No watermark is used: a request or a commit of any age may still land, so no key may ever be dropped
-  from state. Each micro-batch publishes the complete result as a new version and moves a pointer, so readers
-  never see a half-written table and a replayed batch rewrites its own version.
+  Spark's state store (RocksDB unless the session names a non-default provider), restored from the checkpoint
+  after a restart. No watermark is used: a request or a commit of any age may still land, so no key may ever be
+  dropped from state. Each micro-batch publishes the complete result as a new version and moves a pointer, so
+  readers never see a half-written table and a replayed batch rewrites its own version.
 * The incremental load uses `foreachBatch` with the raw tables themselves as its state: each batch appends only
   keys not stored yet, as one staged-then-published load named after the batch id, so a replayed batch or a
   redelivered file appends nothing. Children whose repo has not landed yet are kept in a small pending table
