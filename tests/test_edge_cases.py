@@ -82,7 +82,8 @@ def test_repo_without_license_or_permissions(spark):
 
 def test_commit_without_account_and_parents(spark):
     base = {"sha": "s1", "commit": {"message": "m\n", "comment_count": 0,
-                                    "author": {"name": "N", "email": "N@X.example", "date": "2024-03-01T23:30:00-05:00"},
+                                    "author": {"name": "N", "email": "N@X.example",
+                                               "date": "2024-03-01T23:30:00-05:00"},
                                     "committer": {"name": "C", "email": "c@x.example", "date": "2024-03-02T00:00:00Z"},
                                     "tree": {"sha": "t", "url": "u"}, "verification": {"verified": False}},
             "author": None, "committer": {"login": "c", "id": 4, "type": "User", "site_admin": False}}
@@ -227,7 +228,8 @@ def test_inactive_repo_gets_zeros_and_null_ratios(spark):
     repos = spark.createDataFrame([(10, "r", 1), (10, "r", 1), (11, "quiet", 1)],
                                   "repo_id bigint, repo_name string, owner_id bigint")
     commits = spark.createDataFrame(
-        [(10, "a", 5, "x@y.example", "2024-01-01T10:00:00Z"), (10, "b", None, "X@Y.example", "2024-01-03T23:00:00-02:00"),
+        [(10, "a", 5, "x@y.example", "2024-01-01T10:00:00Z"),
+         (10, "b", None, "X@Y.example", "2024-01-03T23:00:00-02:00"),
          (10, "c", None, None, None), (99, "d", 1, None, "2024-01-01T00:00:00Z")],
         "repo_id bigint, sha string, author_id bigint, git_author_email string, git_author_date string")
     issues = spark.createDataFrame([(10, "open", 2, None), (10, "closed", None, 4)],

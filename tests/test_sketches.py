@@ -12,7 +12,8 @@ import repotide.queries as queries
 
 
 def _commits(folder):
-    return pq.read_table(folder / "raw_commits.parquet", columns=["repo_id", "author_id", "git_author_email"]).to_pylist()
+    columns = ["repo_id", "author_id", "git_author_email"]
+    return pq.read_table(folder / "raw_commits.parquet", columns=columns).to_pylist()
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
