@@ -35,3 +35,22 @@ def test_plan_properties(spark, data_root, name):
     for node in nodes:
         if node["class"].endswith("WindowExec"):
             assert node.get("partitionSpec"), f"{name}: window without partitioning"
+
+
+def _scans(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
+
+
+def test_landing_filters_reach_the_scan(spark, data_root):
+    scans = _scans(queries.new_commits(spark, str(data_root / "sf0.001")))
+    landing = [s for s in scans if "api_responses" in s]
+    assert landing and all("EqualTo(resource,commits)" in s and "EqualTo(stage,commits)" in s for s in landing)
+
+
+def test_metric_scans_read_only_needed_columns(spark, data_root):
+    scans = _scans(queries.total_commits(spark, str(data_root / "sf0.001")))
+    assert scans and all("ReadSchema: struct<repo_id:bigint>" in s for s in scans)
+    scans = _scans(queries.unique_contributors(spark, str(data_root / "sf0.001")))
+    assert scans and all("ReadSchema: struct<repo_id:bigint,git_author_email:string,author_id:bigint>" in s
+                         for s in scans), scans
