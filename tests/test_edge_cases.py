@@ -266,3 +266,25 @@ def test_page_cap_report_rule(spark):
     stored = spark.createDataFrame([(1,), (2,)], "repo_id bigint")
     found = inc.page_cap_parents(df, stored, "repo_id", "$.id", 2, ["run_id", "login"], caps={"repos": 2})
     assert [r["login"] for r in found.collect()] == ["filled-on-last"]
+
+
+def test_bounded_scan_matches_rule_on_random_listings(spark):
+    """Random listings (made up for the test) of ok, empty, failed, unparsable and missing pages."""
+    rng = random.Random(11)
+    rows, expected = [], set()
+    for n in range(60):
+        login = f"user{n}"
+        kinds = [rng.choice(["ok", "ok", "ok", "empty", "failed", "broken", "missing"]) for _ in range(7)]
+        for page, kind in enumerate(kinds, 1):
+            if kind == "missing":
+                continue
+            status, body = {"ok": (200, '[{"id": %d}]' % page), "empty": (200, "[]"), "failed": (502, None),
+                            "broken": (200, '[{"id": 1')}[kind]
+            rows.append(("repos", login, None, page, 1, status, body))
+        for page, kind in enumerate(kinds[:5], 1):
+            if kind != "ok":
+                break
+            expected.add((login, page))
+    df = responses(spark, rows).withColumn("stage", F.lit("repos"))
+    got = {(r["login"], r["page"]) for r in inc.bounded_pages(df).collect()}
+    assert got == expected
