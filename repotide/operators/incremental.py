@@ -174,6 +174,8 @@ def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint) -> DataFram
         "run_id", "repo_id").distinct()
     settled = quota_rank(candidates.join(contested_repos, ["run_id", "repo_id"], "left_anti"),
                          ["run_id", "repo_id"], num).drop("rank")
+    if contested_repos.isEmpty():
+        return settled
     remaining = checkpoint(candidates.join(contested_repos, ["run_id", "repo_id"], "left_semi"), 0)
     round_no = 0
     while True:
