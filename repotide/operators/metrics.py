@@ -184,6 +184,21 @@ def repo_language_mix(raw_repos: DataFrame, raw_commits: DataFrame) -> DataFrame
                  F.coalesce(F.sum("n_commits"), F.lit(0)).cast("bigint").alias("total_commits")))
 
 
+def contributor_retention(raw_commits: DataFrame) -> DataFrame:
+    """Per repo and UTC month: contributors active that month and how many of them were active in an earlier month.
+
+    Commits are first reduced to distinct (repo, month, contributor) triples, so the hot repository is spread
+    over months and people before anything is counted; undated rows and rows with no author identity are left out.
+    """
+    ev = commit_events(raw_commits).where(F.col("day").isNotNull() & F.col("contributor").isNotNull())
+    triples = ev.select("repo_id", F.trunc("day", "month").alias("month"), "contributor").distinct()
+    first = triples.groupBy("repo_id", "contributor").agg(F.min("month").alias("first_month"))
+    return (triples.join(first, ["repo_id", "contributor"])
+            .groupBy("repo_id", "month")
+            .agg(F.count(F.lit(1)).alias("active_contributors"),
+                 F.count_if(F.col("first_month") < F.col("month")).alias("returning_contributors")))
+
+
 def top_repos_by_commits(raw_commits: DataFrame, k: int = 10) -> DataFrame:
     """The k repos with the most commit rows, ties by smaller repo_id, ranked from 1.
 

@@ -519,6 +519,11 @@ def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repo and UTC month: active contributors and those already active in an earlier month."""
+    return mt.contributor_retention(_raw(spark, data_dir, "commits"))
+
+
 def daily_repo_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.daily_repo_commits(_raw(spark, data_dir, "commits"))
 
