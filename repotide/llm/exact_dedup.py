@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.llm.tables import stored
+
 PIECES = 256
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -40,6 +42,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
             .select(digest, F.min("doc_id").over(run).alias("first_id"), F.count("*").over(run).alias("copies"),
                     F.row_number().over(run.orderBy("doc_id")).alias("place"))
             .where("place = 1"))
-    groups = runs.groupBy("text_sha256").agg(F.min("first_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    # Kept as a table so that the join deals out both of its sides, and Spark can split a group of very many copies.
+    groups = stored(runs.groupBy("text_sha256").agg(F.min("first_id").alias("keep_id"), F.sum("copies").alias("group_size")),
+                    "equal-texts")
     return docs.select("doc_id", digest).join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repotide.llm.tables import stored
 from repotide.session import new_work_dir
 
 #: Payloads from this size on are written once.
@@ -79,9 +80,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     sized = pages.select("page_id", "url", payload.alias("payload")).withColumn("size", F.length("payload").cast("long"))
     sized = sized.withColumn("sha1", F.sha1("payload"))
-    repeated = (sized.where(f"size >= {REVISIT_BYTES}").groupBy("sha1")
-                .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).where("copies > 1")
-                .select("sha1", "response"))
+    repeated = stored(sized.where(f"size >= {REVISIT_BYTES}").groupBy("sha1")
+                      .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).where("copies > 1")
+                      .select("sha1", "response"), "repeated-payloads")
     refers = F.when((F.col("size") >= REVISIT_BYTES) & ~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
     records = (sized.join(repeated, "sha1", "left").withColumn("response", refers)
                .select("page_id", "url", F.when(F.col("response").isNull(), F.col("payload")).alias("payload"), "size", "sha1",
