@@ -7,7 +7,7 @@ returns the groups that these links form:
    `ROUTES` minimum hashes. Documents with equal sets become one node.
 2. Nodes that share a minimum hash meet. Two linked nodes share a given one with a probability of 0.75 or more, so
    they fail to meet at all with a probability below 0.25 ** 16, or 3e-10. Everything after this step is exact.
-3. Each node is first held against the smallest node of every meeting. This joins large families of near copies with a
+3. Each node is first held against the most central node of every meeting. This joins large families of near copies with a
    number of comparisons that is in proportion to their size.
 4. Nodes that meet but are still in different groups are put into a signature tree per meeting. Its inner nodes hold
    the OR of their members' token bitmaps and the range of their set sizes. The tree is compared with itself from the
@@ -192,9 +192,18 @@ def _bits(a: str) -> Column:
 
 
 def _first_pairs(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each node with the smallest node of every meeting, where sizes and bitmaps allow a link."""
-    least = keys.groupBy("route").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    pairs = (keys.join(least, "route").where("a < node").select("a", F.col("node").alias("b")).distinct())
+    """Each node with the most central node of every meeting, where sizes and bitmaps allow a link.
+
+    A text that others were copied from shares its minimum hashes with most of them, while each copy has lost some to its own
+    changes. So the most central node is the one whose meetings are largest.
+    """
+    sizes = keys.groupBy("route").agg(F.count("*").alias("members")).where("members > 1")
+    met = stored(keys.join(sizes, "route"), "first-meetings")
+    central = met.groupBy("node").agg(F.sum(F.log2("members")).alias("weight"))
+    ranked = met.join(central, "node").select("route", "node", F.struct("weight", -F.col("node")).alias("rank"))
+    chosen = ranked.groupBy("route").agg(F.max("rank").alias("rank"))
+    pairs = (met.join(chosen.select("route", (-F.col("rank")["col2"]).alias("centre")), "route").where("node != centre")
+             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
     side = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"{s}_size"),
                          F.col("bitmap").alias(f"{s}_bitmap")) for s in "ab"]
     common = _common_bits("a_bitmap", "b_bitmap")
@@ -246,7 +255,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .mapInArrow(_tree_pairs, "a long, b long").distinct())
     groups = components(first.unionAll(_linked(docs, stored(rest, "pairs"))))
 
-    roots = (classes.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id")))
+    roots = stored(classes.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id")),
+                   "groups")
     return members.join(roots, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
