@@ -5,8 +5,9 @@ returns the groups that these links form:
 
 1. One pass over the texts keeps, per document, the size of its set, a digest of it, a bitmap of its tokens and
    `ROUTES` minimum hashes. Documents with equal sets become one node.
-2. Nodes that share a minimum hash meet. Two linked nodes share a given one with a probability of 0.75 or more, so
-   they fail to meet at all with a probability below 0.25 ** 16, or 3e-10. Everything after this step is exact.
+2. Nodes that share a minimum hash meet, and are compared if they share at least two. Two linked nodes share a given one
+   with a probability of 0.75 or more, so they are not compared with a probability below 1.2e-8. Everything after this step
+   is exact.
 3. Each node is first held against the most central node of every meeting. This joins large families of near copies with a
    number of comparisons that is in proportion to their size.
 4. Nodes that meet but are still in different groups are put into a signature tree per meeting. Its inner nodes hold
@@ -15,13 +16,14 @@ returns the groups that these links form:
    all their members are in one group already.
 5. Remaining pairs are decided on the full shingle sets.
 
-Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by a second minimum
-hash, which linked nodes share just as surely.
+Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by a second minimum hash.
+A pair is only reported by the meeting of the first hashes that it shares.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -91,9 +93,9 @@ class SignatureTree:
     beyond its bits (tokens that share a bit), and the group that all members belong to, or -1.
     """
 
-    def __init__(self, nodes: np.ndarray, sizes: np.ndarray, groups: np.ndarray, bitmaps: np.ndarray) -> None:
-        order = np.lexsort((nodes, groups, sizes))
-        self.nodes, sizes, groups, bitmaps = nodes[order], sizes[order], groups[order], bitmaps[order]
+    def __init__(self, sizes: np.ndarray, groups: np.ndarray, bitmaps: np.ndarray) -> None:
+        self.order = np.lexsort((groups, sizes))
+        sizes, groups, bitmaps = sizes[self.order], groups[self.order], bitmaps[self.order]
         spare = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
         self.levels = [(bitmaps, sizes, sizes, spare, groups)]
         while len(self.levels[-1][0]) > 1:
@@ -113,14 +115,14 @@ class SignatureTree:
         return apart & (7 * overlap >= 3 * (least[left] + least[right]))
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of documents that may be linked and are in different groups, found from the root down."""
+        """Rows of documents that may be linked and are in different groups, found from the root down."""
         top = len(self.levels) - 1
         waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         steps = np.arange(FANOUT)
         while waiting:
             level, left, right = waiting.pop()
             if level == 0:
-                yield self.nodes[left], self.nodes[right]
+                yield self.order[left], self.order[right]
                 continue
             count = len(self.levels[level - 1][0])
             for a, b in zip(left.tolist(), right.tolist(), strict=True):
@@ -133,36 +135,44 @@ class SignatureTree:
                     waiting.append((level - 1, x[kept], y[kept]))
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each meeting, which follow each other, as one batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        route, second = (batch.column(i).fill_null(0).to_numpy() for i in range(2))
+        edges = np.flatnonzero((np.diff(route) != 0) | (np.diff(second) != 0)) + 1
+        for start, end in pairwise([0, *edges.tolist(), len(route)]):
+            if held and (held[-1].column(0)[0], held[-1].column(1)[0]) != (batch.column(0)[start], batch.column(1)[start]):
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _first_shared(left: np.ndarray, right: np.ndarray, met: list[int]) -> np.ndarray:
+    """Which pairs share two minimum hashes or more and none before the ones at which they meet here."""
+    shared = left == right
+    here = shared.sum(axis=1) > 1
+    for value in met:
+        first = shared.argmax(axis=1)[:, None]
+        here &= np.take_along_axis(left, first, 1)[:, 0] == value
+        np.put_along_axis(shared, first, False, 1)
+    return here
+
+
 def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the nodes of each meeting; the rows of a meeting follow each other."""
-
-    def meetings() -> Iterator[list[np.ndarray]]:
-        held: list[list[np.ndarray]] = []
-        for batch in batches:
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            columns.append(batch.column(4).flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS))
-            edges = np.flatnonzero(np.diff(columns[0])) + 1
-            for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(columns[0])], strict=True):
-                if a == b:
-                    continue
-                if held and held[-1][0][0] != columns[0][a]:
-                    yield [np.concatenate(c) for c in zip(*held, strict=True)]
-                    held = []
-                held.append([c[a:b] for c in columns])
-        if held:
-            yield [np.concatenate(c) for c in zip(*held, strict=True)]
-
-    left, right, found = [], [], 0
-    for _, nodes, sizes, groups, bitmaps in meetings():
-        for a, b in SignatureTree(nodes, sizes, groups, bitmaps).pairs():
-            left.append(a)
-            right.append(b)
-            found += len(a)
-            if found > 50_000:
-                yield pa.RecordBatch.from_arrays([np.concatenate(left), np.concatenate(right)], ["a", "b"])
-                left, right, found = [], [], 0
-    if found:
-        yield pa.RecordBatch.from_arrays([np.concatenate(left), np.concatenate(right)], ["a", "b"])
+    """Pairs of nodes that may be linked, from a signature tree per meeting."""
+    for meeting in _meetings(batches):
+        met = [v for v in (meeting.column(0)[0].as_py(), meeting.column(1)[0].as_py()) if v is not None]
+        sizes, groups = (meeting.column(i).to_numpy() for i in (3, 4))
+        bitmaps = meeting.column(5).flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        routes = meeting.column(6).flatten().to_numpy().reshape(-1, ROUTES)
+        for left, right in SignatureTree(sizes, groups, bitmaps).pairs():
+            here = _first_shared(routes[left], routes[right], met)
+            if here.any():
+                a, b = (meeting.column(2).take(pa.array(side[here])) for side in (left, right))
+                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
 
 
 def _bucket(column: str) -> Column:
@@ -203,7 +213,8 @@ def _first_pairs(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     ranked = met.join(central, "node").select("route", "node", F.struct("weight", -F.col("node")).alias("rank"))
     chosen = ranked.groupBy("route").agg(F.max("rank").alias("rank"))
     pairs = (met.join(chosen.select("route", (-F.col("rank")["col2"]).alias("centre")), "route").where("node != centre")
-             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+             .groupBy(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+             .agg(F.count("*").alias("shared")).where("shared > 1"))
     side = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"{s}_size"),
                          F.col("bitmap").alias(f"{s}_bitmap")) for s in "ab"]
     common = _common_bits("a_bitmap", "b_bitmap")
@@ -217,18 +228,18 @@ def _tree_input(nodes: DataFrame, keys: DataFrame, groups: DataFrame) -> DataFra
     grouped = (keys.join(groups.withColumnRenamed("root", "group"), "node", "left")
                .withColumn("group", F.coalesce("group", "node")))
 
-    def mixed_meetings(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("route").agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n"))
-                .where("x < y").select("route", "n"))
+    def mixed_meetings(rows: DataFrame, *by: str) -> DataFrame:
+        return (rows.groupBy(*by).agg(F.min("group").alias("x"), F.max("group").alias("y"), F.count("*").alias("n"))
+                .where("x < y").select(*by, "n"))
 
-    met = stored(grouped.join(mixed_meetings(grouped), "route"), "meetings")
+    met = stored(grouped.join(mixed_meetings(grouped, "route"), "route"), "meetings")
     small, large = (met.where(f"n {sign} {MEETING_ROWS}").drop("n") for sign in ("<=", ">"))
-    again = (large.join(keys.select("node", F.col("route").alias("second")), "node").where("second != route")
-             .select("node", "group", F.xxhash64("route", "second").alias("route")))
-    again = again.join(mixed_meetings(again), "route").drop("n")
-    return (small.select("route", "node", "group").unionAll(again.select("route", "node", "group"))
-            .join(nodes.select("node", "n_shingles", "bitmap"), "node")
-            .select("route", "node", "n_shingles", "group", "bitmap"))
+    again = large.join(keys.select("node", F.col("route").alias("second")), "node").where("second != route")
+    again = again.join(mixed_meetings(again, "route", "second"), ["route", "second"])
+    columns = ["route", "second", "node", "group"]
+    return (small.withColumn("second", F.lit(None).cast("long")).select(*columns).unionAll(again.select(*columns))
+            .join(nodes.select("node", "n_shingles", "bitmap", "routes"), "node")
+            .select("route", "second", "node", "n_shingles", "group", "bitmap", "routes"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -251,7 +262,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     first = stored(_linked(docs, stored(_first_pairs(nodes, keys), "pairs")), "links")
     met = _tree_input(nodes, keys, components(first))
-    rest = (met.repartition("route").sortWithinPartitions("route")
+    rest = (met.repartition("route", "second").sortWithinPartitions("route", "second")
             .mapInArrow(_tree_pairs, "a long, b long").distinct())
     groups = components(first.unionAll(_linked(docs, stored(rest, "pairs"))))
 
