@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from repotide.llm.license_rules import RULES
 
-_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Every rule's pattern has one of these in it.
-GATE = (rf"(?i)licen[cs]|spdx|gpl|cddl|eupl|odbl|mpl|sspl|wtfpl|cc0|public{_BETWEEN}+domain|creative{_BETWEEN}+commons"
-        rf"|cc{_BETWEEN}+by")
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Every notice has one of these in its words: licence, cc by, spdx, gpl, public, commons.
+GATE = "(?i)[lcsgp](?:icen[cs]|c by|pdx|pl|ublic |ommons )"
 _MARK = "\x01"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HIT = "struct<start:int,back:int,tier:int,label:string,score:double>"
@@ -26,26 +24,32 @@ _TIERS = 4
 
 
 def _rules() -> Column:
-    fields = "tier int, label string, keyword string, pattern string, score double"
-    return F.from_json(F.lit(json.dumps(RULES)), f"array<struct<{fields}>>".replace(" int", ":int").replace(
-        " string", ":string").replace(" double", ":double"))
+    rules = [rule | {"keywords": rule["keyword"].split("|")} for rule in RULES]
+    return F.from_json(F.lit(json.dumps(rules)),
+                       "array<struct<tier:int,label:string,keywords:array<string>,pattern:string,score:double>>")
 
 
-def _detections(words: Column) -> Column:
-    """All places of all rules in a text of single-spaced words: start, minus the end, tier, label and score."""
+def _places(words: Column, rule: Column) -> Column:
+    """Where a rule's pattern stands: start, minus the end, tier, label and score of each place."""
+    before = F.concat(F.lit("(?<= )(?=("), rule["pattern"], F.lit(") )"))
+    found = F.regexp_extract_all(words, before, F.lit(1))
+    marked = F.transform(F.split(F.regexp_replace(words, before, F.lit(_MARK)), " "),
+                         lambda word, i: F.when(word.startswith(_MARK), i - 1))
+    hits = F.transform(F.arrays_zip(F.filter(marked, lambda i: i.isNotNull()).alias("at"), found.alias("found")),
+                       lambda h: F.struct(h["at"].alias("start"), (-h["at"] - F.size(F.split(h["found"], " "))).alias("back"),
+                                          rule["tier"].alias("tier"), rule["label"].alias("label"),
+                                          rule["score"].alias("score")))
+    return F.when(F.regexp_like(words, before), hits).otherwise(F.array().cast(f"array<{_HIT}>"))
 
-    def places(rule: Column) -> Column:
-        marked = F.regexp_replace(words, F.concat(F.lit("(?<= )(?=(?:"), rule["pattern"], F.lit(") )")), F.lit(_MARK))
-        found = F.regexp_extract_all(words, F.concat(F.lit("(?<= )(?=("), rule["pattern"], F.lit(") )")), F.lit(1))
-        starts = F.filter(F.transform(F.split(marked, " "), lambda w, i: F.when(w.startswith(_MARK), i - 1)),
-                          lambda i: i.isNotNull())
-        hits = F.transform(F.arrays_zip(starts.alias("at"), found.alias("found")), lambda h: F.struct(
-            h["at"].alias("start"), (-h["at"] - F.size(F.split(h["found"], " "))).alias("back"), rule["tier"].alias("tier"),
-            rule["label"].alias("label"), rule["score"].alias("score")))
-        return F.when(F.size(found) > 0, hits).otherwise(F.array().cast(f"array<{_HIT}>"))
 
-    near = F.filter(_rules(), lambda r: F.regexp_like(words, F.concat(F.lit(" (?:"), r["keyword"], F.lit(")"))))
-    return F.array_sort(F.flatten(F.transform(near, places)))
+def _detections(words: Column) -> Column:
+    """All places of all rules of which a keyword occurs, in a text of lower-case words with one space around each."""
+    keywords = F.array(*[F.lit(k) for k in sorted({k for rule in RULES for k in rule["keyword"].split("|")})])
+    text = F.struct(words.alias("words"), F.array_intersect(F.split(words, " "), keywords).alias("met"))
+    # The array of one text lets each rule refer to its words without working them out again.
+    return F.array_sort(F.flatten(F.flatten(F.transform(F.array(text), lambda t: F.transform(
+        F.filter(_rules(), lambda rule: F.arrays_overlap(rule["keywords"], t["met"])),
+        lambda rule: _places(t["words"], rule))))))
 
 
 def _standing(hits: Column) -> Column:
@@ -77,11 +81,12 @@ def license_notices(docs: DataFrame) -> DataFrame:
     fixed phrases, and of all rules; distinct, sorted, comma-joined, empty if none) and score (how sure the surest notice
     is, 0 if none). A null text counts as empty.
     """
-    lowered = F.translate("text", _LETTERS, _LETTERS.lower())
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lowered, _BETWEEN + "+", " ")), F.lit(" "))
-    hits = F.when(F.col("text").rlike(GATE), _detections(words)).otherwise(F.array().cast(f"array<{_HIT}>"))
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"),
-                          hits.alias("hits"))
+    spaced = docs.select("doc_id", F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _BETWEEN, " ")).alias("words"))
+    lowered = F.concat(F.lit(" "), F.translate("words", _LETTERS, _LETTERS.lower()), F.lit(" "))
+    spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
+    counted = spaced.select(
+        "doc_id", F.when(F.col("words") == "", 0).otherwise(spaces + 1).cast("long").alias("n_words"),
+        F.when(F.col("words").rlike(GATE), _detections(lowered)).otherwise(F.array().cast(f"array<{_HIT}>")).alias("hits"))
     fixed = F.filter("hits", lambda h: h["tier"] == 0)
     starts = F.transform("fixed", lambda h: h["start"].cast("long"))
 
