@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repotide.llm.tables import stored
 
-WORDS = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
@@ -104,8 +104,11 @@ def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    return stored(docs.select("doc_id", _source_key().alias("key"), size.alias("size"), _draw().alias("draw")), "mix-sizes")
+    spaced = docs.select("doc_id", _source_key().alias("key"), _draw().alias("draw"),
+                         F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ")).alias("words"))
+    spaces = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit("")))
+    size = F.when(F.col("words") == "", 0).otherwise(spaces + 1).cast("long")
+    return stored(spaced.select("doc_id", "key", size.alias("size"), "draw"), "mix-sizes")
 
 
 def mixture(docs: DataFrame) -> DataFrame:
