@@ -1,5 +1,5 @@
 """Column-level functions: timestamp casts, UTC days, JSON capture and contributor identity."""
 
-from repotide.functions.columns import contributor_key, json_or_empty, to_instant, utc_day
+from repotide.functions.columns import contributor_key, to_instant, utc_day
 
-__all__ = ["contributor_key", "json_or_empty", "to_instant", "utc_day"]
+__all__ = ["contributor_key", "to_instant", "utc_day"]

@@ -32,13 +32,6 @@ def utc_day(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / _SECONDS_PER_DAY).cast("int"))
 
 
-def json_or_empty(c: str | Column) -> Column:
-    """JSON text of a captured subtree; a missing, null, empty-object or empty-array value becomes `[]`."""
-    text = _col(c)
-    short_and_empty = (F.length(text) <= 16) & F.regexp_replace(text, r"\s+", "").isin("{}", "[]", "null")
-    return F.when(text.isNull() | short_and_empty, F.lit("[]")).otherwise(text)
-
-
 def contributor_key(author_id: str | Column = "author_id", email: str | Column = "git_author_email") -> Column:
     """A commit's author: the linked account when there is one, else the lower-cased git e-mail; NULL if neither."""
     aid, mail = _col(author_id), _col(email)

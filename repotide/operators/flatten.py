@@ -36,9 +36,9 @@ def _path(rec: str, *names: str) -> str:
 
 
 def json_or_empty_sql(expr: str) -> str:
-    """JSON text of a captured subtree; missing, null, `{}` or `[]` become `[]` (as `json_or_empty`)."""
-    return (f"CASE WHEN {expr} IS NULL OR (length({expr}) <= 16 AND "
-            f"regexp_replace({expr}, '\\\\s+', '') IN ('{{}}', '[]', 'null')) THEN '[]' ELSE {expr} END")
+    """JSON text of a captured subtree; missing, null, `{}` or `[]` become `[]`."""
+    empty = r"^\\s*([{]\\s*[}]|[\\[]\\s*[\\]]|null)\\s*$"
+    return f"CASE WHEN {expr} IS NULL OR {expr} RLIKE '{empty}' THEN '[]' ELSE {expr} END"
 
 
 def _renamed(entity: str, rec: str) -> dict[str, str]:

@@ -17,7 +17,7 @@ for records that are kept or still candidates.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,20 +44,26 @@ from repotide.session import run_together
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
 STAGES = ("initial", "repos", "commits", "issues")
+NO_LIMIT = 2**31 - 1
 
 
 @dataclass
 class LoadLimits:
     """The crawl's page sizes, caps and quotas; `None` lifts a cap."""
 
-    users_per_batch: int = 60
-    repos_per_user: int = 10
-    commits_per_repo: int = 20
-    issues_per_repo: int = 20
-    new_repos_per_user: int = 5
-    new_commits_per_repo: int = 3
-    new_issues_per_repo: int = 10
-    default_child_cap: int = 20
+    users_per_batch: int | None = 60
+    repos_per_user: int | None = 10
+    commits_per_repo: int | None = 20
+    issues_per_repo: int | None = 20
+    new_repos_per_user: int | None = 5
+    new_commits_per_repo: int | None = 3
+    new_issues_per_repo: int | None = 10
+    default_child_cap: int | None = 20
+
+    def __post_init__(self) -> None:
+        for limit in fields(self):
+            if getattr(self, limit.name) is None:
+                setattr(self, limit.name, NO_LIMIT)
 
 
 class Landed:
@@ -371,36 +377,40 @@ def run_ids(responses: DataFrame) -> list[str]:
 
 def load_cycle(spark: SparkSession, responses: DataFrame, store: RawStore, steps: tuple[str, ...] = STAGES,
                limits: LoadLimits | None = None,
-               on_publish: Callable[[str, str], None] | None = None) -> dict[str, str]:
+               on_publish: Callable[[str, str], None] | None = None, separate_runs: bool = False) -> dict[str, str]:
     """Initial load, then the repo, commit and issue top-ups, for every run; each step sees earlier appends.
 
+    With `separate_runs`, a run sees its own appends only, not those of the other runs in `responses`.
     Returns load id -> stage for everything published. Restarting after a stop finishes the cycle exactly once.
     """
-    published = {}
-    for run_id in run_ids(responses):
+    published, runs = {}, run_ids(responses)
+    for run_id in runs:
+        seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
         pending = [s for s in steps if not store.is_published(f"{run_id}-{s}")]
         landed = landed_run(spark, responses, store, run_id, tuple(pending)) if pending else None
         for step in steps:
-            published[run_step(spark, landed, store, run_id, step, limits, on_publish)] = step
+            published[run_step(spark, landed, seen, run_id, step, limits, on_publish)] = step
     return published
 
 
 def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, limits: LoadLimits | None = None,
-                   on_publish: Callable[[str, str], None] | None = None) -> dict[str, str]:
+                   on_publish: Callable[[str, str], None] | None = None, separate_runs: bool = False) -> dict[str, str]:
     """Initial loads repeated until no listed user is above the cursor, one published round per batch.
 
     Round r holds the listed ids ranked r*batch+1 .. (r+1)*batch above the starting cursor, so every listed user
     with an ok detail is loaded once. All rounds are selected in one distributed pass and staged once; then each
-    round is published, children before users, which moves the cursor past that round's ids.
+    round is published, children before users, which moves the cursor past that round's ids. `separate_runs` is as in
+    `load_cycle`.
     """
     limits = limits or LoadLimits()
-    published = {}
-    for run_id in run_ids(responses):
+    published, runs = {}, run_ids(responses)
+    for run_id in runs:
+        seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
         base = f"{run_id}-backfill"
         scratch = Scratch(spark, f"{store.root}/_scratch/{base}")
         if not marker_exists(spark, f"{scratch.root}/_selected"):
             landed = landed_run(spark, responses, store, run_id, ("initial",)).for_stage("initial")
-            frames = initial_load_frames(landed, store, limits, scratch, all_rounds=True)
+            frames = initial_load_frames(landed, seen, limits, scratch, all_rounds=True)
             for entity, df in frames.items():
                 scratch(df.select("round", *RAW_SCHEMAS[entity].fieldNames()), f"selected_{entity}")
             write_marker(spark, f"{scratch.root}/_selected", base)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.columns import to_instant
-from repotide.schemas import REPO_URL_TEMPLATE_COLUMNS, RAW_SCHEMAS, RAW_TABLE_NAMES, USER_URL_COLUMNS
+from repotide.schemas import REPO_URL_TEMPLATE_COLUMNS, RAW_SCHEMAS, USER_URL_COLUMNS
 from repotide.session import run_together
-from repotide.sources.raw import marker_exists, read_marker, read_raw, write_marker
+from repotide.sources.raw import marker_exists, read_marker, write_marker
 
 STAGING_CASTS = {
     "users": ("created_at", "updated_at"),
@@ -195,8 +195,3 @@ def current_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
         raise FileNotFoundError(f"no completed mart build under {mart_root}")
     paths = json.loads(read_marker(spark, f"{mart_root}/_current"))
     return {mart: spark.read.parquet(path) for mart, path in paths.items()}
-
-
-def raw_from_paths(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four raw tables landed under `data_dir` (`raw_users.parquet` and so on)."""
-    return {e: read_raw(spark, f"{data_dir}/{name}.parquet", e) for e, name in RAW_TABLE_NAMES.items()}

@@ -408,21 +408,21 @@ def _entity_rows(rows: DataFrame) -> DataFrame:
 def ingest_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial load of every run against the given tables; returns the appended records."""
     store = _seeded_store(spark, data_dir, "ingest")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("initial",))
+    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("initial",), separate_runs=True)
     return _entity_rows(loads.appended_rows(store, published))
 
 
 def backfill_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial loads repeated until every listed user above the cursor is loaded; returns appended records."""
     store = _seeded_store(spark, data_dir, "backfill")
-    published = loads.backfill_users(spark, _responses(spark, data_dir), store)
+    published = loads.backfill_users(spark, _responses(spark, data_dir), store, separate_runs=True)
     return _entity_rows(loads.appended_rows(store, published))
 
 
 def top_up_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repo top-up of every run against the given tables; returns the appended records."""
     store = _seeded_store(spark, data_dir, "top-up-repos")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("repos",))
+    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("repos",), separate_runs=True)
     return _entity_rows(loads.appended_rows(store, published))
 
 
@@ -443,14 +443,14 @@ def top_up_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Initial load and the three top-ups, each seeing earlier appends; returns every appended record."""
     store = _seeded_store(spark, data_dir, "load-cycle")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store)
+    published = loads.load_cycle(spark, _responses(spark, data_dir), store, separate_runs=True)
     return loads.appended_rows(store, published).select("stage", "entity", "record_key", "repo_id")
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a load cycle appends, per run, stage and entity."""
     store = _seeded_store(spark, data_dir, "load-counts")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store)
+    published = loads.load_cycle(spark, _responses(spark, data_dir), store, separate_runs=True)
     rows = loads.appended_rows(store, published, with_run=True)
     return rows.groupBy("run_id", "stage", "entity").agg(F.count(F.lit(1)).alias("n_rows"))
 

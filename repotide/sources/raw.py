@@ -96,6 +96,7 @@ class RawStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = dict(seed or {})
+        self.hidden_runs: list[str] = []
 
     def table_path(self, entity: str) -> str:
         return f"{self.root}/{entity}"
@@ -108,20 +109,26 @@ class RawStore:
                 write_marker(self.spark, path, entity)
         return self
 
+    def hiding(self, run_ids: list[str]) -> RawStore:
+        """The same store, reading as if the loads of some collection runs were not there."""
+        view = RawStore(self.spark, self.root, self.seed)
+        view.hidden_runs = list(run_ids)
+        return view
+
     def read(self, entity: str) -> DataFrame:
         """The whole table: seed rows plus every published load."""
         own = read_raw(self.spark, self.table_path(entity), entity)
+        if self.hidden_runs:
+            schema = RAW_SCHEMAS[entity]
+            loads = self.spark.read.schema(schema).parquet(self.table_path(entity))
+            if "load" in loads.columns:
+                load = F.col("load").cast("string")
+                run = F.regexp_replace(load, "-(initial|repos|commits|issues|backfill-[0-9]+)$", "")
+                own = loads.where((run == load) | ~run.isin(self.hidden_runs)).select(*own.columns)
         if entity in self.seed:
             return read_raw(self.spark, self.seed[entity], entity).unionByName(own)
         return own
 
-    def read_load(self, load_id: str, entity: str) -> DataFrame:
-        """The rows one load appended, as published (none if the load had no rows of this entity)."""
-        path = f"{self.table_path(entity)}/load={load_id}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], RAW_SCHEMAS[entity])
-        return read_raw(self.spark, path, entity)
-
     def read_loads(self, entity: str, load_ids: list[str]) -> DataFrame:
         """Rows the given loads appended, with their `load` id; one scan pruned to those partitions."""
         schema = RAW_SCHEMAS[entity]
