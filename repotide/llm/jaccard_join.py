@@ -16,8 +16,8 @@ returns the groups that these links form:
    all their members are in one group already.
 5. Remaining pairs are decided on the full shingle sets.
 
-Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by a second minimum hash.
-A pair is only reported by the meeting of the first hashes that it shares.
+Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by a second minimum hash, one
+of the `AHEAD` that follow. Of two linked nodes no shared hashes are that close with a probability below 6e-7.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ ROUTES = 16
 BITMAP_WORDS = 16
 MEETING_ROWS = 2000
 FANOUT = 32
+AHEAD = 4
 #: Documents are looked up by one of so many buckets of their id before their texts are read again.
 LOOKUP_BUCKETS = 1 << 20
 
@@ -150,15 +151,25 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _first_shared(left: np.ndarray, right: np.ndarray, met: list[int]) -> np.ndarray:
-    """Which pairs share two minimum hashes or more and none before the ones at which they meet here."""
+def _reported_here(left: np.ndarray, right: np.ndarray, met: list[int]) -> np.ndarray:
+    """Which pairs share two minimum hashes or more and are for this meeting to report.
+
+    That is the meeting of the first two shared hashes that are close together, or of the first of them where it was not
+    split, or that of the first hash shared at all. So a pair is always reported, and mostly once.
+    """
     shared = left == right
-    here = shared.sum(axis=1) > 1
-    for value in met:
-        first = shared.argmax(axis=1)[:, None]
-        here &= np.take_along_axis(left, first, 1)[:, 0] == value
-        np.put_along_axis(shared, first, False, 1)
-    return here
+    close = np.zeros_like(shared)
+    for step in range(1, AHEAD + 1):
+        close[:, :-step] |= shared[:, :-step] & shared[:, step:]
+
+    def is_first(places: np.ndarray, value: int) -> np.ndarray:
+        return places.any(axis=1) & (np.take_along_axis(left, places.argmax(axis=1)[:, None], 1)[:, 0] == value)
+
+    here = is_first(close, met[0])
+    if len(met) == 1:
+        return (here | is_first(shared, met[0])) & (shared.sum(axis=1) > 1)
+    after = np.arange(ROUTES) > close.argmax(axis=1)[:, None]
+    return here & is_first(shared & after, met[1])
 
 
 def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +180,7 @@ def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmaps = meeting.column(5).flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
         routes = meeting.column(6).flatten().to_numpy().reshape(-1, ROUTES)
         for left, right in SignatureTree(sizes, groups, bitmaps).pairs():
-            here = _first_shared(routes[left], routes[right], met)
+            here = _reported_here(routes[left], routes[right], met)
             if here.any():
                 a, b = (meeting.column(2).take(pa.array(side[here])) for side in (left, right))
                 yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
@@ -234,7 +245,9 @@ def _tree_input(nodes: DataFrame, keys: DataFrame, groups: DataFrame) -> DataFra
 
     met = stored(grouped.join(mixed_meetings(grouped, "route"), "route"), "meetings")
     small, large = (met.where(f"n {sign} {MEETING_ROWS}").drop("n") for sign in ("<=", ">"))
-    again = large.join(keys.select("node", F.col("route").alias("second")), "node").where("second != route")
+    following = F.slice("routes", F.col("place") + 2, AHEAD)
+    again = (large.join(nodes.select("node", "routes"), "node")
+             .select("route", "node", "group", F.explode(following).alias("second")))
     again = again.join(mixed_meetings(again, "route", "second"), ["route", "second"])
     columns = ["route", "second", "node", "group"]
     return (small.withColumn("second", F.lit(None).cast("long")).select(*columns).unionAll(again.select(*columns))
@@ -258,7 +271,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     classes = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stored(signatures.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                    .withColumnRenamed("doc_id", "node").dropDuplicates(["node"]), "nodes")
-    keys = nodes.select("node", F.explode("routes").alias("route"))
+    keys = nodes.select("node", F.posexplode("routes").alias("place", "route"))
 
     first = stored(_linked(docs, stored(_first_pairs(nodes, keys), "pairs")), "links")
     met = _tree_input(nodes, keys, components(first))
