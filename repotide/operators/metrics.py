@@ -18,7 +18,7 @@ Pull requests are issue rows too (their `html_url` has `/pull/`), as the source
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.columns import contributor_key, to_instant, utc_day
@@ -240,3 +240,38 @@ def approx_repo_commit_quantiles(raw_commits: DataFrame, quantiles: tuple[float,
             .select(F.posexplode("values").alias("pos", "value"))
             .select(F.element_at(qs, F.col("pos") + 1).cast("double").alias("q"),
                     F.col("value").cast("bigint").alias("commits_at_q")))
+
+
+def commit_history_gaps(raw_commits: DataFrame) -> DataFrame:
+    """Parents that a repo's commits name but that are not stored under it.
+
+    Returns repo_id, missing_sha, n_children (distinct commits that name it) and stored_elsewhere: whether another repo has
+    it, so that it can be copied instead of fetched.
+    """
+    named = (raw_commits.select("repo_id", "sha", F.explode("parent_shas").alias("missing_sha"))
+             .where(F.col("missing_sha").isNotNull())
+             .groupBy("repo_id", "missing_sha").agg(F.count_distinct("sha").alias("n_children")))
+    stored = raw_commits.select(F.col("repo_id").alias("_repo"), F.col("sha").alias("_sha"))
+    gaps = named.join(stored, F.col("repo_id").eqNullSafe(F.col("_repo")) & (F.col("missing_sha") == F.col("_sha")), "left_anti")
+    shas = raw_commits.select(F.col("sha").alias("_sha")).distinct()
+    return gaps.join(shas, F.col("missing_sha") == F.col("_sha"), "left").select(
+        "repo_id", "missing_sha", "n_children", F.col("_sha").isNotNull().alias("stored_elsewhere"))
+
+
+def monthly_issue_backlog(raw_issues: DataFrame) -> DataFrame:
+    """Per repo and UTC month: issues opened and closed, and how many are open at its end.
+
+    Of an issue stored several times, the rows with the latest update count, with their earliest opening and latest closing.
+    Issues without a time of opening are left out. Months without an event have no row.
+    """
+    updated, opened, closed = (to_instant(c) for c in ("updated_at", "created_at", "closed_at"))
+    issues = raw_issues.groupBy("repo_id", "issue_id").agg(
+        F.max(F.struct(updated, (-F.unix_micros(opened)).alias("before"), utc_day(opened).alias("day"))).alias("opened"),
+        F.max(F.struct(updated, closed.alias("at"), utc_day(closed).alias("day"))).alias("closed"))
+    events = issues.where("opened.day is not null").select("repo_id", F.explode(F.array(
+        F.struct(F.col("opened.day").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.col("closed.day").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("event"))
+    months = (events.where("event.day is not null").groupBy("repo_id", F.trunc("event.day", "month").alias("month"))
+              .agg(F.sum("event.opened").alias("n_opened"), F.sum("event.closed").alias("n_closed")))
+    so_far = Window.partitionBy("repo_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("open_at_end", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))

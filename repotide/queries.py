@@ -15,10 +15,10 @@ from repotide.operators import incremental as inc
 from repotide.operators import metrics as mt
 from repotide.operators import quality as qa
 from repotide.operators.flatten import flat_columns, unknown_keys
-from repotide.plans import loads
+from repotide.plans import collection, loads
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
-from repotide.session import configure, new_work_dir, run_together
+from repotide.session import configure, new_work_dir
 from repotide.sources.landing import classify, ok_pages, read_responses, rejects, scan_records
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
@@ -235,15 +235,12 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging views, then marts built from them, then the sixteen data tests; results stored and returned."""
+    """Staging views, then the marts, then the sixteen data tests; results stored and returned."""
     configure(spark)
     build_staging_views(spark, data_dir)
     root = new_work_dir(spark, "models")
-    staged_raw = {e: spark.table(md.STAGING_VIEW_NAMES[e]) for e in RAW_TABLE_NAMES}
-    run_together([lambda m=m, e=e, p=p: p(staged_raw[e]).write.mode("overwrite").parquet(f"{root}/{m}")
-                  for m, (e, p) in md.MARTS.items()])
-    marts = {m: spark.read.parquet(f"{root}/{m}") for m in md.MARTS}
-    qa.quality_report(marts).write.mode("overwrite").parquet(f"{root}/test_results")
+    md.build_marts(spark, _raw_all(spark, data_dir), root)
+    qa.quality_report(md.current_marts(spark, root)).write.mode("overwrite").parquet(f"{root}/test_results")
     return spark.read.parquet(f"{root}/test_results")
 
 
@@ -519,6 +516,27 @@ def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def commit_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent commits missing from a repo's stored history, and whether another repo has them."""
+    return mt.commit_history_gaps(_raw(spark, data_dir, "commits"))
+
+
+def monthly_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues opened, closed and still open per repo and month."""
+    return mt.monthly_issue_backlog(_raw(spark, data_dir, "issues"))
+
+
+def plan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first requests of the next load cycle."""
+    return collection.first_requests(_raw(spark, data_dir, "users"), _raw(spark, data_dir, "repos"))
+
+
+def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that failed and never succeeded within their run."""
+    configure(spark)
+    return collection.failed_requests(spark.read.schema(RESPONSE_SCHEMA).parquet(_landing_path(data_dir)))
+
+
 def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repo and UTC month: active contributors and those already active in an earlier month."""
     return mt.contributor_retention(_raw(spark, data_dir, "commits"))
@@ -555,10 +573,10 @@ def approx_repo_commit_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-repo commit activity kept by a stream over the commit table, read from the table it maintains."""
+    """Per-repo commit activity kept by a stream over the commit table, read from the tables it maintains."""
     configure(spark)
     root = new_work_dir(spark, "repo-activity")
     for q in st.start_repo_activity(spark, data_dir, f"{root}/state", f"{root}/checkpoint",
                                     file_name=f"{RAW_TABLE_NAMES['commits']}.parquet"):
         q.awaitTermination()
-    return st.read_current(spark, f"{root}/state/activity", st.ACTIVITY_DDL)
+    return st.read_activity(spark, f"{root}/state")

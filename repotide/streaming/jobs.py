@@ -15,8 +15,6 @@ All three read files as they land (`readStream` with an explicit schema):
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,15 +135,13 @@ def start_request_counts(spark: SparkSession, landing_path: str, state_root: str
 
 # ---------------------------------------------------------------------------------------------- repo activity
 
-ACTIVITY_DDL = "repo_id bigint, total_commits bigint, active_commit_days bigint, unique_contributors bigint, " \
-               "last_commit_at timestamp"
 _TOTALS_DDL = "repo_id bigint, total_commits bigint, last_commit_at timestamp"
 _DISTINCT_DDL = "repo_id bigint, active_commit_days bigint, unique_contributors bigint"
 
 
 def start_repo_activity(spark: SparkSession, commits_path: str, state_root: str, checkpoint: str,
                         file_name: str | None = None, available_now: bool = True) -> list[StreamingQuery]:
-    """Keep per-repo commit activity current while commit rows are appended; results in `<state_root>/activity`.
+    """Keep per-repo commit activity current while commit rows are appended; `read_activity` gives the result.
 
     Two stateful queries over the same stream, both restored from their checkpoints after a restart:
 
@@ -153,8 +149,8 @@ def start_repo_activity(spark: SparkSession, commits_path: str, state_root: str,
     * distinct UTC days and distinct contributors per repo: each row yields a (repo, day) and a
       (repo, contributor) fact, facts are de-duplicated in the state store and then counted per repo.
 
-    Each query publishes its part as a new version and then rebuilds the joined activity table, so late rows
-    with old dates simply update their repo.
+    Each query publishes its part as a new version, and the parts are joined when read. So it does not matter which
+    query finishes first, and late rows with old dates simply update their repo.
     """
     use_rocksdb_state(spark)
     commits = file_stream(spark, commits_path, RAW_SCHEMAS["commits"], file_name)
@@ -174,23 +170,21 @@ def start_repo_activity(spark: SparkSession, commits_path: str, state_root: str,
     def part_sink(name: str):
         def sink(df: DataFrame, batch_id: int) -> None:
             publish_version(df, f"{state_root}/{name}", batch_id)
-            rebuild_activity(spark, state_root)
         return sink
 
     return [_start(totals, "complete", part_sink("totals"), f"{checkpoint}/totals", available_now),
             _start(distinct, "complete", part_sink("distinct"), f"{checkpoint}/distinct", available_now)]
 
 
-def rebuild_activity(spark: SparkSession, state_root: str) -> None:
-    """Join the current parts into the per-repo activity table (a new version each time)."""
+def read_activity(spark: SparkSession, state_root: str) -> DataFrame:
+    """Per-repo activity from the current versions of both parts."""
     totals = read_current(spark, f"{state_root}/totals", _TOTALS_DDL)
     distinct = read_current(spark, f"{state_root}/distinct", _DISTINCT_DDL)
-    joined = totals.join(distinct, "repo_id", "left").select(
+    return totals.join(distinct, "repo_id", "left").select(
         "repo_id", "total_commits",
         F.coalesce("active_commit_days", F.lit(0)).cast("bigint").alias("active_commit_days"),
         F.coalesce("unique_contributors", F.lit(0)).cast("bigint").alias("unique_contributors"),
         "last_commit_at")
-    publish_version(joined, f"{state_root}/activity", uuid.uuid4().hex[:12])
 
 
 # ---------------------------------------------------------------------------------------------- incremental load

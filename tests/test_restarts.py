@@ -108,13 +108,11 @@ def test_counting_streams_survive_restarts(spark, data_root):
     shutil.copy(src / "raw_commits.parquet", commits / "part-0.parquet")
     for q in st.start_repo_activity(spark, str(commits), f"{root}/activity", f"{root}/ck-activity"):
         q.awaitTermination()
-    before = {r["repo_id"]: r for r in st.read_current(spark, f"{root}/activity/activity", st.ACTIVITY_DDL)
-              .collect()}
+    before = {r["repo_id"]: r for r in st.read_activity(spark, f"{root}/activity").collect()}
     shutil.copy(src / "raw_commits.parquet", commits / "part-1-again.parquet")
     for q in st.start_repo_activity(spark, str(commits), f"{root}/activity", f"{root}/ck-activity"):
         q.awaitTermination()
-    after = {r["repo_id"]: r for r in st.read_current(spark, f"{root}/activity/activity", st.ACTIVITY_DDL)
-             .collect()}
+    after = {r["repo_id"]: r for r in st.read_activity(spark, f"{root}/activity").collect()}
     assert set(before) == set(after)
     for repo, row in before.items():
         assert after[repo]["total_commits"] == 2 * row["total_commits"]
