@@ -8,7 +8,7 @@ write there, and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators import incremental as inc
@@ -19,7 +19,8 @@ from repotide.plans import collection, loads
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
 from repotide.session import configure, new_work_dir
-from repotide.sources.landing import classify, ok_pages, read_responses, rejects, scan_records
+from repotide.sources.landing import (classify, ok_pages, read_page_outcomes, read_record_fields, read_responses, rejects,
+                                      scan_records)
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
 
@@ -53,9 +54,20 @@ def _ok_records(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return scan_records(ok_pages(_responses(spark, data_dir, **kw)))
 
 
+def _record_fields(spark: SparkSession, data_dir: str, fields: dict[str, str], **kw) -> DataFrame:
+    configure(spark)
+    return read_record_fields(spark, _landing_path(data_dir), fields, **kw)
+
+
+def _record_key() -> Column:
+    """The sha of a commit record, or else the id, as text."""
+    return F.when(F.col("resource") == "commits", F.col("sha")).otherwise(F.col("id").cast("bigint").cast("string"))
+
+
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = _record_fields(spark, data_dir, {"full_name": "$.full_name", "id": "$.id"}, resources=["repos"])
     return inc.repo_lookup(_raw(spark, data_dir, "repos"),
-                           inc.landed_repo_ids(_ok_records(spark, data_dir, resources=["repos"])))
+                           landed.select("full_name", F.col("id").cast("bigint").alias("repo_id")))
 
 
 # ---------------------------------------------------------------------------------------------- landing
@@ -116,9 +128,8 @@ def flatten_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, stage and issue id, the occurrence with the smallest parent repo, then listing position."""
-    recs = _ok_records(spark, data_dir, resources=["issues"])
-    stamped = inc.with_parent_repo(recs, _lookup(spark, data_dir), "left").withColumn(
-        "issue_id", F.get_json_object("record", "$.id").cast("bigint"))
+    recs = _record_fields(spark, data_dir, {"id": "$.id"}, resources=["issues"])
+    stamped = inc.with_parent_repo(recs, _lookup(spark, data_dir), "left").withColumn("issue_id", F.col("id").cast("bigint"))
     firsts = inc.first_per_key(stamped, ["run_id", "stage", "issue_id"],
                                [F.col("repo_id").isNull(), "repo_id", "ordinal"], ["repo_id", "ordinal"])
     return firsts.select("run_id", "stage", "issue_id", "repo_id", "ordinal", "n_seen")
@@ -305,11 +316,9 @@ def user_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit and issue records stamped with their parent repo; records without a known repo dropped."""
-    recs = _ok_records(spark, data_dir, resources=["commits", "issues"])
-    key = F.when(F.col("resource") == "commits", F.get_json_object("record", "$.sha")).otherwise(
-        F.get_json_object("record", "$.id").cast("bigint").cast("string"))
+    recs = _record_fields(spark, data_dir, {"sha": "$.sha", "id": "$.id"}, resources=["commits", "issues"])
     return inc.with_parent_repo(recs, _lookup(spark, data_dir)).select(
-        "run_id", "stage", "resource", "login", "repo_name", "ordinal", "repo_id", key.alias("record_key"))
+        "run_id", "stage", "resource", "login", "repo_name", "ordinal", "repo_id", _record_key().alias("record_key"))
 
 
 def owner_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +330,8 @@ def issue_enabled_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str, resource: str, path: str, key_type: str) -> DataFrame:
-    recs = _ok_records(spark, data_dir, resources=[resource], stages=[resource])
-    return recs.withColumn("_key", F.get_json_object("record", path).cast(key_type))
+    recs = _record_fields(spark, data_dir, {"_key": path}, resources=[resource], stages=[resource])
+    return recs.withColumn("_key", F.col("_key").cast(key_type))
 
 
 def new_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,23 +357,23 @@ def new_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounded_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-up listing, the pages read: ok pages up to the first bad one, within the page cap."""
-    responses = _responses(spark, data_dir, resources=["repos", "commits", "issues"],
-                           stages=["repos", "commits", "issues"])
-    return inc.bounded_pages(responses).select("run_id", "stage", "resource", "login", "repo_name", "page",
+    configure(spark)
+    listings = ["repos", "commits", "issues"]
+    pages = read_page_outcomes(spark, _landing_path(data_dir), resources=listings, stages=listings)
+    return inc.bounded_pages(pages).select("run_id", "stage", "resource", "login", "repo_name", "page",
                                                "n_records")
 
 
 def head_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 10 repos per user and 20 commits and issues per repo of the initial load's first pages."""
-    recs = _ok_records(spark, data_dir, resources=["repos", "commits", "issues"], stages=["initial"])
+    recs = _record_fields(spark, data_dir, {"sha": "$.sha", "id": "$.id"}, resources=["repos", "commits", "issues"],
+                          stages=["initial"])
     k = F.element_at(F.create_map(*[x for r, n in inc.INITIAL_HEADS.items() for x in (F.lit(r), F.lit(n))]),
                      F.col("resource"))
-    key = F.when(F.col("resource") == "commits", F.get_json_object("record", "$.sha")).otherwise(
-        F.get_json_object("record", "$.id").cast("bigint").cast("string"))
     return recs.where((F.col("page") == 1) & (F.col("ordinal") <= k)).select(
         "run_id", "resource", "login",
         F.when(F.col("resource") != "repos", F.col("repo_name")).alias("repo_name"), "ordinal",
-        key.alias("record_key"))
+        _record_key().alias("record_key"))
 
 
 def _new_repo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import re
 
 import pytest
 
@@ -54,3 +55,23 @@ def test_metric_scans_read_only_needed_columns(spark, data_root):
     scans = _scans(queries.unique_contributors(spark, str(data_root / "sf0.001")))
     assert scans and all("ReadSchema: struct<repo_id:bigint,git_author_email:string,author_id:bigint>" in s
                          for s in scans), scans
+
+
+@pytest.mark.parametrize("name", ["attach_parent", "bounded_page_scan", "dedup_first_seen", "head_per_parent", "new_commits",
+                                  "new_issues", "new_repos", "plan_retries"])
+def test_bodies_are_not_shuffled(spark, data_root, name):
+    df = getattr(queries, name)(spark, str(data_root / "sf0.001"))
+    tree = df._jdf.queryExecution().executedPlan()
+    waiting, exchanges = [tree], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.initialPlan())
+            continue
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        waiting += children
+        if node.nodeName() == "Exchange":
+            exchanges += 1
+            columns = re.findall(r"(\w+)#", children[0].output().mkString(" "))
+            assert columns and not {"body", "record"} & set(columns)
+    assert exchanges
