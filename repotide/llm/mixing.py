@@ -92,8 +92,9 @@ def mixing_plan(sizes: DataFrame) -> DataFrame:
     closing = (sizes.join(plan.where("gap > 0").select("key", "gap", "chance", "last_rank"), "key")
                .where((_rank() > F.col("last_rank")) & (off < F.col("gap")))
                .groupBy("key").agg(F.min(F.struct(off.alias("off"), "draw", "doc_id")).alias("closing")))
-    return plan.join(closing, "key", "left").select(
-        "key", "source_size", "target", "copies", "chance", "last_rank", F.col("closing.doc_id").alias("extra_id"))
+    # Stored, so that Spark knows its size: only with very many sources must the documents be shuffled to join it.
+    return stored(plan.join(closing, "key", "left").select(
+        "key", "source_size", "target", "copies", "chance", "last_rank", F.col("closing.doc_id").alias("extra_id")), "mix-plan")
 
 
 def _with_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
