@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.sources.landing import classify, scan_records
+from repotide.sources.landing import classify, field_pages, page_fields
 
 # Page caps of the top-up listings, by resource (repos: 5 x 20, commits: 5 x 100, issues: 3 x 100).
 TOP_UP_PAGE_CAPS = {"repos": 5, "commits": 5, "issues": 3}
@@ -89,21 +89,35 @@ def page_cap_parents(responses: DataFrame, stored: DataFrame, key: str, json_pat
 
     A parent is reported when its last allowed page was read (ok and not empty) and fewer than `num` distinct
     new records (key absent from `stored`) appear on its earlier pages, even if that last page filled the
-    quota. `responses` holds one top-up's listings of a single resource.
+    quota. `responses` holds one top-up's listings of a single resource; exact copies count once.
     """
     caps = caps or TOP_UP_PAGE_CAPS
-    pages = bounded_pages(responses, caps)
+    pages = bounded_pages(field_pages(responses, {key: json_path}), caps)
     cap = F.element_at(F.create_map(*[x for k, v in caps.items() for x in (F.lit(k), F.lit(v))]),
                        F.col("resource"))
     at_cap = pages.where(F.col("page") == cap).select(*parent).distinct()
-    recs = scan_records(pages.where(F.col("page") < cap)).withColumn(
-        key, F.get_json_object("record", json_path).cast("bigint"))
+    recs = page_fields(pages.where(F.col("page") < cap)).withColumn(key, F.col(key).cast("bigint"))
     counts = new_by_key(recs, key, stored).groupBy(*parent).agg(F.count_distinct(key).alias("_n"))
     cond = [at_cap[c].eqNullSafe(counts[c]) for c in parent]
     return (at_cap.join(counts, cond, "left").where(F.coalesce(counts["_n"], F.lit(0)) < num)
             .select(*[at_cap[c] for c in parent]))
 
 
+def commit_listings_beyond_cap(pages: DataFrame, work: DataFrame, taken: DataFrame, num: int) -> DataFrame:
+    """Commit listings whose last allowed page was read while the pages before it gave fewer than `num` commits.
+
+    More new commits may lie beyond that page. `pages` holds the top-up's commit pages, `work` its repos (see `work_list`)
+    and `taken` the run_id, repo_id and ordinal of the commits it took. Returns run_id, login and repo_name.
+    """
+    cap = TOP_UP_PAGE_CAPS["commits"]
+    listing = ["run_id", "login", "repo_name", "repo_id", "earlier"]
+    at_cap = (bounded_pages(pages).where(F.col("page") == cap).join(work, ["login", "repo_name"])
+              .select(*listing[:-1], ((cap - 1) * F.col("per_page")).alias("earlier")).distinct())
+    counts = (at_cap.join(taken.select("run_id", "repo_id", "ordinal"), ["run_id", "repo_id"], "left").groupBy(*listing)
+              .agg(F.count_if(F.col("ordinal") <= F.col("earlier")).alias("n_taken")))
+    return counts.where(F.col("n_taken") < num).select("run_id", "login", "repo_name").distinct()
+
+
 def quota_rank(candidates: DataFrame, parent: list[str], num: int) -> DataFrame:
     """The first `num` candidates per parent by ordinal, with `rank` (1..num); `num <= 0` keeps nothing."""
     if num <= 0:
@@ -156,6 +170,23 @@ def work_list(raw_users: DataFrame, raw_repos: DataFrame, issues_only: bool = Fa
     return first_per_key(pairs, ["repo_id"], ["login", "repo_name"], ["login", "repo_name"]).drop("n_seen")
 
 
+def _without_claims_of_equal_lists(candidates: DataFrame, num: int) -> DataFrame:
+    """Candidates less those that smaller repos with the very same list are sure to hold.
+
+    Of repos with equal lists (forks without changes of their own), each takes `num` of what the ones before it left, so
+    the n-th can't have any of the first (n - 1) * num. A candidate without a sha is never held by another repo; its list
+    equals no other.
+    """
+    repo = ["run_id", "repo_id"]
+    entry = F.struct("ordinal", F.coalesce("sha", F.concat(F.lit("repo "), F.col("repo_id").cast("string"))).alias("sha"))
+    lists = candidates.groupBy(*repo).agg(F.sha2(F.to_json(F.sort_array(F.collect_list(entry))["sha"]), 256).alias("_list"))
+    before = F.row_number().over(Window.partitionBy("run_id", "_list").orderBy("repo_id")).cast("long") - 1
+    places = lists.select(*repo, (before * num).alias("_held"))
+    position = F.row_number().over(Window.partitionBy(*repo).orderBy("ordinal"))
+    return (candidates.withColumn("_position", position).join(places, repo).where(F.col("_position") > F.col("_held"))
+            .drop("_position", "_held"))
+
+
 def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint) -> DataFrame:
     """Sequential quota with a shared seen set, computed as a fixpoint of distributed rounds.
 
@@ -164,7 +195,8 @@ def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint) -> DataFram
     first `num` remaining candidates; where several repos took one sha, all but the smallest repo_id lose that
     candidate. A repo's tentative picks only change by losing a sha to a smaller repo, so when a round removes
     nothing the picks equal the sequential rule. Repos that share no candidate with another repo are settled
-    in the first round; only repos sharing some sha iterate, and each round is checkpointed to cut lineage.
+    in the first round; only repos sharing some sha iterate, and each round is checkpointed to cut lineage. Forks
+    with equal lists are told apart before the first round, so that a large family does not take a round for each.
     """
     if num <= 0:
         return candidates.limit(0)
@@ -176,7 +208,8 @@ def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint) -> DataFram
                          ["run_id", "repo_id"], num).drop("rank")
     if contested_repos.isEmpty():
         return settled
-    remaining = checkpoint(candidates.join(contested_repos, ["run_id", "repo_id"], "left_semi"), 0)
+    contested = candidates.join(contested_repos, ["run_id", "repo_id"], "left_semi")
+    remaining = checkpoint(_without_claims_of_equal_lists(contested, num), 0)
     round_no = 0
     while True:
         round_no += 1

@@ -220,14 +220,16 @@ def shared_commits(raw_commits: DataFrame) -> DataFrame:
             .where(F.col("n_repos") >= 2))
 
 
-def approx_unique_contributors(raw_commits: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct contributors per repo (relative standard deviation `rsd`).
+def approx_unique_contributors(raw_commits: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct contributors per repo.
 
-    Sketches merge by register maximum, so the estimate does not depend on partitioning; an all-NULL group
-    estimates exactly 0.
+    A sketch keeps the 2^`log_entries` smallest hashes. Up to so many contributors the count is exact; beyond, its relative
+    standard deviation is 2^(-`log_entries` / 2), or 0.8%. The smallest hashes do not depend on how rows are partitioned, and
+    the sketch of a small repo stays small.
     """
+    sketch = F.theta_sketch_agg("contributor", log_entries)
     return (raw_commits.select("repo_id", contributor_key().alias("contributor")).groupBy("repo_id")
-            .agg(F.approx_count_distinct("contributor", rsd).cast("double").alias("contributors_estimate")))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("contributors_estimate")))
 
 
 def approx_repo_commit_quantiles(raw_commits: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),

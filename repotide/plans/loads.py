@@ -149,23 +149,27 @@ def ordered_index(df: DataFrame, group: list[str], order: list[str], scratch: Sc
 
 # ---------------------------------------------------------------------------------------------- initial load
 
-def listed_users_above_cursor(landed: Landed, raw_users: DataFrame) -> DataFrame:
-    """Ok user-listing records with an id above the stored cursor: run_id, user_id, login, ordinal (first seen)."""
+def listed_users(landed: Landed) -> DataFrame:
+    """Records of ok user listings: run_id, user_id, login, ordinal."""
     listing = landed.ok("user_list").withColumn(
         "rec", F.from_json("record", struct(("id", "bigint"), ("login", "string"))))
-    above = listing.select("run_id", F.col("rec.id").alias("user_id"), F.col("rec.login").alias("login"),
-                           "ordinal").where(F.col("user_id") > high_water_mark(raw_users))
+    return listing.select("run_id", F.col("rec.id").alias("user_id"), F.col("rec.login").alias("login"), "ordinal")
+
+
+def users_above_cursor(listed: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """Listed users with an id above the stored cursor, where they are seen first."""
+    above = listed.where(F.col("user_id") > high_water_mark(raw_users))
     return first_per_key(above, ["run_id", "user_id"], ["ordinal"], ["login", "ordinal"]).drop("n_seen")
 
 
-def next_user_batch(landed: Landed, raw_users: DataFrame, size: int = 60) -> DataFrame:
+def next_user_batch(listed: DataFrame, raw_users: DataFrame, size: int = 60) -> DataFrame:
     """Per run, the `size` smallest listed ids above the cursor: run_id, user_id, login, rank (keyset page).
 
     A literal rank limit plans as a per-partition group limit before the shuffle, so each task sends at most
     `size` rows per run.
     """
     w = Window.partitionBy("run_id").orderBy("user_id")
-    return (listed_users_above_cursor(landed, raw_users).withColumn("rank", F.row_number().over(w).cast("int"))
+    return (users_above_cursor(listed, raw_users).withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= size).select("run_id", "user_id", "login", "rank"))
 
 
@@ -212,7 +216,7 @@ def initial_load_frames(landed: Landed, store: RawStore, limits: LoadLimits, scr
 
     `landed` holds the run's initial-stage responses.
     """
-    above = listed_users_above_cursor(landed, store.read("users"))
+    above = users_above_cursor(listed_users(landed), store.read("users"))
     if all_rounds:
         indexed = ordered_index(above, ["run_id"], ["user_id"], scratch, "listed_users")
         batch = indexed.withColumn("round", ((F.col("_index") - 1) / limits.users_per_batch).cast("int"))
@@ -332,9 +336,9 @@ def appended_rows(store: RawStore, load_ids: dict[str, str], with_run: bool = Fa
 
 
 def taken_children(spark: SparkSession, store: RawStore, load_ids: dict[str, str], entity: str) -> DataFrame:
-    """What the commit or issue top-ups took: repo_id, key and listing ordinal of each appended child."""
+    """What the commit or issue top-ups took: run_id, repo_id, key and listing ordinal of each appended child."""
     key = ENTITY_KEYS[entity]
-    parts = [spark.read.parquet(f"{store.root}/_scratch/{lid}/taken").select("repo_id", key, "ordinal")
+    parts = [spark.read.parquet(f"{store.root}/_scratch/{lid}/taken").select("run_id", "repo_id", key, "ordinal")
              for lid, stage in load_ids.items() if stage == entity]
     out = parts[0]
     for p in parts[1:]:

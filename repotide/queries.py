@@ -19,8 +19,8 @@ from repotide.plans import collection, loads
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
 from repotide.session import configure, new_work_dir
-from repotide.sources.landing import (classify, ok_pages, read_page_outcomes, read_record_fields, read_responses, rejects,
-                                      scan_records)
+from repotide.sources.landing import (classify, field_pages, landed_copies, ok_pages, page_fields, read_page_outcomes,
+                                      read_record_fields, read_responses, rejects, scan_records)
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
 
@@ -138,10 +138,10 @@ def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, stage and resource: responses that failed or did not parse, and child records of ok commit and
     issue pages whose login/repo_name names no known repo (copies of a response count once)."""
-    responses = _responses(spark, data_dir)
-    failed = (classify(responses).groupBy("run_id", "stage", "resource")
+    configure(spark)
+    failed = (read_page_outcomes(spark, _landing_path(data_dir)).groupBy("run_id", "stage", "resource")
               .agg(F.count_if(F.col("outcome") == "error").alias("failed_responses")))
-    children = scan_records(ok_pages(responses.where(F.col("resource").isin("commits", "issues"))))
+    children = _record_fields(spark, data_dir, {"id": "$.id"}, resources=["commits", "issues"])
     unmatched = (inc.with_parent_repo(children, _lookup(spark, data_dir), "left").where(F.col("repo_id").isNull())
                  .groupBy("run_id", "stage", "resource").agg(F.count(F.lit(1)).alias("unmatched_records")))
     return (failed.join(unmatched, ["run_id", "stage", "resource"], "left")
@@ -294,24 +294,26 @@ def max_issues_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.max_children_per_repo(_raw(spark, data_dir, "issues")).withColumnRenamed("max_rows", "max_issues")
 
 
+def _listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    listed = _record_fields(spark, data_dir, {"user_id": "$.id", "user_login": "$.login"}, resources=["user_list"])
+    return listed.select("run_id", F.col("user_id").cast("bigint").alias("user_id"), F.col("user_login").alias("login"), "ordinal")
+
+
 def users_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed users above the cursor, per run, at their first listing position."""
-    return loads.listed_users_above_cursor(loads.Landed(_responses(spark, data_dir, resources=["user_list"])),
-                                           _raw(spark, data_dir, "users")).select(
+    return loads.users_above_cursor(_listed_users(spark, data_dir), _raw(spark, data_dir, "users")).select(
         "run_id", "user_id", "login", "ordinal")
 
 
 def next_user_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the next 60 listed users above the cursor, ranked by id."""
-    return loads.next_user_batch(loads.Landed(_responses(spark, data_dir, resources=["user_list"])),
-                                 _raw(spark, data_dir, "users"))
+    return loads.next_user_batch(_listed_users(spark, data_dir), _raw(spark, data_dir, "users"))
 
 
 def user_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next batch's users replaced by their detail records (users without one dropped)."""
-    landed = loads.Landed(_responses(spark, data_dir, resources=["user_list", "user"]))
-    batch = loads.next_user_batch(landed, _raw(spark, data_dir, "users"))
-    return loads.user_details(landed, batch)
+    landed = loads.Landed(_responses(spark, data_dir, resources=["user"]))
+    return loads.user_details(landed, next_user_batch(spark, data_dir))
 
 
 def attach_parent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,9 +379,10 @@ def head_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_repo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = _responses(spark, data_dir, resources=["repos"], stages=["repos"])
-    recs = scan_records(inc.bounded_pages(responses)).withColumn(
-        "repo_id", F.get_json_object("record", "$.id").cast("bigint"))
+    configure(spark)
+    listings = landed_copies(spark, _landing_path(data_dir), resources=["repos"], stages=["repos"])
+    recs = page_fields(inc.bounded_pages(field_pages(listings, {"repo_id": "$.id"}))).withColumn(
+        "repo_id", F.col("repo_id").cast("bigint"))
     new = inc.new_by_key(recs, "repo_id", _raw(spark, data_dir, "repos"))
     return inc.first_per_key(new, ["run_id", "login", "repo_id"], ["ordinal"], ["ordinal", "page"]).drop("n_seen")
 
@@ -393,11 +396,12 @@ def quota_per_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_cap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parents whose top-up read its last allowed page with fewer new records than the quota before it:
     users of the repo top-up (5 pages, 5 new repos) and repos of the issue top-up (3 pages, 10 new issues)."""
+    configure(spark)
     reports = []
     specs = (("repos", "$.id", "repos", "repo_id", 5, ["run_id", "login"]),
              ("issues", "$.id", "issues", "issue_id", 10, ["run_id", "login", "repo_name"]))
     for resource, path, entity, key, num, parent in specs:
-        responses = _responses(spark, data_dir, resources=[resource], stages=[resource])
+        responses = landed_copies(spark, _landing_path(data_dir), resources=[resource], stages=[resource])
         found = inc.page_cap_parents(responses, _raw(spark, data_dir, entity), key, path, num, parent)
         reports.append(found.select("run_id", F.lit(resource).alias("resource"), "login",
                                     (F.col("repo_name") if "repo_name" in parent
@@ -405,6 +409,14 @@ def page_cap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports[0].unionByName(reports[1])
 
 
+def page_cap_report_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repos whose commit top-up read its last allowed page with fewer than 3 commits taken from the pages before it."""
+    pages = read_page_outcomes(spark, _landing_path(data_dir), resources=["commits"], stages=["commits"])
+    work = inc.work_list(_raw(spark, data_dir, "users"), _raw(spark, data_dir, "repos"))
+    limit = loads.LoadLimits().new_commits_per_repo
+    return inc.commit_listings_beyond_cap(pages, work, _taken(spark, data_dir, "commits"), limit)
+
+
 # ---------------------------------------------------------------------------------------------- loading jobs
 
 def _entity_rows(rows: DataFrame) -> DataFrame:
@@ -432,18 +444,20 @@ def top_up_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity_rows(loads.appended_rows(store, published))
 
 
+def _taken(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    store = _seeded_store(spark, data_dir, f"top-up-{entity}")
+    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=(entity,))
+    return loads.taken_children(spark, store, published, entity)
+
+
 def top_up_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit top-up of every run: the commits taken, with the repo that claimed each and its position."""
-    store = _seeded_store(spark, data_dir, "top-up-commits")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("commits",))
-    return loads.taken_children(spark, store, published, "commits")
+    return _taken(spark, data_dir, "commits").drop("run_id")
 
 
 def top_up_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue top-up of every run: the issues taken, with their repo and listing position."""
-    store = _seeded_store(spark, data_dir, "top-up-issues")
-    published = loads.load_cycle(spark, _responses(spark, data_dir), store, steps=("issues",))
-    return loads.taken_children(spark, store, published, "issues")
+    return _taken(spark, data_dir, "issues").drop("run_id")
 
 
 def load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

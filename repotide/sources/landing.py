@@ -31,11 +31,12 @@ CONTEXT_COLUMNS = ["run_id", "stage", "resource", "login", "repo_name", "page",
 def read_responses(spark: SparkSession, path: str, resources: Iterable[str] | None = None,
                    stages: Iterable[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Landed responses with exact copies removed, optionally restricted to some resources and stages."""
-    return _landed(spark, path, resources, stages, fmt).dropDuplicates()
+    return landed_copies(spark, path, resources, stages, fmt).dropDuplicates()
 
 
-def _landed(spark: SparkSession, path: str, resources: Iterable[str] | None, stages: Iterable[str] | None,
-            fmt: str = "parquet") -> DataFrame:
+def landed_copies(spark: SparkSession, path: str, resources: Iterable[str] | None = None,
+                  stages: Iterable[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landed responses as they lie there, exact copies included."""
     df = spark.read.schema(RESPONSE_SCHEMA).format(fmt).load(path)
     if resources is not None:
         df = df.where(F.col("resource").isin(list(resources)))
@@ -102,20 +103,28 @@ def scan_records(pages: DataFrame, payload: StructType | None = None) -> DataFra
 def read_page_outcomes(spark: SparkSession, path: str, resources: Iterable[str] | None = None,
                        stages: Iterable[str] | None = None) -> DataFrame:
     """Classified responses without their bodies, exact copies removed; digests tell copies, so no body is shuffled."""
-    pages = classify(_landed(spark, path, resources, stages)).withColumn("digest", F.sha2("body", 256)).drop("body")
+    pages = classify(landed_copies(spark, path, resources, stages)).withColumn("digest", F.sha2("body", 256)).drop("body")
     return pages.dropDuplicates().drop("digest")
 
 
-def read_record_fields(spark: SparkSession, path: str, fields: dict[str, str], resources: Iterable[str] | None = None,
-                       stages: Iterable[str] | None = None) -> DataFrame:
-    """Request context, `ordinal` and some fields (name -> JSON path, as text) of every record of ok pages.
+def field_pages(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Classified responses with some fields (name -> JSON path, as text) of each record in `found` instead of the body.
 
-    Bodies are reduced to these fields and a digest before exact copies of a page are removed, so no body is shuffled.
+    Exact copies are removed after that; digests tell them, so no body is shuffled.
     """
-    user = _is_user(F.col("resource"))
-    records = F.when(user, F.array("body")).otherwise(F.from_json("body", "array<string>"))
+    records = F.when(_is_user(F.col("resource")), F.array("body")).otherwise(F.from_json("body", "array<string>"))
     found = F.transform(records, lambda r: F.struct(*[F.get_json_object(r, p).alias(name) for name, p in fields.items()]))
-    pages = (ok_pages(_landed(spark, path, resources, stages))
-             .select(*CONTEXT_COLUMNS, F.sha2("body", 256).alias("digest"), found.alias("found")).dropDuplicates())
+    return (classify(responses).select(*CONTEXT_COLUMNS, "outcome", "n_records", F.sha2("body", 256).alias("digest"),
+                                       found.alias("found")).dropDuplicates().drop("digest"))
+
+
+def page_fields(pages: DataFrame) -> DataFrame:
+    """One row per record of ok pages from `field_pages`: the request context, `ordinal` and the fields."""
     return pages.select(*CONTEXT_COLUMNS, F.posexplode("found").alias("pos", "fields")).select(
-        *CONTEXT_COLUMNS, F.when(F.col("resource") == "user", 1).otherwise(_ordinal(F.col("pos"))).alias("ordinal"), "fields.*")
+        *CONTEXT_COLUMNS, F.when(_is_user(F.col("resource")), 1).otherwise(_ordinal(F.col("pos"))).alias("ordinal"), "fields.*")
+
+
+def read_record_fields(spark: SparkSession, path: str, fields: dict[str, str], resources: Iterable[str] | None = None,
+                       stages: Iterable[str] | None = None) -> DataFrame:
+    """Request context, `ordinal` and some fields (name -> JSON path, as text) of every record of ok pages."""
+    return page_fields(field_pages(landed_copies(spark, path, resources, stages), fields).where(F.col("outcome") == "ok"))

@@ -187,6 +187,28 @@ def test_claim_matches_sequential_rule_on_random_families(spark):
         assert _claim(spark, rows, num) == _claim_sequential(rows, num), rows
 
 
+def test_many_equal_forks_are_settled_at_once(spark):
+    rows = [(repo, f"sha{o}", o) for repo in range(12) for o in range(1, 31)]
+    df = spark.createDataFrame([("run", *row) for row in rows], "run_id string, repo_id bigint, sha string, ordinal int")
+    rounds = []
+    taken = inc.claim_in_repo_order(df, 3, lambda d, i: rounds.append(i) or d.checkpoint(eager=True)).collect()
+    assert sorted((r["repo_id"], r["sha"]) for r in taken) == _claim_sequential(rows, 3)
+    assert len(rounds) == 1
+
+
+def test_commit_listings_beyond_cap(spark):
+    """Five pages of two commits; a repo is reported when the first four gave it fewer than two."""
+    pages = [(login, p) for login, last in (("none", 5), ("late", 5), ("early", 5), ("short", 4), ("unknown", 5))
+             for p in range(1, last + 1)]
+    df = responses(spark, [("commits", login, "r", p, 2, 200, '[{"sha": "x"}, {"sha": "y"}]') for login, p in pages])
+    work = spark.createDataFrame([(1, "none", "r"), (2, "late", "r"), (3, "early", "r"), (4, "short", "r")],
+                                 "repo_id bigint, login string, repo_name string")
+    taken = spark.createDataFrame([("run-x", 2, 8), ("run-x", 2, 9), ("run-x", 3, 1), ("run-x", 3, 8), ("other", 1, 1)],
+                                  "run_id string, repo_id bigint, ordinal int")
+    found = inc.commit_listings_beyond_cap(df.withColumn("stage", F.lit("commits")), work, taken, 2)
+    assert sorted(map(tuple, found.collect())) == [("run-x", "late", "r"), ("run-x", "none", "r")]
+
+
 def test_bounded_scan_stops_at_failed_page(spark):
     rows = [("repos", "a", None, 1, 2, 200, '[{"id": 1}, {"id": 2}]'),
             ("repos", "a", None, 2, 2, 502, None),

@@ -17,7 +17,8 @@ import repotide.queries as queries
 WRITING = {"ingest_new_users", "backfill_users", "top_up_repos", "top_up_commits", "top_up_issues", "load_cycle",
            "load_row_counts", "bulk_load_from_landing", "stream_incremental_load", "stream_api_call_counts",
            "stream_repo_activity", "build_marts", "build_and_test_models", "dim_users", "dim_repos",
-           "fact_commits", "fact_issues", "repo_activity_summary", "classify_responses"}
+           "fact_commits", "fact_issues", "repo_activity_summary", "classify_responses",
+           "page_cap_report_commits"}
 READ_ONLY = sorted(n for n, f in inspect.getmembers(queries, inspect.isfunction)
                    if f.__module__ == queries.__name__ and not n.startswith("_") and n not in WRITING)
 FORBIDDEN = ("BatchEvalPythonExec", "ArrowEvalPythonExec", "BroadcastNestedLoopJoinExec", "CartesianProductExec")
@@ -58,7 +59,8 @@ def test_metric_scans_read_only_needed_columns(spark, data_root):
 
 
 @pytest.mark.parametrize("name", ["attach_parent", "bounded_page_scan", "dedup_first_seen", "head_per_parent", "new_commits",
-                                  "new_issues", "new_repos", "plan_retries"])
+                                  "new_issues", "new_repos", "next_user_batch", "page_cap_report", "plan_retries",
+                                  "quota_per_parent", "rejects_report", "users_since"])
 def test_bodies_are_not_shuffled(spark, data_root, name):
     df = getattr(queries, name)(spark, str(data_root / "sf0.001"))
     tree = df._jdf.queryExecution().executedPlan()

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import repotide.queries as queries
+from repotide.operators.metrics import approx_unique_contributors
 
 
 def _commits(folder):
@@ -33,6 +35,17 @@ def test_contributor_estimate_within_five_percent(spark, data_root, scale):
         assert (got[repo] == 0) if n == 0 else abs(got[repo] - n) <= 0.05 * n, (repo, n, got[repo])
 
 
+def test_contributor_estimate_is_exact_for_small_repos_and_the_same_for_any_partitioning(spark):
+    small = spark.range(40_000 * 19).selectExpr("id div 19 repo_id", "id % (2 + id div 19 % 18) author_id")
+    large = spark.range(200_000).selectExpr("-1L repo_id", "id author_id")
+    commits = small.unionAll(large).withColumn("git_author_email", F.lit(None).cast("string"))
+    results = [{r["repo_id"]: r["contributors_estimate"] for r in approx_unique_contributors(rows).collect()}
+               for rows in (commits.repartition(3), commits.repartition(11))]
+    assert results[0] == results[1]
+    assert abs(results[0].pop(-1) - 200_000) <= 0.05 * 200_000
+    assert all(n == 2 + repo % 18 for repo, n in results[0].items())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_commit_quantiles_within_one_percent_rank(spark, data_root, scale):
     counts = sorted(Counter(r["repo_id"] for r in _commits(data_root / scale)).values())
