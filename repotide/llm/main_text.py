@@ -112,9 +112,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Character references are decoded; white space within a block becomes one space. A page that is null, empty or without main
     text has an empty text.
     """
-    sample = (pages.where("html is not null").orderBy(F.xxhash64("page_id"), "page_id")
-              .select(F.substring("html", 1, SAMPLE_CHARACTERS).alias("html")).limit(SAMPLE_PAGES).collect())
-    model = pages.sparkSession.sparkContext.broadcast(fit_model([row["html"] for row in sample]))
+    order = F.xxhash64("page_id"), F.col("page_id")
+    chosen = pages.select("page_id").distinct().orderBy(*order).limit(SAMPLE_PAGES)  # ids first: every task sends its own
+    sample = (pages.join(F.broadcast(chosen), "page_id", "left_semi").groupBy("page_id")
+              .agg(F.min(F.substring("html", 1, SAMPLE_CHARACTERS)).alias("html")).orderBy(*order).collect())
+    model = pages.sparkSession.sparkContext.broadcast(fit_model([row["html"] for row in sample if row["html"] is not None]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
