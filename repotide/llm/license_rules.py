@@ -44,7 +44,7 @@ LICENCES = [
     ("lgpl-2.1", "lgpl|lesser|library|lgplv2", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl) (?:version |v)?2(?: [01])?",
      r"lgpl 2 [01]"),
     ("lgpl-3", "lgpl|lesser|lgplv3", r"(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version |v)?3(?: 0)?)?", r"lgpl 3 0"),
-    ("llama", "llama|llama2|llama3", r"llama ?(?:\d )?community license(?: agreement)?", r"llama\d?"),
+    ("llama", "llama|llama2|llama3", r"llama(?: ?\d)? community license(?: agreement)?", r"llama\d?"),
     ("mit", "mit", r"mit license", r"mit"),
     ("mpl-1.1", "mozilla|mpl", r"mozilla public license (?:version )?1 1", r"mpl 1 1"),
     ("mpl-2", "mozilla|mpl", r"(?:mozilla public license|mpl)(?: (?:version )?2(?: 0)?)?", r"mpl 2 0"),
