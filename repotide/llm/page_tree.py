@@ -14,6 +14,8 @@ UNSEEN = frozenset("head script style template noscript svg math iframe object c
 #: Opening one of the first closes an open one of the second kind.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
+#: What may stand in a head. Anything else ends it, also without an end tag.
+_HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _SCOPES = frozenset("ul ol dl table".split())
 
 SIDE_TOKENS = frozenset(
@@ -43,6 +45,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in _HEAD_PARTS:
+            self._close_last()
         if tag not in INLINE:
             self.block += 1
             self._end_implied(tag)
@@ -76,6 +80,8 @@ class PageTree(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close_last()
         if self.unseen:
             return
         element = self.open[-1][1]
