@@ -10,7 +10,6 @@ moves every piece on by a character.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 #: Labelled text per language: at most so many documents and characters.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 16_000
-#: Letters beyond the most frequent ones of the samples match nothing.
-LETTERS = 60
 PIECE = 256
 PIECES_AT_ONCE = 8192
 UNKNOWN = "und"
@@ -72,32 +69,56 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return steps
 
 
+def _interleaved(steps: list[dict[int, int]]) -> tuple[list[int], dict[int, tuple[int, int]]]:
+    """Transitions of all states in one row of places, which grows with their number and not with the number of letters.
+
+    A state's transition for a symbol is at the state's offset plus the symbol. Offsets are such that no place is needed
+    twice. Returns the offsets, and the state and the next state of each place in use.
+    """
+    offsets, places = [0] * len(steps), {}
+    for several in (True, False):  # states with one transition fill the places that the others leave free
+        at = max(steps[0], default=0)
+        for state, following in enumerate(steps):
+            if following and several == (len(following) > 1):
+                first = next(iter(following))
+                while any(at - first + symbol in places for symbol in following):
+                    at += 1
+                offsets[state] = at - first
+                places.update({at - first + symbol: (state, after) for symbol, after in following.items()})
+    return offsets, places
+
+
 class CrossParser:
     """Automata of all languages in one table, and the count of phrases that a text takes in each."""
 
     def __init__(self, samples: dict[str, str]) -> None:
         self.languages = sorted(samples)
         codes = [_codes(samples[name])[:SAMPLE_CHARACTERS] for name in self.languages]
-        common = [c for c, _ in Counter(np.concatenate([np.zeros(0, np.uint32), *codes]).tolist()).most_common(LETTERS + 1) if c]
-        self.symbols = np.zeros(0x110000, np.uint8)
-        self.symbols[common] = np.arange(3, 3 + len(common))
+        letters = np.unique(np.concatenate([np.zeros(1, np.uint32), *codes]))[1:]
+        self.symbols = np.zeros(0x110000, np.int32)
+        self.symbols[letters] = np.arange(3, 3 + len(letters))
         self.symbols[0] = _GAP
-        width = 3 + len(common)
-        tables, self.starts, rows = [], [], 0
-        for sample in codes:
+        width = 3 + len(letters)
+        #: Per language and symbol, twice the state that a new phrase begins with, plus 1 where the one before ends.
+        self.begins = np.zeros((len(codes), width), np.int64)
+        self.starts, offsets, owners, following, states, size = [], [], [], [], 0, 0
+        for sample, begins in zip(codes, self.begins, strict=True):
             steps = _suffix_automaton(self.symbols[sample].tolist())
-            # Twice the next state, plus 1 where a phrase ends: the longest match is over and the next begins here.
-            table = np.full((len(steps), width), 1, np.int64)
-            for symbol, state in steps[0].items():
-                table[:, symbol] = 2 * state + 1
-            for state, following in enumerate(steps):
-                table[state, list(following)] = [2 * s for s in following.values()]
-            table[:, _END] = 0
-            tables.append((table + 2 * rows).astype(np.int32))
-            self.starts.append(rows)
-            rows += len(steps)
-        self.width = width
-        self.table = np.concatenate([np.zeros((0, width), np.int32), *tables]).ravel()
+            begins[list(steps[0])] = list(steps[0].values())
+            begins[:] = 2 * (begins + states) + 1
+            begins[_END] = 2 * states
+            shifts, places = _interleaved(steps)
+            at = np.fromiter(places, np.int64, len(places))
+            table = np.full((2, max(places, default=0) + width), -1)
+            table[:, at] = np.array(list(places.values()), np.int64).reshape(-1, 2).T + states
+            offsets.append(np.array(shifts) + size)
+            owners.append(table[0])
+            following.append(table[1])
+            self.starts.append(states)
+            states += len(steps)
+            size += table.shape[1]
+        self.offsets, self.owners, self.following = (
+            np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (offsets, owners, following))
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each text (rows) in each language (columns)."""
@@ -107,7 +128,7 @@ class CrossParser:
         within = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin = np.repeat(np.cumsum(lengths) - lengths, pieces) + within * PIECE
         end = np.minimum(begin + PIECE, np.repeat(np.cumsum(lengths), pieces))
-        content = np.concatenate([np.zeros(0, np.uint8), *(self.symbols[t] for t in texts)])
+        content = np.concatenate([np.zeros(0, np.int32), *(self.symbols[t] for t in texts)])
         counts = np.zeros((len(texts), len(self.languages)), np.int64)
         for low in range(0, len(owner), PIECES_AT_ONCE):
             part = slice(low, low + PIECES_AT_ONCE)
@@ -116,9 +137,11 @@ class CrossParser:
             state = np.repeat(np.array(self.starts, np.int64)[:, None], read.shape[1], axis=1)
             ended = np.zeros(state.shape, np.int64)
             for symbols in read:
-                following = self.table[state * self.width + symbols]
-                ended += following & 1
-                state = (following >> 1).astype(np.int64)
+                place = self.offsets.take(state) + symbols
+                goes_on = self.owners.take(place) == state
+                begins = self.begins.take(symbols, axis=1)
+                ended += ~goes_on & begins & 1
+                state = np.where(goes_on, self.following.take(place), begins >> 1)
             np.add.at(counts, owner[part], ended.T + 1)
         return counts
 
