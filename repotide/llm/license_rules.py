@@ -10,7 +10,7 @@ from itertools import product
 
 #: label, keyword, wordings of the name, short identifier
 LICENCES = [
-    ("agpl-3", "agpl|affero|agplv3", r"(?:gnu )?(?:affero general public license|agpl)(?: (?:version |v)?3(?: 0)?)?", r"agpl 3 0"),
+    ("agpl-3", "agpl|affero|agplv3", r"(?:gnu )?(?:affero general public license|agpl)(?:(?: (?:version )?| ?v)3(?: 0)?)?", r"agpl 3 0"),
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version )?1 1", r"apache 1 1"),
     ("apache-2", "apache", r"apache (?:software )?license(?: (?:version )?2(?: 0)?)?", r"apache 2 0"),
     ("artistic-2", "artistic", r"artistic license(?: (?:version )?2(?: 0)?)?", r"artistic 2 0"),
@@ -37,13 +37,13 @@ LICENCES = [
     ("epl-2", "eclipse|epl", r"eclipse public license(?: (?:version |v )?2 0)?", r"epl 2 0"),
     ("eupl-1.2", "eupl|european", r"(?:european union public licen[cs]e|eupl)(?: (?:version |v )?1 2)?", r"eupl 1 2"),
     ("gfdl", "documentation|gfdl", r"(?:gnu )?free documentation license(?: (?:version )?1 [1-3])?", r"gfdl 1 [1-3]"),
-    ("gpl-2", "gpl|general|gplv2", r"(?:gnu )?(?:general public license|gpl) (?:version |v)?2(?: 0)?", r"gpl 2 0"),
-    ("gpl-3", "gpl|general|gplv3", r"(?:gnu )?(?:general public license|gpl) (?:version |v)?3(?: 0)?", r"gpl 3 0"),
+    ("gpl-2", "gpl|general|gplv2", r"(?:gnu )?(?:general public license|gpl)(?: (?:version )?| ?v)2(?: 0)?", r"gpl 2 0"),
+    ("gpl-3", "gpl|general|gplv3", r"(?:gnu )?(?:general public license|gpl)(?: (?:version )?| ?v)3(?: 0)?", r"gpl 3 0"),
     ("gpl", "gpl|general", r"(?:gnu general public license|gnu gpl)", r"gpl 1 0"),
     ("isc", "isc", r"isc license", r"isc"),
-    ("lgpl-2.1", "lgpl|lesser|library|lgplv2", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl) (?:version |v)?2(?: [01])?",
+    ("lgpl-2.1", "lgpl|lesser|library|lgplv2", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)(?: (?:version )?| ?v)2(?: [01])?",
      r"lgpl 2 [01]"),
-    ("lgpl-3", "lgpl|lesser|lgplv3", r"(?:gnu )?(?:lesser general public license|lgpl)(?: (?:version |v)?3(?: 0)?)?", r"lgpl 3 0"),
+    ("lgpl-3", "lgpl|lesser|lgplv3", r"(?:gnu )?(?:lesser general public license|lgpl)(?:(?: (?:version )?| ?v)3(?: 0)?)?", r"lgpl 3 0"),
     ("llama", "llama|llama2|llama3", r"llama(?: ?\d)? community license(?: agreement)?", r"llama\d?"),
     ("mit", "mit", r"mit license", r"mit"),
     ("mpl-1.1", "mozilla|mpl", r"mozilla public license (?:version )?1 1", r"mpl 1 1"),
