@@ -166,23 +166,31 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _sample(texts: list[str]) -> str:
+    """`SAMPLE_CHARACTERS` characters in equal parts from all texts; what short texts lack comes from the longer ones."""
+    parts, left = [], SAMPLE_CHARACTERS
+    for place, text in enumerate(sorted(texts, key=lambda t: (len(t), t))):
+        parts.append(f" {text}"[:left // (len(texts) - place)])
+        left -= len(parts[-1])
+    return "".join(parts)
+
+
 def learn_languages(docs: DataFrame) -> CrossParser:
     """Automata from a bounded sample of the labelled documents that are not held out.
 
     Takes `doc_id`, `text` and `lang`. Per language, up to `SAMPLE_DOCUMENTS` documents are drawn by their ids and give
-    equal parts of `SAMPLE_CHARACTERS` characters.
+    equal parts of `SAMPLE_CHARACTERS` characters, as far as their texts are long enough.
     """
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = (docs.select("doc_id", "lang").where(~F.coalesce(held_out(), F.lit(True)) & F.col("lang").isNotNull())
              .withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= SAMPLE_DOCUMENTS)
              .select("doc_id").distinct())  # at most SAMPLE_DOCUMENTS ids for each language
     rows = (docs.where("lang is not null and text is not null").join(F.broadcast(drawn), "doc_id")
-            .select("lang", "doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).collect())
-    samples: dict[str, str] = {}
-    share = 4 * SAMPLE_CHARACTERS // SAMPLE_DOCUMENTS
-    for row in sorted(rows, key=lambda r: (r["lang"], r["doc_id"], r["text"])):
-        samples[row["lang"]] = samples.get(row["lang"], "") + " " + row["text"][:share]
-    return CrossParser(samples)
+            .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).collect())
+    texts: dict[str, list[str]] = {}
+    for row in rows:
+        texts.setdefault(row["lang"], []).append(row["text"])
+    return CrossParser({name: _sample(found) for name, found in texts.items()})
 
 
 def languages(docs: DataFrame) -> DataFrame:
