@@ -8,7 +8,8 @@ empty member for the same reason.
 Of records with equal payloads, one is written in full and the others as revisits that refer to it.
 
 The reader checks each record. After a failed check it searches for the next gzip member or version line that begins a sound
-record, goes on from there, and reports the bytes in between as a gap.
+record, goes on from there, and reports the bytes in between as a gap. A member may hold many records: the sound ones are kept
+when others in it are damaged, or when the member itself is.
 """
 
 from __future__ import annotations
@@ -91,17 +92,22 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
-def _unpacked(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at `start`, and where it ends."""
+def _unpacked(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at `start` up to its end or to a damage, where that is, and what is wrong there."""
     reader = zlib.decompressobj(31)
-    content, at = [], start
+    content, at, step = [], start, 1 << 20
     while not reader.eof:
         if at >= len(data):
-            raise ValueError("cut short")
-        part = data[at:at + (1 << 20)]
-        content.append(reader.decompress(part))
-        at += len(part)
-    return b"".join(content), at - len(reader.unused_data)
+            return b"".join(content), at, "cut short"
+        part, before = data[at:at + step], reader.copy()
+        try:
+            content.append(reader.decompress(part))
+            at += len(part)
+        except zlib.error as error:
+            reader, step = before, step // 2  # ever smaller steps lead up to the damage
+            if not step:
+                return b"".join(content), at, str(error)
+    return b"".join(content), at - len(reader.unused_data), None
 
 
 def _parsed(record: bytes, start: int = 0) -> tuple[dict, int]:
@@ -133,6 +139,28 @@ def _parsed(record: bytes, start: int = 0) -> tuple[dict, int]:
             "payload_bytes": size, "payload_digest": digest or None, "payload": payload}, end + 4
 
 
+def _records_within(content: bytes, damage: str | None) -> tuple[list[dict], str | None]:
+    """The sound records of an unpacked member, and the first problem if there is one.
+
+    Of a member that is cut short, the record at the very end does not count. After any other damage, earlier bytes may be
+    wrong too, so only records that their own digest confirms count.
+    """
+    whole, cut = damage is None, damage == "cut short"
+    found, at = [], 0
+    while 0 <= at < len(content):
+        try:
+            fields, end = _parsed(content, at)
+        except ValueError as error:
+            damage = damage or str(error)
+            at = content.find(_VERSION, at + 1)
+            continue
+        confirmed = fields["record_type"] == "response" and re.fullmatch("[0-9a-f]{40}", fields["payload_digest"] or "")
+        if whole or (end < len(content) if cut else confirmed):
+            found.append(fields)
+        at = end
+    return found, damage
+
+
 def _next_start(data: bytes, start: int) -> int:
     """The next place at which a member or a plain record may begin."""
     found = [at for at in (data.find(_MEMBER, start), data.find(_VERSION, start)) if at >= 0]
@@ -140,31 +168,33 @@ def _next_start(data: bytes, start: int) -> int:
 
 
 def salvaged(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive, gzipped or plain, and a row with a `problem` for each gap between them."""
+    """All sound records of an archive, gzipped or plain, and a row with a `problem` for each gap between them.
+
+    Records that are saved from a damaged member lie within the bytes of a gap.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     while at < len(data):
-        try:
-            if data.startswith(_MEMBER, at):
-                content, end = _unpacked(view, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    fields, inner = _parsed(content, inner)
-                    found.append(fields)
-            elif data.startswith(_VERSION, at):
+        found, end, following, wrong = [], at, None, "no record"
+        if data.startswith(_MEMBER, at):
+            content, end, damage = _unpacked(view, at)
+            found, wrong = _records_within(content, damage)
+            following = end if damage is None and found else None
+        elif data.startswith(_VERSION, at):
+            try:
                 fields, end = _parsed(data, at)
-                found = [fields]
-            else:
-                raise ValueError("no record")
-        except (ValueError, zlib.error) as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            at = _next_start(data, at + 1)
-            continue
-        if gap is not None:
+                found, wrong = [fields], None
+            except ValueError as error:
+                wrong = str(error)
+        if wrong is None and gap is not None:
             yield {"start": gap, "end": at, "problem": problem}
             gap = None
         yield from ({"start": at, "end": end, **fields} for fields in found)
-        at = end
+        if wrong is None:
+            at = end
+            continue
+        if gap is None:
+            gap, problem = at, wrong
+        at = following or _next_start(data, at + 1)
     if gap is not None:
         yield {"start": gap, "end": len(data), "problem": problem}
 
