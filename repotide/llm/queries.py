@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.llm import (decontaminate, exact_dedup, hash_tree, jaccard_join, language_id, license_scan, main_text, mixing,
-                          quality, warc)
+                          quality, url_filter, warc)
 from repotide.llm.tables import read_table
 
+#: Sites that are allowed or blocked whatever their addresses say.
+SITE_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
@@ -57,3 +61,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document."""
     return quality.document_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which web pages to keep by their address."""
+    return url_filter.judged_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
