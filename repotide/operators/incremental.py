@@ -170,16 +170,16 @@ def work_list(raw_users: DataFrame, raw_repos: DataFrame, issues_only: bool = Fa
     return first_per_key(pairs, ["repo_id"], ["login", "repo_name"], ["login", "repo_name"]).drop("n_seen")
 
 
-def _without_claims_of_equal_lists(candidates: DataFrame, num: int) -> DataFrame:
+def _without_claims_of_equal_lists(candidates: DataFrame, num: int, key: str) -> DataFrame:
     """Candidates less those that smaller repos with the very same list are sure to hold.
 
     Of repos with equal lists (forks without changes of their own), each takes `num` of what the ones before it left, so
-    the n-th can't have any of the first (n - 1) * num. A candidate without a sha is never held by another repo; its list
+    the n-th can't have any of the first (n - 1) * num. A candidate without a key is never held by another repo; its list
     equals no other.
     """
     repo = ["run_id", "repo_id"]
-    entry = F.struct("ordinal", F.coalesce("sha", F.concat(F.lit("repo "), F.col("repo_id").cast("string"))).alias("sha"))
-    lists = candidates.groupBy(*repo).agg(F.sha2(F.to_json(F.sort_array(F.collect_list(entry))["sha"]), 256).alias("_list"))
+    entry = F.struct("ordinal", F.coalesce(F.col(key).cast("string"), F.concat(F.lit("repo "), F.col("repo_id").cast("string"))).alias("key"))
+    lists = candidates.groupBy(*repo).agg(F.sha2(F.to_json(F.sort_array(F.collect_list(entry))["key"]), 256).alias("_list"))
     before = F.row_number().over(Window.partitionBy("run_id", "_list").orderBy("repo_id")).cast("long") - 1
     places = lists.select(*repo, (before * num).alias("_held"))
     position = F.row_number().over(Window.partitionBy(*repo).orderBy("ordinal"))
@@ -187,36 +187,36 @@ def _without_claims_of_equal_lists(candidates: DataFrame, num: int) -> DataFrame
             .drop("_position", "_held"))
 
 
-def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint) -> DataFrame:
+def claim_in_repo_order(candidates: DataFrame, num: int, checkpoint, key: str = "sha") -> DataFrame:
     """Sequential quota with a shared seen set, computed as a fixpoint of distributed rounds.
 
     Repos in ascending repo_id each take their first `num` candidates by ordinal that no earlier repo took.
-    `candidates` has run_id, repo_id, sha, ordinal (one row per repo and sha). Each round, every repo takes its
-    first `num` remaining candidates; where several repos took one sha, all but the smallest repo_id lose that
-    candidate. A repo's tentative picks only change by losing a sha to a smaller repo, so when a round removes
+    `candidates` has run_id, repo_id, `key` and ordinal (one row per repo and key). Each round, every repo takes its
+    first `num` remaining candidates; where several repos took one key, all but the smallest repo_id lose that
+    candidate. A repo's tentative picks only change by losing a key to a smaller repo, so when a round removes
     nothing the picks equal the sequential rule. Repos that share no candidate with another repo are settled
-    in the first round; only repos sharing some sha iterate, and each round is checkpointed to cut lineage. Forks
+    in the first round; only repos sharing some key iterate, and each round is checkpointed to cut lineage. Forks
     with equal lists are told apart before the first round, so that a large family does not take a round for each.
     """
     if num <= 0:
         return candidates.limit(0)
-    sharing = (candidates.groupBy("run_id", "sha").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-               .select("run_id", "sha"))
-    contested_repos = candidates.join(sharing, ["run_id", "sha"], "left_semi").select(
+    sharing = (candidates.groupBy("run_id", key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+               .select("run_id", key))
+    contested_repos = candidates.join(sharing, ["run_id", key], "left_semi").select(
         "run_id", "repo_id").distinct()
     settled = quota_rank(candidates.join(contested_repos, ["run_id", "repo_id"], "left_anti"),
                          ["run_id", "repo_id"], num).drop("rank")
     if contested_repos.isEmpty():
         return settled
     contested = candidates.join(contested_repos, ["run_id", "repo_id"], "left_semi")
-    remaining = checkpoint(_without_claims_of_equal_lists(contested, num), 0)
+    remaining = checkpoint(_without_claims_of_equal_lists(contested, num, key), 0)
     round_no = 0
     while True:
         round_no += 1
         picks = quota_rank(remaining, ["run_id", "repo_id"], num).drop("rank")
-        keeper = picks.groupBy("run_id", "sha").agg(F.min("repo_id").alias("_keeper"))
-        losers = (picks.join(keeper, ["run_id", "sha"]).where(F.col("repo_id") != F.col("_keeper"))
-                  .select("run_id", "repo_id", "sha"))
+        keeper = picks.groupBy("run_id", key).agg(F.min("repo_id").alias("_keeper"))
+        losers = (picks.join(keeper, ["run_id", key]).where(F.col("repo_id") != F.col("_keeper"))
+                  .select("run_id", "repo_id", key))
         if losers.isEmpty():
             return settled.unionByName(picks)
-        remaining = checkpoint(remaining.join(losers, ["run_id", "repo_id", "sha"], "left_anti"), round_no)
+        remaining = checkpoint(remaining.join(losers, ["run_id", "repo_id", key], "left_anti"), round_no)

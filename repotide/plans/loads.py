@@ -33,13 +33,15 @@ from repotide.operators.incremental import (
     high_water_mark,
     landed_repo_ids,
     new_by_key,
+    owner_repos,
     quota_rank,
     repo_lookup,
     with_parent_repo,
     work_list,
 )
 from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
-from repotide.sources.landing import classify, scan_records
+from repotide.sources.landing import (PLACE, classify, located_fields, located_records, read_responses, rejects,
+                                      scan_records)
 from repotide.session import run_together
 from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
 
@@ -173,16 +175,21 @@ def next_user_batch(listed: DataFrame, raw_users: DataFrame, size: int = 60) ->
             .where(F.col("rank") <= size).select("run_id", "user_id", "login", "rank"))
 
 
-def user_detail_records(landed: Landed) -> DataFrame:
-    """One ok user-detail record per (run_id, login), the earliest fetched: run_id, login, rec."""
+def user_detail_records(landed: Landed, batch: DataFrame | None = None) -> DataFrame:
+    """One ok user-detail record per (run_id, login), the earliest fetched: run_id, login, rec.
+
+    With a `batch` of a few users per run, only their records are compared, so that no others are shuffled.
+    """
     details = landed.ok("user", "users").where(F.col("login").isNotNull())
+    if batch is not None:
+        details = details.join(F.broadcast(batch.select("run_id", "login")), ["run_id", "login"], "left_semi")
     return first_per_key(details, ["run_id", "login"], ["fetched_at", "stage"], ["rec"]).drop("n_seen")
 
 
 def user_details(landed: Landed, batch: DataFrame) -> DataFrame:
-    """Users of a batch replaced by their detail record (raw user columns); users without an ok detail drop."""
+    """Users of a batch (at most 60 a run) replaced by their detail record (raw user columns); those without one drop."""
     joined = batch.select("run_id", "login", *([c for c in ("round",) if c in batch.columns])).join(
-        user_detail_records(landed), ["run_id", "login"])
+        user_detail_records(landed, batch), ["run_id", "login"])
     extra = ("run_id", "round") if "round" in batch.columns else ("run_id",)
     return _raw(joined, "users", extra=extra)
 
@@ -289,14 +296,17 @@ def top_up_commits_frames(landed: Landed, store: RawStore, limits: LoadLimits,
 
 def top_up_issues_frames(landed: Landed, store: RawStore, limits: LoadLimits,
                          scratch: Scratch) -> dict[str, DataFrame]:
-    """Up to n new issues per stored issue-enabled repo from its bounded listing (first 3 pages)."""
+    """Up to n new issues per stored issue-enabled repo from its bounded listing (first 3 pages).
+
+    Repos claim in ascending id order; an issue that a repo lists but doesn't take stays free for the next ones.
+    """
     listed = _listed_children(landed, store, "issues", True)
     keyed = listed.select("run_id", "repo_id", "ordinal",
                           F.get_json_object("record", "$.id").cast("bigint").alias("issue_id"))
     new = new_by_key(keyed, "issue_id", store.read("issues"))
-    once = first_per_key(new, ["run_id", "issue_id"], ["repo_id", "ordinal"], ["repo_id", "ordinal"]).drop(
-        "n_seen")
-    taken = scratch(quota_rank(once, ["run_id", "repo_id"], limits.new_issues_per_repo), "taken")
+    per_repo = first_per_key(new, ["run_id", "repo_id", "issue_id"], ["ordinal"], ["ordinal"]).drop("n_seen")
+    taken = scratch(claim_in_repo_order(per_repo, limits.new_issues_per_repo,
+                                        lambda df, i: scratch(df, f"claim_round_{i}"), "issue_id"), "taken")
     rows = listed.join(taken.select("run_id", "repo_id", "ordinal"), ["run_id", "repo_id", "ordinal"])
     rows = rows.withColumn("rec", F.from_json("record", PAYLOADS["issues"]))
     return {"issues": _raw(rows, "issues", repo_id="repo_id", extra=("run_id",))}
@@ -430,6 +440,44 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
     return published
 
 
+def missing_commits(spark: SparkSession, landing: str, store: RawStore) -> DataFrame:
+    """Landed commits that a stored repo lacks: repo_id, sha, stored_elsewhere and the place of one record for each.
+
+    All ok pages of the repo's listings count, whatever run or stage they come from.
+    """
+    work = owner_repos(store.read("users"), store.read("repos")).select("login", "repo_name", "repo_id").distinct()
+    place = [*PLACE, "_position"]
+    listed = (located_fields(spark, landing, {"sha": "$.sha"}, ["commits"]).where("sha IS NOT NULL").join(work, ["login", "repo_name"])
+              .groupBy("repo_id", "sha").agg(F.min(F.struct("fetched_at", *place)).alias("first"))
+              .select("repo_id", "sha", "first.*").drop("fetched_at"))
+    held = store.read("commits").select("repo_id", "sha")
+    missing = listed.join(held, ["repo_id", "sha"], "left_anti")
+    elsewhere = held.select("sha").distinct().withColumn("stored_elsewhere", F.lit(True))
+    return missing.join(elsewhere, "sha", "left").select(
+        "repo_id", "sha", F.coalesce("stored_elsewhere", F.lit(False)).alias("stored_elsewhere"), *place)
+
+
+def backfill_repo_commits(spark: SparkSession, landing: str, store: RawStore, load_id: str = "repo-history") -> DataFrame:
+    """Append every landed commit that a stored repo lacks, so that forks also get the history they share.
+
+    Returns what was appended: repo_id, sha and stored_elsewhere. Bodies of failed responses go to the store's rejects. A
+    restart with the same `load_id` appends nothing twice; a later run under another one appends only what is missing then.
+    """
+    root = f"{store.root}/_scratch/{load_id}"
+    if not marker_exists(spark, f"{root}/_chosen"):
+        Scratch(spark, root)(missing_commits(spark, landing, store), "missing")
+        write_marker(spark, f"{root}/_chosen", load_id)
+    missing = spark.read.parquet(f"{root}/missing")
+
+    def build() -> dict[str, DataFrame]:
+        store.write_rejects(f"responses/load={load_id}", rejects(read_responses(spark, landing, resources=["commits"])))
+        records = located_records(spark, landing, missing.drop("sha", "stored_elsewhere"), ["commits"])
+        return {"commits": _raw(records.withColumn("rec", F.from_json("record", PAYLOADS["commits"])), "commits", repo_id="repo_id")}
+
+    store.stage_and_publish(load_id, build)
+    return missing.select("repo_id", "sha", "stored_elsewhere")
+
+
 def bulk_load_frames(landed: Landed, raw_repos: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Every landed record, caps lifted, each key once (earliest fetched, then smallest ordinal).
 

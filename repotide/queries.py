@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.operators import families
 from repotide.operators import incremental as inc
 from repotide.operators import metrics as mt
 from repotide.operators import quality as qa
 from repotide.operators.flatten import flat_columns, unknown_keys
-from repotide.plans import collection, loads
+from repotide.plans import collection, loads, versions
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
-from repotide.session import configure, new_work_dir
+from repotide.session import configure, new_work_dir, written
 from repotide.sources.landing import (classify, field_pages, landed_copies, ok_pages, page_fields, read_page_outcomes,
                                       read_record_fields, read_responses, rejects, scan_records)
 from repotide.sources.raw import RawStore, read_raw
@@ -95,7 +96,8 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _flattened(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     recs = _ok_records(spark, data_dir, resources=[entity]).withColumn(
         "rec", F.from_json("record", loads.PAYLOADS[entity]))
-    stamped = inc.with_parent_repo(recs, _lookup(spark, data_dir), "left")
+    # Written first, so that Spark knows its size and need not shuffle whole records to join a small table.
+    stamped = inc.with_parent_repo(recs, written(_lookup(spark, data_dir), "repo-names"), "left")
     return stamped.select("run_id", "stage", "login", "repo_name", "ordinal",
                           *flat_columns(entity, "rec", "repo_id"))
 
@@ -487,6 +489,26 @@ def bulk_load_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entity_rows(loads.appended_rows(store, {"bulk": "bulk"}))
 
 
+def backfill_repo_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every landed commit that a stored repo still lacks; returns the appended commits."""
+    return loads.backfill_repo_commits(spark, _landing_path(data_dir), _seeded_store(spark, data_dir, "repo-history"))
+
+
+def _versioned(spark: SparkSession, data_dir: str) -> tuple:
+    raw = {e: f"{data_dir}/{RAW_TABLE_NAMES[e]}.parquet" for e in versions.RESOURCES}
+    return spark, _landing_path(data_dir), raw, _lookup(spark, data_dir)
+
+
+def refresh_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write tables of the newest version of every stored user, repo and issue; returns which keys changed."""
+    return versions.refresh_stored_records(*_versioned(spark, data_dir), new_work_dir(spark, "current-records"))
+
+
+def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write tables of all versions of users, repos and issues; returns each version's period of validity."""
+    return versions.record_history(*_versioned(spark, data_dir), new_work_dir(spark, "record-history"))
+
+
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing into the given raw tables, appending only unseen keys; returns what was appended."""
     store = _seeded_store(spark, data_dir, "stream-load")
@@ -544,6 +566,16 @@ def commit_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.commit_history_gaps(_raw(spark, data_dir, "commits"))
 
 
+def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repos grouped by the history they share."""
+    return families.fork_families(_raw(spark, data_dir, "commits"))
+
+
+def resolve_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and e-mails grouped by the person they belong to."""
+    return families.contributors(_raw(spark, data_dir, "commits"))
+
+
 def monthly_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues opened, closed and still open per repo and month."""
     return mt.monthly_issue_backlog(_raw(spark, data_dir, "issues"))

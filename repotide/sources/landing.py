@@ -17,21 +17,40 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from repotide.schemas import RESPONSE_SCHEMA
+from repotide.session import written
 
 EMPTY_STATUSES = (404, 409, 451)
 CONTEXT_COLUMNS = ["run_id", "stage", "resource", "login", "repo_name", "page", "per_page", "fetched_at",
                    "landed_at"]
+#: Where a row of a Parquet table lies.
+PLACE = ["_file", "_row"]
 
 
 def read_responses(spark: SparkSession, path: str, resources: Iterable[str] | None = None,
                    stages: Iterable[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Landed responses with exact copies removed, optionally restricted to some resources and stages."""
-    return landed_copies(spark, path, resources, stages, fmt).dropDuplicates()
+    """Landed responses with exact copies removed, optionally restricted to some resources and stages.
+
+    Copies are told by digests and named by their places in Parquet files, so no body is shuffled as long as the list of
+    surplus copies is small enough for Spark to broadcast. Rows of other formats have no places; they are compared whole.
+    """
+    landed = landed_copies(spark, path, resources, stages, fmt)
+    if fmt != "parquet":
+        return landed.dropDuplicates()
+    rows = located(landed)
+    digests = rows.withColumn("digest", F.sha2("body", 256)).drop("body")
+    copies = Window.partitionBy([c for c in digests.columns if c not in PLACE]).orderBy(*PLACE)
+    surplus = digests.select(*PLACE, F.row_number().over(copies).alias("copy")).where("copy > 1").drop("copy")
+    return rows.join(written(surplus, "surplus-copies"), PLACE, "left_anti").drop(*PLACE)
+
+
+def located(table: DataFrame) -> DataFrame:
+    """Rows of a Parquet table with their places: the file (`_file`) and the row in it (`_row`)."""
+    return table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def landed_copies(spark: SparkSession, path: str, resources: Iterable[str] | None = None,
@@ -112,10 +131,17 @@ def field_pages(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
 
     Exact copies are removed after that; digests tell them, so no body is shuffled.
     """
-    records = F.when(_is_user(F.col("resource")), F.array("body")).otherwise(F.from_json("body", "array<string>"))
-    found = F.transform(records, lambda r: F.struct(*[F.get_json_object(r, p).alias(name) for name, p in fields.items()]))
     return (classify(responses).select(*CONTEXT_COLUMNS, "outcome", "n_records", F.sha2("body", 256).alias("digest"),
-                                       found.alias("found")).dropDuplicates().drop("digest"))
+                                       _found(fields).alias("found")).dropDuplicates().drop("digest"))
+
+
+def _record_texts() -> Column:
+    return F.when(_is_user(F.col("resource")), F.array("body")).otherwise(F.from_json("body", "array<string>"))
+
+
+def _found(fields: dict[str, str]) -> Column:
+    return F.transform(_record_texts(),
+                       lambda r: F.struct(*[F.get_json_object(r, p).alias(name) for name, p in fields.items()]))
 
 
 def page_fields(pages: DataFrame) -> DataFrame:
@@ -128,3 +154,21 @@ def read_record_fields(spark: SparkSession, path: str, fields: dict[str, str], r
                        stages: Iterable[str] | None = None) -> DataFrame:
     """Request context, `ordinal` and some fields (name -> JSON path, as text) of every record of ok pages."""
     return page_fields(field_pages(landed_copies(spark, path, resources, stages), fields).where(F.col("outcome") == "ok"))
+
+
+def located_fields(spark: SparkSession, path: str, fields: dict[str, str], resources: Iterable[str]) -> DataFrame:
+    """Some fields (name -> JSON path, as text) of every record of ok pages, copies included, and where the record lies.
+
+    Its place is that of its page and its position there (`_position`). With `located_records`, a job can choose records by
+    these narrow rows and read only the chosen ones whole.
+    """
+    pages = classify(located(landed_copies(spark, path, resources))).where(F.col("outcome") == "ok")
+    return pages.select(*CONTEXT_COLUMNS, *PLACE, F.posexplode(_found(fields)).alias("_position", "fields")).select(
+        *CONTEXT_COLUMNS, *PLACE, "_position", "fields.*")
+
+
+def located_records(spark: SparkSession, path: str, chosen: DataFrame, resources: Iterable[str]) -> DataFrame:
+    """The JSON text (`record`) of the records whose places `chosen` lists, with its further columns."""
+    pages = located(landed_copies(spark, path, resources))
+    records = pages.select(*PLACE, F.posexplode(_record_texts()).alias("_position", "record"))
+    return records.join(chosen, [*PLACE, "_position"])

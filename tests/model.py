@@ -207,39 +207,29 @@ def top_up_repos(land: Landing, stored: Stored, run: str, num: int = 5) -> list[
     return out
 
 
-def top_up_commits(land: Landing, stored: Stored, run: str, num: int = 3) -> list[tuple]:
-    """(repo_id, sha, ordinal) taken, repos claiming in ascending repo_id order."""
-    known = {sha for sha, _ in stored.commits}
+def _claimed(land: Landing, run: str, kind: str, key: str, known: set, work: list[tuple], pages: int, num: int) -> list[tuple]:
+    """(repo_id, key, ordinal) taken, repos claiming in ascending repo_id order."""
     taken, out = set(), []
-    for repo_id, login, repo_name in stored.work_list(False):
+    for repo_id, login, repo_name in work:
         mine = set()
-        for ordinal, rec in land.bounded(run, "commits", "commits", login, repo_name, 5):
+        for ordinal, rec in land.bounded(run, kind, kind, login, repo_name, pages):
             if len(mine) == num:
                 break
-            sha = rec.get("sha") if isinstance(rec, dict) else None
-            if sha in known or sha in taken or sha in mine:
+            value = rec.get(key) if isinstance(rec, dict) else None
+            if value in known or value in taken or value in mine:
                 continue
-            mine.add(sha)
-            out.append((repo_id, sha, ordinal))
+            mine.add(value)
+            out.append((repo_id, value, ordinal))
         taken |= mine
     return out
 
 
+def top_up_commits(land: Landing, stored: Stored, run: str, num: int = 3) -> list[tuple]:
+    return _claimed(land, run, "commits", "sha", {sha for sha, _ in stored.commits}, stored.work_list(False), 5, num)
+
+
 def top_up_issues(land: Landing, stored: Stored, run: str, num: int = 10) -> list[tuple]:
-    """(repo_id, issue_id, ordinal) taken: new ids, each at its smallest repo then ordinal, first num per repo."""
-    known = {i for i, _ in stored.issues}
-    first = {}
-    for repo_id, login, repo_name in stored.work_list(True):
-        for ordinal, rec in land.bounded(run, "issues", "issues", login, repo_name, 3):
-            iid = rec.get("id") if isinstance(rec, dict) else None
-            if iid in known:
-                continue
-            if iid not in first or (repo_id, ordinal) < first[iid]:
-                first[iid] = (repo_id, ordinal)
-    per_repo = defaultdict(list)
-    for iid, (repo_id, ordinal) in first.items():
-        per_repo[repo_id].append((ordinal, iid))
-    return [(repo_id, iid, o) for repo_id, items in per_repo.items() for o, iid in sorted(items)[:num]]
+    return _claimed(land, run, "issues", "id", {i for i, _ in stored.issues}, stored.work_list(True), 3, num)
 
 
 def _children_rows(land: Landing, run: str, stage: str, kind: str, taken: list[tuple]) -> list[tuple]:

@@ -18,7 +18,7 @@ WRITING = {"ingest_new_users", "backfill_users", "top_up_repos", "top_up_commits
            "load_row_counts", "bulk_load_from_landing", "stream_incremental_load", "stream_api_call_counts",
            "stream_repo_activity", "build_marts", "build_and_test_models", "dim_users", "dim_repos",
            "fact_commits", "fact_issues", "repo_activity_summary", "classify_responses",
-           "page_cap_report_commits"}
+           "page_cap_report_commits", "backfill_repo_commits", "refresh_stored_records", "record_history"}
 READ_ONLY = sorted(n for n, f in inspect.getmembers(queries, inspect.isfunction)
                    if f.__module__ == queries.__name__ and not n.startswith("_") and n not in WRITING)
 FORBIDDEN = ("BatchEvalPythonExec", "ArrowEvalPythonExec", "BroadcastNestedLoopJoinExec", "CartesianProductExec")
@@ -62,7 +62,17 @@ def test_metric_scans_read_only_needed_columns(spark, data_root):
                                   "new_issues", "new_repos", "next_user_batch", "page_cap_report", "plan_retries",
                                   "quota_per_parent", "rejects_report", "users_since"])
 def test_bodies_are_not_shuffled(spark, data_root, name):
-    df = getattr(queries, name)(spark, str(data_root / "sf0.001"))
+    assert _shuffles(getattr(queries, name)(spark, str(data_root / "sf0.001")))
+
+
+@pytest.mark.parametrize("name", ["scan_api_pages", "conform_records", "flatten_users", "flatten_repos", "flatten_commits",
+                                  "flatten_issues", "user_details"])
+def test_whole_records_are_not_shuffled(spark, data_root, name):
+    _shuffles(getattr(queries, name)(spark, str(data_root / "sf0.001")))
+
+
+def _shuffles(df) -> int:
+    """Number of shuffles of a plan, none of which may hold response bodies or records."""
     tree = df._jdf.queryExecution().executedPlan()
     waiting, exchanges = [tree], 0
     while waiting:
@@ -75,5 +85,5 @@ def test_bodies_are_not_shuffled(spark, data_root, name):
         if node.nodeName() == "Exchange":
             exchanges += 1
             columns = re.findall(r"(\w+)#", children[0].output().mkString(" "))
-            assert columns and not {"body", "record"} & set(columns)
-    assert exchanges
+            assert columns and not {"body", "record", "rec"} & set(columns)
+    return exchanges
