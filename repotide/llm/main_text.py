@@ -24,23 +24,35 @@ from repotide.llm.boosted_trees import BoostedTrees
 from repotide.llm.page_tree import SIDE_TOKENS, PageTree
 
 SAMPLE_PAGES = 200
-SAMPLE_CHARACTERS = 20_000
-LAYOUTS = 500
+#: The layouts are filled with so many passages of each page, spread over its whole text, of so many words.
+PASSAGES, PASSAGE_WORDS = 8, 300
+LAYOUTS = 700
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _SIDE_TAGS = ("nav", "header", "footer", "aside", "form")
 _MAIN_PARTS = ('<article>', '<main>', '<div class="content">', '<div class="post-body">', '<section id="story">', '<div>')
 
 
 def _layout(texts: list[str], draw: random.Random) -> str:
-    """A page of known make-up: parts beside the main text are marked with data-part."""
+    """A page of known make-up: parts beside the main text are marked with data-part.
+
+    Now and then the whole page, or the main text, is in an element with a name that would suit a part beside it.
+    """
+    side_tokens = sorted(SIDE_TOKENS)
 
     def text() -> str:
         words = draw.choice(texts).split(" ")
         start = draw.randrange(len(words))
         return escape(" ".join(words[start:start + draw.choice((1, 5, 20, 80, 300))]))
 
+    def plain_menu() -> str:
+        links = [f'<a href="/">{text()}</a>' for _ in range(draw.randrange(3, 9))]
+        kind, each = draw.choice((("ul", "<li>{}</li>"), ("table", "<tr><td>{}</td></tr>"), ("div", "{} | ")))
+        return f'<{kind} data-part="side">{"".join(each.format(link) for link in links)}</{kind}>'
+
     def side() -> str:
-        token = draw.choice(sorted(SIDE_TOKENS))
+        if draw.random() < 0.15:
+            return plain_menu()
+        token = draw.choice(side_tokens)
         tag, name = draw.choice(((draw.choice(_SIDE_TAGS), ""), ("div", token), ("section", f"{token}-box"), ("ul", token)))
         links = "".join(f'<li><a href="/">{text()}</a></li>' for _ in range(draw.randrange(1, 9)))
         inner = draw.choice((f"<ul>{links}</ul>", f"<p>{text()}</p>", text(), f"<div><p>{text()}<p>{text()}</div>"))
@@ -57,15 +69,34 @@ def _layout(texts: list[str], draw: random.Random) -> str:
     if draw.random() < 0.3:
         body.insert(draw.randrange(len(body)), side())
     before, after = ("".join(side() for _ in range(draw.randrange(4))) for _ in range(2))
-    return f"<html><body>{before}{start}{''.join(body)}</{re.match('<([a-z]+)', start)[1]}>{after}</body></html>"
-
-
-def fit_model(pages: list[str]) -> BoostedTrees:
-    """A model of which elements hold main text, from layouts filled with the texts of some pages."""
-    texts = [" ".join(_SPACE.sub(" ", piece[2]) for piece in PageTree(page).pieces).strip() for page in pages]
+    main_text = f"{start}{''.join(body)}</{re.match('<([a-z]+)', start)[1]}>"
+    if draw.random() < 0.15:
+        main_text = f'<div class="{draw.choice(side_tokens)}-layout">{main_text}</div>'
+    page = f"{before}{main_text}{after}"
+    if draw.random() < 0.25:
+        page = f'<div class="{draw.choice(side_tokens)}-page">{page}</div>'
+    return f"<html><body>{page}</body></html>"
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages from the whole text of each page."""
+    for batch in batches:
+        rows, found = [], []
+        for row, page in enumerate(batch.column(1).to_pylist()):
+            words = _SPACE.sub(" ", " ".join(piece[2] for piece in PageTree(page or "").pieces)).split()
+            step = max(len(words) // PASSAGES, PASSAGE_WORDS)
+            passages = [" ".join(words[i:i + PASSAGE_WORDS]) for i in range(0, len(words), step)]
+            rows += [row] * len(passages)
+            found += passages
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.string())],
+                                         ["page_id", "passage"])
+
+
+def fit_model(passages: list[str]) -> BoostedTrees:
+    """A model of which elements hold main text, from layouts filled with passages of some pages."""
     draw, rows, labels = random.Random(1), [], []
     for _ in range(LAYOUTS):
-        tree = PageTree(_layout([t for t in texts if t] or ["text"], draw))
+        tree = PageTree(_layout(passages or ["text"], draw))
         beside = []
         for up, mark in zip(tree.parent, tree.marks, strict=True):
             beside.append(mark == "side" or (up >= 0 and beside[up]))
@@ -114,9 +145,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     order = F.xxhash64("page_id"), F.col("page_id")
     chosen = pages.select("page_id").distinct().orderBy(*order).limit(SAMPLE_PAGES)  # ids first: every task sends its own
-    sample = (pages.join(F.broadcast(chosen), "page_id", "left_semi").groupBy("page_id")
-              .agg(F.min(F.substring("html", 1, SAMPLE_CHARACTERS)).alias("html")).orderBy(*order).collect())
-    model = pages.sparkSession.sparkContext.broadcast(fit_model([row["html"] for row in sample if row["html"] is not None]))
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    sample = (pages.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html")
+              .mapInArrow(_passages, f"page_id {id_type}, passage string").distinct().orderBy(*order, "passage")
+              .limit(SAMPLE_PAGES * (PASSAGES + 1)).collect())
+    model = pages.sparkSession.sparkContext.broadcast(fit_model([row["passage"] for row in sample]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,5 +158,4 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInArrow(read, f"page_id {id_type}, url string, text string, n_chars long")

@@ -24,10 +24,12 @@ SIDE_TOKENS = frozenset(
     "notice pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar "
     "signup skyscraper social sponsor sponsored subscribe subscription toolbar widget".split())
 MAIN_TOKENS = frozenset("article articlebody body content entry main post story text".split())
-_TOKEN = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+_TOKEN = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
+#: Names that begin so tell how the page is laid out around an element, not what the element is: `has-sidebar`, `no-comments`.
+_STATE = re.compile(r"(?:has|no|not|with|without|is|hide|show)(?:[-_]|(?=[A-Z]))")
 
 FEATURES = ("depth", "text", "density", "links", "sentences", "paragraphs", "page_share", "starts_at", "siblings", "place",
-            "parent_share", "side_tokens", "side_above", "main_tokens")
+            "parent_share", "side_tokens", "side_above", "side_share", "main_tokens")
 
 
 class PageTree(HTMLParser):
@@ -59,11 +61,14 @@ class PageTree(HTMLParser):
             element = len(self.parent)
             self.parent.append(around)
             self.tags.append(tag)
-            words = _TOKEN.findall(" ".join(named.get(k, "") for k in ("class", "id", "role")))
+            names = " ".join(named.get(k, "") for k in ("class", "id", "role") if tag not in ("html", "body")).split()
+            words = _TOKEN.findall(" ".join(name for name in names if not _STATE.match(name)))
             self.tokens.append(frozenset([tag, *map(str.lower, words)]))
             self.marks.append(named.get("data-part"))
             for counts, first in ((self.text, 0), (self.linked, 0), (self.stops, 0), (self.elements, 1), (self.starts, self.seen)):
                 counts.append(first)
+        if tag == "br" and not self.unseen:
+            self.pieces.append((element, self.block, " "))
         if tag not in VOID:
             self.open.append((tag, element))
             self.unseen += tag in UNSEEN
@@ -110,7 +115,11 @@ class PageTree(HTMLParser):
                 break
 
     def features(self) -> list[tuple[float, ...]]:
-        """One row of `FEATURES` per element, over the element and all below it."""
+        """One row of `FEATURES` per element, over the element and all below it.
+
+        `side_share` is the share of the page's text in the smallest element around it that has a side token, or 1: a name that
+        nearly the whole page is in, says little about its parts.
+        """
         count = len(self.parent)
         text, linked, stops, elements = (list(x) for x in (self.text, self.linked, self.stops, self.elements))
         paragraphs, children = [int(t == "p") for t in self.tags], [0] * count
@@ -120,16 +129,19 @@ class PageTree(HTMLParser):
                 sums[up] += sums[n]
             children[up] += 1
         depth, side_above, place, met = [0] * count, [0] * count, [0] * count, [0] * count
+        side_share = [1.0] * count
         rows = []
         for n in range(count):
             up = max(self.parent[n], 0)
             side = len(self.tokens[n] & SIDE_TOKENS)
             if n:
-                depth[n], side_above[n], place[n] = depth[up] + 1, side_above[up], met[up]
+                depth[n], side_above[n], place[n], side_share[n] = depth[up] + 1, side_above[up], met[up], side_share[up]
                 met[up] += 1
             rows.append((depth[n], log1p(text[n]), text[n] / elements[n], linked[n] / (text[n] or 1), stops[n] / (text[n] or 1),
                          paragraphs[n], text[n] / (text[0] or 1), self.starts[n] / (text[0] or 1), children[up],
                          place[n] / (children[up] or 1), text[n] / (text[up] or 1), side, side_above[n],
-                         len(self.tokens[n] & MAIN_TOKENS)))
+                         side_share[n], len(self.tokens[n] & MAIN_TOKENS)))
             side_above[n] += side
+            if side:
+                side_share[n] = min(side_share[n], text[n] / (text[0] or 1))
         return rows
