@@ -16,6 +16,7 @@ for records that are kept or still candidates.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
@@ -43,7 +44,7 @@ from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
 from repotide.sources.landing import (PLACE, classify, located_fields, located_records, read_responses, rejects,
                                       scan_records)
 from repotide.session import run_together
-from repotide.sources.raw import ENTITIES, RawStore, marker_exists, write_marker
+from repotide.sources.raw import ENTITIES, RawStore, list_folders, marker_exists, read_marker, write_marker
 
 STAGES = ("initial", "repos", "commits", "issues")
 NO_LIMIT = 2**31 - 1
@@ -394,17 +395,20 @@ def load_cycle(spark: SparkSession, responses: DataFrame, store: RawStore, steps
                on_publish: Callable[[str, str], None] | None = None, separate_runs: bool = False) -> dict[str, str]:
     """Initial load, then the repo, commit and issue top-ups, for every run; each step sees earlier appends.
 
-    With `separate_runs`, a run sees its own appends only, not those of the other runs in `responses`.
+    With `separate_runs`, a run sees its own appends only, not those of the other runs in `responses`. Such runs are
+    independent, so several are loaded side by side.
     Returns load id -> stage for everything published. Restarting after a stop finishes the cycle exactly once.
     """
-    published, runs = {}, run_ids(responses)
-    for run_id in runs:
+    runs = run_ids(responses)
+
+    def load(run_id: str) -> dict[str, str]:
         seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
         pending = [s for s in steps if not store.is_published(f"{run_id}-{s}")]
         landed = landed_run(spark, responses, store, run_id, tuple(pending)) if pending else None
-        for step in steps:
-            published[run_step(spark, landed, seen, run_id, step, limits, on_publish)] = step
-    return published
+        return {run_step(spark, landed, seen, run_id, step, limits, on_publish): step for step in steps}
+
+    loaded = run_together([lambda r=r: load(r) for r in runs]) if separate_runs else [load(r) for r in runs]
+    return {load_id: stage for published in loaded for load_id, stage in published.items()}
 
 
 def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, limits: LoadLimits | None = None,
@@ -412,32 +416,35 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
     """Initial loads repeated until no listed user is above the cursor, one published round per batch.
 
     Round r holds the listed ids ranked r*batch+1 .. (r+1)*batch above the starting cursor, so every listed user
-    with an ok detail is loaded once. All rounds are selected in one distributed pass and staged once; then each
-    round is published, children before users, which moves the cursor past that round's ids. `separate_runs` is as in
-    `load_cycle`.
+    with an ok detail is loaded once. All rounds are selected and written in one distributed pass, a folder for each; then
+    the folders are moved into the raw tables round by round, children before users, which moves the cursor past that round's
+    ids. So more rounds cost no more Spark jobs. `separate_runs` is as in `load_cycle`.
     """
     limits = limits or LoadLimits()
-    published, runs = {}, run_ids(responses)
-    for run_id in runs:
+    runs = run_ids(responses)
+
+    def load(run_id: str) -> dict[str, str]:
         seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
         base = f"{run_id}-backfill"
         scratch = Scratch(spark, f"{store.root}/_scratch/{base}")
+        selected = {e: f"{scratch.root}/selected_{e}" for e in ENTITIES}
         if not marker_exists(spark, f"{scratch.root}/_selected"):
             landed = landed_run(spark, responses, store, run_id, ("initial",)).for_stage("initial")
             frames = initial_load_frames(landed, seen, limits, scratch, all_rounds=True)
-            for entity, df in frames.items():
-                scratch(df.select("round", *RAW_SCHEMAS[entity].fieldNames()), f"selected_{entity}")
-            write_marker(spark, f"{scratch.root}/_selected", base)
-        selected = {e: spark.read.parquet(f"{scratch.root}/selected_{e}") for e in ENTITIES}
-        n_rounds = selected["users"].agg(F.max("round")).first()[0]
-        n_rounds = -1 if n_rounds is None else n_rounds
-        for r in range(n_rounds + 1):
-            load_id = f"{base}-{r}"
-            store.stage_and_publish(
-                load_id, lambda r=r: {e: df.where(F.col("round") == r).drop("round") for e, df in selected.items()},
-                on_publish)
-            published[load_id] = "initial"
-    return published
+            # A round holds a bounded number of users, and each of them a bounded number of children.
+            run_together([lambda e=e: frames[e].select("round", *RAW_SCHEMAS[e].fieldNames()).repartition("round")
+                          .write.mode("overwrite").partitionBy("round").parquet(selected[e]) for e in ENTITIES])
+            rounds = sorted({int(name.removeprefix("round=")) for e in ENTITIES for name in list_folders(spark, selected[e])
+                             if name.startswith("round=")})
+            write_marker(spark, f"{scratch.root}/_selected", json.dumps(rounds))
+        published = {}
+        for r in json.loads(read_marker(spark, f"{scratch.root}/_selected")):
+            store.publish_folders(f"{base}-{r}", {e: f"{path}/round={r}" for e, path in selected.items()}, on_publish)
+            published[f"{base}-{r}"] = "initial"
+        return published
+
+    loaded = run_together([lambda r=r: load(r) for r in runs]) if separate_runs else [load(r) for r in runs]
+    return {load_id: stage for published in loaded for load_id, stage in published.items()}
 
 
 def missing_commits(spark: SparkSession, landing: str, store: RawStore) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from repotide.functions.columns import to_instant
 from repotide.schemas import REPO_URL_TEMPLATE_COLUMNS, RAW_SCHEMAS, USER_URL_COLUMNS
 from repotide.session import run_together
-from repotide.sources.raw import marker_exists, read_marker, write_marker
+from repotide.sources.raw import RawStore, marker_exists, read_marker, write_marker
 
 STAGING_CASTS = {
     "users": ("created_at", "updated_at"),
@@ -170,13 +170,8 @@ def register_staging_views(spark: SparkSession, raw_paths: dict[str, list[str]])
     return names
 
 
-def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str,
-                names: tuple[str, ...] = tuple(MARTS)) -> dict[str, str]:
-    """Build the marts (all four unless `names` says otherwise) under `mart_root`; returns mart -> path.
-
-    A build writes into a new version folder and only then rewrites the small `_current` pointer, so a build
-    that fails half way (a timestamp that does not parse, say) leaves the earlier marts current and readable.
-    """
+def _write_marts(raw: dict[str, DataFrame], mart_root: str, names: tuple[str, ...]) -> dict[str, str]:
+    """Project raw rows into a new folder for each mart; returns mart -> path."""
     version = uuid.uuid4().hex[:12]
     paths = {mart: f"{mart_root}/{mart}/v={version}" for mart in names}
 
@@ -185,13 +180,44 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str,
         project(STAGING[entity](raw[entity])).write.mode("overwrite").parquet(paths[mart])
 
     run_together([lambda m=m: build(m) for m in names])
-    write_marker(spark, f"{mart_root}/_current", json.dumps(paths, sort_keys=True))
     return paths
 
 
-def current_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
-    """The marts of the latest completed build under `mart_root`."""
+def _point_to(spark: SparkSession, mart_root: str, paths: dict[str, list[str]], loads: list[str]) -> None:
+    write_marker(spark, f"{mart_root}/_current", json.dumps({"paths": paths, "loads": sorted(loads)}, sort_keys=True))
+
+
+def _current(spark: SparkSession, mart_root: str) -> dict:
     if not marker_exists(spark, f"{mart_root}/_current"):
         raise FileNotFoundError(f"no completed mart build under {mart_root}")
-    paths = json.loads(read_marker(spark, f"{mart_root}/_current"))
-    return {mart: spark.read.parquet(path) for mart, path in paths.items()}
+    return json.loads(read_marker(spark, f"{mart_root}/_current"))
+
+
+def build_marts(spark: SparkSession, raw: dict[str, DataFrame], mart_root: str,
+                names: tuple[str, ...] = tuple(MARTS), loads: tuple[str, ...] = ()) -> dict[str, str]:
+    """Build the marts (all four unless `names` says otherwise) under `mart_root`; returns mart -> path.
+
+    A build writes into a new version folder and only then rewrites the small `_current` pointer, so a build
+    that fails half way (a timestamp that does not parse, say) leaves the earlier marts current and readable. `loads` names
+    the loads that `raw` includes, so that `extend_marts` does not add them again.
+    """
+    paths = _write_marts(raw, mart_root, names)
+    _point_to(spark, mart_root, {mart: [path] for mart, path in paths.items()}, list(loads))
+    return paths
+
+
+def extend_marts(spark: SparkSession, store: RawStore, loads: list[str], mart_root: str) -> None:
+    """Add the rows of some loads to the marts under `mart_root`, without reading or writing what earlier loads brought.
+
+    Loads that the marts hold already are left out, so a repeated call adds nothing twice.
+    """
+    current = _current(spark, mart_root)
+    new = sorted(set(loads) - set(current["loads"]))
+    if new:
+        paths = _write_marts({e: store.read_loads(e, new) for e in STAGING}, mart_root, tuple(current["paths"]))
+        _point_to(spark, mart_root, {mart: [*old, paths[mart]] for mart, old in current["paths"].items()}, current["loads"] + new)
+
+
+def current_marts(spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
+    """The marts under `mart_root` as of the latest completed build or extension."""
+    return {mart: spark.read.parquet(*paths) for mart, paths in _current(spark, mart_root)["paths"].items()}

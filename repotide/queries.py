@@ -16,7 +16,7 @@ from repotide.operators import incremental as inc
 from repotide.operators import metrics as mt
 from repotide.operators import quality as qa
 from repotide.operators.flatten import flat_columns, unknown_keys
-from repotide.plans import collection, loads, versions
+from repotide.plans import collection, loads, versions, warehouse
 from repotide.plans import models as md
 from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
 from repotide.session import configure, new_work_dir, written
@@ -257,6 +257,13 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/test_results")
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marts of the stored tables, then a daily refresh: load what landed, add it to the marts, test them."""
+    store, root = _seeded_store(spark, data_dir, "refresh"), new_work_dir(spark, "warehouse")
+    md.build_marts(spark, _raw_all(spark, data_dir), root)
+    return warehouse.refresh_warehouse(spark, _responses(spark, data_dir), store, root)
+
+
 # ---------------------------------------------------------------------------------------------- quality
 
 def _projected_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -63,6 +63,10 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Independent jobs that are submitted side by side.
+TOGETHER = 8
+
+
 def run_together(tasks: list[Callable[[], object]]) -> list[object]:
     """Submit independent Spark actions (writes of unrelated outputs) from threads so they run side by side.
 
@@ -71,6 +75,6 @@ def run_together(tasks: list[Callable[[], object]]) -> list[object]:
     """
     if len(tasks) <= 1:
         return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(tasks), TOGETHER)) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]

@@ -138,6 +138,11 @@ class RawStore:
         return df.where(F.col("load").cast("string").isin(list(load_ids))).withColumn(
             "load", F.col("load").cast("string"))
 
+    def loads(self) -> list[str]:
+        """Ids of all loads that have published rows."""
+        folders = {name for entity in ENTITIES for name in list_folders(self.spark, self.table_path(entity))}
+        return sorted(name.removeprefix("load=") for name in folders - {"load=_created"} if name.startswith("load="))
+
     def write_rejects(self, name: str, rejected: DataFrame) -> str:
         """Keep what a load could not use (failed responses, unmatched records) under `_rejects/<name>`."""
         path = f"{self.root}/_rejects/{name}"
@@ -176,11 +181,14 @@ class RawStore:
         """
         if not self.is_staged(load_id):
             raise RuntimeError(f"load {load_id} is not fully staged")
+        self.publish_folders(load_id, {e: f"{self._staging(load_id)}/{e}" for e in ENTITIES}, on_publish)
+
+    def publish_folders(self, load_id: str, folders: dict[str, str], on_publish: Callable[[str, str], None] | None = None) -> None:
+        """Publish complete folders of raw rows, one for each entity that a load has rows of, as `publish` does."""
         for entity in PUBLISH_ORDER:
-            src = f"{self._staging(load_id)}/{entity}"
             dst = f"{self.table_path(entity)}/load={load_id}"
-            if not path_exists(self.spark, dst) and path_exists(self.spark, src):
-                move_folder(self.spark, src, dst)
+            if not path_exists(self.spark, dst) and path_exists(self.spark, folders[entity]):
+                move_folder(self.spark, folders[entity], dst)
             if on_publish is not None:
                 on_publish(load_id, entity)
         write_marker(self.spark, self._published_marker(load_id), load_id)
