@@ -8,22 +8,25 @@ write there, and return what they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.operators import families
+from repotide.operators import cube, families, issues
 from repotide.operators import incremental as inc
 from repotide.operators import metrics as mt
 from repotide.operators import quality as qa
 from repotide.operators.flatten import flat_columns, unknown_keys
-from repotide.plans import collection, loads, versions, warehouse
+from repotide.plans import clean, collection, export, loads, versions, warehouse
 from repotide.plans import models as md
-from repotide.schemas import RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
+from repotide.schemas import ENTITY_KEYS, RAW_TABLE_NAMES, RESOURCE_ENTITY, RESPONSE_SCHEMA
 from repotide.session import configure, new_work_dir, written
 from repotide.sources.landing import (classify, field_pages, landed_copies, ok_pages, page_fields, read_page_outcomes,
                                       read_record_fields, read_responses, rejects, scan_records)
 from repotide.sources.raw import RawStore, read_raw
 from repotide.streaming import jobs as st
+from repotide.streaming import marts as live
 
 LANDING = "api_responses"
 
@@ -264,6 +267,31 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.refresh_warehouse(spark, _responses(spark, data_dir), store, root)
 
 
+def build_clean_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build marts that pass every data test; returns what became of the raw rows."""
+    configure(spark)
+    return clean.build_clean_marts(spark, {e: f"{data_dir}/{name}.parquet" for e, name in RAW_TABLE_NAMES.items()},
+                                   new_work_dir(spark, "clean-marts"))
+
+
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the marts as files by month; returns their manifest."""
+    return export.export_marts(spark, _projected_marts(spark, data_dir), new_work_dir(spark, "export"))
+
+
+def stream_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw tables into the marts; returns how many mart rows each record has."""
+    configure(spark)
+    root = new_work_dir(spark, "live-marts")
+    for query in live.start_marts(spark, {e: (data_dir, f"{name}.parquet") for e, name in RAW_TABLE_NAMES.items()}, root).values():
+        query.awaitTermination()
+    marts, none = live.streamed_marts(spark, root), F.lit(None).cast("bigint")
+    rows = [marts[mart].select(F.lit(mart).alias("mart_name"), F.col(ENTITY_KEYS[entity]).cast("string").alias("record_key"),
+                               (none if entity == "users" else F.col("repo_id")).alias("repo_id"))
+            for mart, (entity, _) in md.MARTS.items()]
+    return reduce(DataFrame.unionAll, rows).groupBy("mart_name", "record_key", "repo_id").agg(F.count("*").alias("n_rows"))
+
+
 # ---------------------------------------------------------------------------------------------- quality
 
 def _projected_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -583,6 +611,29 @@ def resolve_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.contributors(_raw(spark, data_dir, "commits"))
 
 
+def build_issue_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write tables of the labels, assignees and milestones of issues; returns their rows."""
+    items, root = written(issues.issue_items(_raw(spark, data_dir, "issues")), "issue-items"), new_work_dir(spark, "issue-bridges")
+    for kind in issues.ISSUE_ITEMS:
+        items.where(F.col("kind") == kind).drop("kind").write.parquet(f"{root}/{kind}")
+    return items
+
+
+def link_commits_to_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues and pull requests that commit messages name."""
+    return issues.commit_references(_raw(spark, data_dir, "commits"), _raw(spark, data_dir, "issues"))
+
+
+def issue_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the issues of each repo stay open."""
+    return issues.closing_times(_raw(spark, data_dir, "issues"))
+
+
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity by month, language and owner type, with every subtotal."""
+    return cube.activity_cube(*(_raw(spark, data_dir, e) for e in ("users", "repos", "commits", "issues")))
+
+
 def monthly_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues opened, closed and still open per repo and month."""
     return mt.monthly_issue_backlog(_raw(spark, data_dir, "issues"))

@@ -18,7 +18,8 @@ WRITING = {"ingest_new_users", "backfill_users", "top_up_repos", "top_up_commits
            "load_row_counts", "bulk_load_from_landing", "stream_incremental_load", "stream_api_call_counts",
            "stream_repo_activity", "build_marts", "build_and_test_models", "dim_users", "dim_repos",
            "fact_commits", "fact_issues", "repo_activity_summary", "classify_responses",
-           "page_cap_report_commits", "backfill_repo_commits", "refresh_stored_records", "record_history"}
+           "page_cap_report_commits", "backfill_repo_commits", "refresh_stored_records", "record_history",
+           "refresh_warehouse", "build_clean_marts", "export_marts", "stream_marts", "build_issue_bridges"}
 READ_ONLY = sorted(n for n, f in inspect.getmembers(queries, inspect.isfunction)
                    if f.__module__ == queries.__name__ and not n.startswith("_") and n not in WRITING)
 FORBIDDEN = ("BatchEvalPythonExec", "ArrowEvalPythonExec", "BroadcastNestedLoopJoinExec", "CartesianProductExec")
