@@ -9,8 +9,8 @@ All three read files as they land (`readStream` with an explicit schema):
   readers never see a half-written table and a replayed batch rewrites its own version.
 * The incremental load uses `foreachBatch` with the raw tables themselves as its state: each batch appends only
   keys not stored yet, as one staged-then-published load named after the batch id, so a replayed batch or a
-  redelivered file appends nothing. Children whose repo has not landed yet are kept in a small pending table
-  written per batch id and retried by later batches.
+  redelivered file appends nothing. Children whose repo has not landed yet are handed from batch to batch until it
+  has, so a batch reads only those that still wait.
 """
 
 from __future__ import annotations
@@ -49,15 +49,12 @@ class BatchTables:
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id}")
 
-    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """Rows written by earlier batches (all batches if `before` is None)."""
+    def read(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """Rows written by one batch; batch -1 is empty."""
         path = f"{self.root}/{name}"
         if not marker_exists(self.spark, f"{path}/batch=-1"):
             self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/batch=-1")
-        df = self.spark.read.schema(f"{schema}, batch int").option("basePath", path).parquet(path)
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        return df.drop("batch")
+        return self.spark.read.schema(schema).parquet(f"{path}/batch={batch_id}")
 
 
 # ---------------------------------------------------------------------------------------------- versioned results
@@ -198,9 +195,9 @@ def incremental_frames(batch: DataFrame, store: RawStore, pending: DataFrame) ->
                                                                                       DataFrame]:
     """New records of one batch of responses: each key not stored yet, once, in landing order.
 
-    Children (commits, issues) whose repo is unknown (neither stored nor landed in this batch) come back as
-    pending; `pending` holds such children of earlier batches, which are retried here.
-    Returns (entity -> raw rows, this batch's newly pending children).
+    Children (commits, issues) whose repo is unknown (neither stored nor landed in this batch) come back as pending, so do
+    those of `pending`, from the batch before, that still have none. They are not parsed before their repo is there.
+    Returns (entity -> raw rows, the children that wait now).
     """
     from repotide.plans.loads import PAYLOADS, Landed
 
@@ -213,20 +210,16 @@ def incremental_frames(batch: DataFrame, store: RawStore, pending: DataFrame) ->
         frames[entity] = first_per_key(fresh, ["_key"], _WINNER_ORDER, ["rec"]).select(
             *flat_columns(entity, "rec"))
     lookup = repo_lookup(store.read("repos"), landed_repo_ids(landed.records))
-    newly_pending = []
+    waiting = []
     for entity, key, stored_key in (("commits", "rec.sha", "sha"), ("issues", "rec.id", "issue_id")):
-        own = landed.ok(entity, entity).drop("record").withColumn("_retry", F.lit(False))
-        retry = (pending.where(F.col("resource") == entity)
-                 .withColumn("rec", F.from_json("record", PAYLOADS[entity])).drop("record")
-                 .withColumn("_retry", F.lit(True)))
-        stamped = with_parent_repo(own.unionByName(retry), lookup, "left")
-        newly_pending.append(stamped.where(F.col("repo_id").isNull() & ~F.col("_retry"))
-                             .select(*_PENDING_COLS[:-1], F.to_json("rec").alias("record")))
-        matched = stamped.where(F.col("repo_id").isNotNull()).withColumn("_key", F.col(key))
-        fresh = new_by_key(matched, "_key", store.read(entity), stored_key)
+        records = landed.ok(entity).select(*_PENDING_COLS).unionByName(pending.where(F.col("resource") == entity))
+        stamped = with_parent_repo(records, lookup, "left")
+        waiting.append(stamped.where(F.col("repo_id").isNull()).select(*_PENDING_COLS))
+        matched = stamped.where(F.col("repo_id").isNotNull()).withColumn("rec", F.from_json("record", PAYLOADS[entity]))
+        fresh = new_by_key(matched.drop("record").withColumn("_key", F.col(key)), "_key", store.read(entity), stored_key)
         frames[entity] = first_per_key(fresh, ["_key"], _WINNER_ORDER, ["rec", "repo_id"]).select(
             *flat_columns(entity, "rec", "repo_id"))
-    return frames, newly_pending[0].unionByName(newly_pending[1])
+    return frames, waiting[0].unionByName(waiting[1])
 
 
 def start_incremental_load(spark: SparkSession, landing_path: str, store: RawStore, state_root: str,
@@ -247,9 +240,9 @@ def start_incremental_load(spark: SparkSession, landing_path: str, store: RawSto
         if not store.is_staged(load_id):
             responses = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
             store.write_rejects(f"responses/batch={batch_id}", rejects(responses))
-            pending = tables.read("pending", PENDING_DDL, before=batch_id)
-            frames, newly_pending = incremental_frames(responses, store, pending)
-            tables.write("pending", newly_pending, batch_id)
+            pending = tables.read("pending", PENDING_DDL, batch_id - 1)
+            frames, waiting = incremental_frames(responses, store, pending)
+            tables.write("pending", waiting, batch_id)
             store.stage(load_id, frames)
             responses.unpersist()
         store.publish(load_id)

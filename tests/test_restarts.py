@@ -159,10 +159,14 @@ def test_stream_loads_children_whose_repo_lands_later(spark):
     state, checkpoint = f"{store.root}/_stream", f"{store.root}/_checkpoint"
     st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
     assert store.read("commits").count() == 0
+    other = [("run", "repos", "repos", "other", None, 1, 20, 200, "[]", t0, t0)]
+    spark.createDataFrame(other, RESPONSE_SCHEMA).coalesce(1).write.parquet(str(landing / "between"))
+    st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
     spark.createDataFrame(second, RESPONSE_SCHEMA).coalesce(1).write.parquet(str(landing / "b"))
     st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
     got = sorted((r["sha"], r["repo_id"]) for r in store.read("commits").collect())
     assert got == [("c1", 77), ("c2", 77)]
     assert [r["repo_id"] for r in store.read("repos").collect()] == [77]
+    assert [spark.read.parquet(f"{state}/pending/batch={i}").count() for i in range(3)] == [2, 2, 0]
     st.start_incremental_load(spark, f"{landing}/*", store, state, checkpoint).awaitTermination()
     assert store.read("commits").count() == 2
