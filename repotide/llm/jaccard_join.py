@@ -293,5 +293,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     groups = similar_groups(docs)
     dropped = (groups.where("component_id != doc_id").select(F.col("doc_id").alias("_dropped")).distinct())
-    kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
-    return kept.select(*docs.columns)
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

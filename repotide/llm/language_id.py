@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,8 +186,15 @@ def learn_languages(docs: DataFrame) -> CrossParser:
     drawn = (docs.select("doc_id", "lang").where(~F.coalesce(held_out(), F.lit(True)) & F.col("lang").isNotNull())
              .withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= SAMPLE_DOCUMENTS)
              .select("doc_id").distinct())  # at most SAMPLE_DOCUMENTS ids for each language
-    rows = (docs.where("lang is not null and text is not null").join(F.broadcast(drawn), "doc_id")
-            .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).collect())
+    rows = docs.where("lang is not null and text is not null").join(F.broadcast(drawn), "doc_id")
+    # What each text may give at most, so that no more than the sample is collected: texts that are shorter leave more to others.
+    shorter = Window.partitionBy("lang").orderBy("length", "doc_id")
+    given = F.coalesce(F.sum("length").over(shorter.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sharing = F.count("*").over(Window.partitionBy("lang")) - F.row_number().over(shorter) + 1
+    shares = (rows.select("lang", "doc_id", (F.least(F.length("text"), F.lit(SAMPLE_CHARACTERS)) + 1).alias("length"))
+              .withColumn("share", (F.lit(SAMPLE_CHARACTERS) - given) / sharing)
+              .groupBy("lang").agg(F.ceil(F.max("share")).cast("int").alias("share")))  # one row for each language
+    rows = rows.join(F.broadcast(shares), "lang").select("lang", F.substring("text", F.lit(1), F.col("share")).alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["text"])
@@ -214,12 +222,21 @@ def languages(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns; those without any letter go."""
+    """The documents that are in some language, with all their columns; where `lang` is null, it is filled with the prediction.
+
+    Documents without any letter go: those with null or empty texts, digits or punctuation only. Labels that are there stay as
+    they are. If no document is labelled, nothing can be predicted, and all documents with letters stay unlabelled. Repeated rows
+    are treated alike; an empty table stays empty.
+    """
     parser = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
+    place = docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = parser.value.predict(batch.column("text").to_pylist())
-            yield batch.filter(pa.array([name != UNKNOWN for name in names], pa.bool_()))
+            texts = batch.column("text").to_pylist()
+            names, _ = parser.value.predict(texts)
+            found = pa.array([None if name == UNKNOWN else name for name in names], batch.schema.field(place).type)
+            lettered = found.is_valid() if parser.value.languages else pa.array([_codes(t or "").any() for t in texts], pa.bool_())
+            yield batch.set_column(place, batch.schema.field(place), pc.coalesce(batch.column(place), found)).filter(lettered)
 
     return docs.mapInArrow(keep, docs.schema)

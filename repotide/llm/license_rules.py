@@ -14,8 +14,8 @@ LICENCES = [
     ("apache-1.1", "apache", r"apache (?:software )?license (?:version )?1 1", r"apache 1 1"),
     ("apache-2", "apache", r"apache (?:software )?license(?: (?:version )?2(?: 0)?)?", r"apache 2 0"),
     ("artistic-2", "artistic", r"artistic license(?: (?:version )?2(?: 0)?)?", r"artistic 2 0"),
-    ("bsd-2", "bsd|simplified", r"(?:2 clause|simplified|freebsd) bsd license", r"bsd 2 clause"),
-    ("bsd-3", "bsd|revised", r"(?:3 clause|new|revised|modified) bsd license", r"bsd 3 clause"),
+    ("bsd-2", "bsd|simplified", r"(?:(?:2 clause|simplified|freebsd) bsd|bsd 2 clause) license", r"bsd 2 clause"),
+    ("bsd-3", "bsd|revised", r"(?:(?:3 clause|new|revised|modified) bsd|bsd 3 clause) license", r"bsd 3 clause"),
     ("bsd", "bsd", r"bsd license", r"bsd 4 clause"),
     ("bsl-1", "boost|bsl", r"boost software license(?: (?:version )?1 0)?", r"bsl 1 0"),
     ("bsl-1.1", "business|busl", r"business source license(?: (?:version )?1 1)?", r"busl 1 1"),
@@ -73,9 +73,26 @@ NOTICES = [
     (1, 0.95, r"(?:opensource org|creativecommons org|gnu org|spdx org) licenses (?:{id}|{name})"),
     (2, 0.95, r"(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{name}"),
     (2, 0.9, r"(?:subject to|governed by|covered by|according to) (?:the )?(?:terms of )?(?:the )?{name}"),
+    (2, 0.9, r"(?:licensed|released|distributed) under (?:the )?(?:terms of )?(?:the )?{id}"),
     (3, 0.6, r"{name}"),
 ]
 
+#: Sentences of the licences themselves: label, keyword, wording. They tell a licence that a text holds without naming it.
+LICENCE_TEXTS = [
+    ("mit", "permission", r"permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?"),
+    ("isc", "permission", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3", "endorse", r"may be used to endorse or promote products derived from this software"),
+    ("gpl-2", "general", r"gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "general", r"gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("agpl-3", "affero", r"gnu affero general public license as published by the free software foundation either version 3"),
+    ("apache-2", "apache", r"you may not use this file except in compliance with the license you may obtain a copy of the license at"
+     r" https? www apache org licenses license 2 0"),
+    ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
+
 #: Phrases that always count, whatever else is found around them.
 FIXED_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -83,7 +100,9 @@ RULES = [
     {"tier": 0, "label": label, "keyword": phrase.split()[0], "pattern": phrase, "score": 1.0}
     for phrase, label in FIXED_PHRASES.items()
 ] + [
-    {"tier": tier, "label": label, "keyword": keyword, "pattern": notice.replace("{id}", short).replace("{name}", name),
-     "score": score}
+    {"tier": 1, "label": label, "keyword": keyword, "pattern": text, "score": 0.95} for label, keyword, text in LICENCE_TEXTS
+] + [
+    {"tier": tier, "label": label, "keyword": keyword, "score": score,
+     "pattern": notice.replace("{id}", short).replace("{name}", name).replace("license", "licen[cs]e")}
     for (tier, score, notice), (label, keyword, name, short) in product(NOTICES, LICENCES)
 ]

@@ -16,8 +16,10 @@ from repotide.llm.license_rules import RULES
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Every notice has one of these in its words: licence, cc by, cc0, cddl, spdx, gpl, sspl, public, commons, or a short name
-#: that other words contain too (as "example" does "mpl") and that is therefore looked for at the start of a word only.
-GATE = r"(?i)[lcsgp](?:icen[cs]|c by|c0|ddl|pdx|pl|ublic |ommons )|\b(?:eupl|mpl|odbl|wtfpl)"
+#: that other words contain too (as "example" does "mpl") and that is therefore looked for at the start of a word only. So are
+#: the words with which notices without these begin.
+GATE = (r"(?i)[lcsgp](?:icen[cs]|c by|c0|ddl|pdx|pl|ublic |ommons )"
+        r"|\b(?:eupl|mpl|odbl|wtfpl|permission |redistribution |(?:released|distributed) under |used to endorse )")
 _MARK = "\x01"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HIT = "struct<start:int,back:int,tier:int,label:string,score:double>"
