@@ -2,8 +2,9 @@
 
 Boosted trees over counts from the whole text give each document's own evidence. A site's and a section's share of good
 documents comes from grouped sums of that evidence. Both are shrunk: a section towards its site and a site towards all
-documents, the more so the fewer documents there are and the less the groups differ (empirical Bayes). A document's score
-combines its own evidence with the share of its section.
+documents, the more so the fewer documents there are and the less the groups differ from what is around them (empirical Bayes).
+A document's score combines its own evidence with the share of its section among all other documents, so that its text does not
+count twice.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from repotide.llm.word_hashes import WHITE_SPACE, word_hashes
 
 #: The model is fitted on at most so many labelled documents.
 SAMPLE_DOCUMENTS = 5000
-#: No document's own evidence is surer than this.
-MOST_LOG_ODDS = 8.0
 
 _byte = np.arange(256)
 _CLASSES = {
@@ -79,13 +78,20 @@ def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def _strength(groups: DataFrame, mean: float) -> float:
-    """How many documents a group's prior is worth: many if the groups' shares differ no more than by chance."""
-    share = F.col("good") / F.col("rows")
-    spread, noise = groups.agg(F.sum(F.col("rows") * (share - mean) ** 2) / F.sum("rows"),
-                               F.count("*") * mean * (1 - mean) / F.sum("rows")).first()
+def _strength(groups: DataFrame) -> float:
+    """How many documents a group's prior is worth: many if the groups differ from their priors no more than by chance.
+
+    `groups` has good and rows (documents, and good ones among them) and prior, the share to be expected.
+    """
+    share, even = F.col("good") / F.col("rows"), F.col("prior") * (1 - F.col("prior"))
+    spread, noise, within = groups.agg(F.sum(F.col("rows") * (share - F.col("prior")) ** 2) / F.sum("rows"),
+                                       F.sum(even) / F.sum("rows"), F.sum(F.col("rows") * even) / F.sum("rows")).first()
     between = (spread or 0.0) - (noise or 0.0)
-    return float(min(max(mean * (1 - mean) / between - 1, 1.0), 1e4)) if between > 0 else 1e4
+    return float(min(max(within / between - 1, 1.0), 1e4)) if between > 0 else 1e4
+
+
+def _shrunk(prior: Column, strength: float, good: Column, rows: Column) -> Column:
+    return (prior * strength + good) / (strength + rows)
 
 
 def document_quality(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
@@ -105,7 +111,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
             found = np.zeros(batch.num_rows)
             if model.value is not None and batch.num_rows:
                 found = model.value.log_odds(text_features(batch.column(3))) - base
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(np.clip(found, -MOST_LOG_ODDS, MOST_LOG_ODDS))],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found)],
                                              ["doc_id", "site", "section", "evidence"])
 
     keys = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(name)
@@ -119,11 +125,14 @@ def document_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     sites = sections.groupBy("site").agg(F.sum("good").alias("good"), F.sum("rows").alias("rows"))
     total = sites.agg(F.sum("good") / F.sum("rows")).first()[0]
     mean = min(max(total if total is not None else 0.5, 1e-6), 1 - 1e-6)
-    for_site, for_section = _strength(sites, mean), _strength(sections, mean)
-    site_shares = sites.select("site", ((mean * for_site + F.col("good")) / (for_site + F.col("rows"))).alias("site_share"))
-    shares = sections.join(site_shares, "site").select(
-        "site", "section", "site_share",
-        ((F.col("site_share") * for_section + F.col("good")) / (for_section + F.col("rows"))).alias("section_share"))
-    score = 1 / (1 + F.exp(-F.col("evidence") - _log_odds(F.col("section_share"))))
+    for_site = _strength(sites.withColumn("prior", F.lit(mean)))
+    sites = sites.select("site", F.col("good").alias("site_good"), F.col("rows").alias("site_rows"),
+                         _shrunk(F.lit(mean), for_site, F.col("good"), F.col("rows")).alias("site_share"))
+    shares = stored(sections.join(sites, "site"), "shares")
+    for_section = _strength(shares.withColumn("prior", F.col("site_share")))
+    section_share = _shrunk(F.col("site_share"), for_section, F.col("good"), F.col("rows"))
+    site_of_others = _shrunk(F.lit(mean), for_site, F.greatest(F.col("site_good") - good, F.lit(0.0)), F.col("site_rows") - 1)
+    others = _shrunk(site_of_others, for_section, F.greatest(F.col("good") - good, F.lit(0.0)), F.col("rows") - 1)
+    score = 1 / (1 + F.exp(-F.col("evidence") - _log_odds(others)))
     return judged.join(shares, ["site", "section"]).select(
-        "doc_id", "evidence", "site_share", "section_share", score.alias("score"), (score >= 0.5).alias("kept"))
+        "doc_id", "evidence", "site_share", section_share.alias("section_share"), score.alias("score"), (score >= 0.5).alias("kept"))
