@@ -17,6 +17,7 @@ for records that are kept or still candidates.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
@@ -513,3 +514,23 @@ def bulk_load_frames(landed: Landed, raw_repos: DataFrame) -> tuple[dict[str, Da
             firsts = first_per_key(keyed, ["_key"], order + ["repo_id"], ["rec", "repo_id"])
         frames[entity] = firsts.select(*flat_columns(entity, "rec", "repo_id"))
     return frames, rejects[0].unionByName(rejects[1])
+
+
+def rebuild_from_landing(spark: SparkSession, responses: DataFrame, raw_repos: DataFrame, root: str) -> RawStore:
+    """Overwrite the raw tables under `root` with every landed record, caps lifted, each key once; returns their store.
+
+    The new tables are complete in a folder of their own before `current_store` finds them, so readers see the former ones until
+    then, and a stopped rebuild changes nothing.
+    """
+    store = RawStore(spark, f"{root}/rebuild={uuid.uuid4().hex[:12]}").create()
+    landed = Landed(responses, Scratch(spark, f"{store.root}/_scratch/bulk"), lambda bad: store.write_rejects("bulk/responses", bad))
+    frames, unmatched = bulk_load_frames(landed, raw_repos)
+    store.write_rejects("bulk/unmatched_records", unmatched)
+    store.stage_and_publish("bulk", lambda: frames)
+    write_marker(spark, f"{root}/_current", store.root)
+    return store
+
+
+def current_store(spark: SparkSession, root: str) -> RawStore:
+    """The raw tables of the latest complete rebuild under `root`."""
+    return RawStore(spark, read_marker(spark, f"{root}/_current"))

@@ -514,13 +514,7 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_load_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four raw tables from every landed response, caps lifted, each key once."""
-    configure(spark)
-    store = RawStore(spark, new_work_dir(spark, "bulk-load")).create()
-    landed = loads.Landed(_responses(spark, data_dir), loads.Scratch(spark, f"{store.root}/_scratch/bulk"),
-                          lambda bad: store.write_rejects("bulk/responses", bad))
-    frames, unmatched = loads.bulk_load_frames(landed, _raw(spark, data_dir, "repos"))
-    store.write_rejects("bulk/unmatched_records", unmatched)
-    store.stage_and_publish("bulk", lambda: frames)
+    store = loads.rebuild_from_landing(spark, _responses(spark, data_dir), _raw(spark, data_dir, "repos"), new_work_dir(spark, "bulk-load"))
     return _entity_rows(loads.appended_rows(store, {"bulk": "bulk"}))
 
 

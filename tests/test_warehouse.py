@@ -56,3 +56,14 @@ def test_more_backfill_rounds_cost_no_more_jobs(spark, data_root):
         assert seen == [(load_id, entity) for load_id in published for entity in PUBLISH_ORDER]
     assert rounds[0] > rounds[1] and rows[0] == rows[1]
     assert abs(jobs[0] - jobs[1]) <= 2, jobs
+
+
+def test_a_second_rebuild_replaces_the_first(spark, data_root):
+    folder, root = data_root / "sf0.001", new_work_dir(spark, "t-rebuild")
+    responses = read_responses(spark, str(folder / "api_responses.parquet"))
+    repos = _store(spark, folder).read("repos")
+    loads.rebuild_from_landing(spark, responses, repos, root)
+    first = {e: loads.current_store(spark, root).read(e).count() for e in ENTITIES}
+    loads.rebuild_from_landing(spark, responses.where("resource != 'issues'"), repos, root)
+    second = {e: loads.current_store(spark, root).read(e).count() for e in ENTITIES}
+    assert first["issues"] > 0 and second == first | {"issues": 0}
