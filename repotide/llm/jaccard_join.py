@@ -3,21 +3,22 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard similarity of 0.75 or more. The join
 returns the groups that these links form:
 
-1. One pass over the texts keeps, per document, the size of its set, a digest of it, a bitmap of its tokens and
+1. One pass over the texts keeps, per document, the size of its set, a digest of it, bitmaps of its tokens and
    `ROUTES` minimum hashes. Documents with equal sets become one node.
-2. Nodes that share a minimum hash meet, and are compared if they share at least two. Two linked nodes share a given one
-   with a probability of 0.75 or more, so they are not compared with a probability below 1.2e-8. Everything after this step
-   is exact.
+2. Nodes that share a minimum hash meet, and are compared if they share two that are at most `AHEAD` places apart. Two linked
+   nodes share a given one with a probability of 0.75 or more, so they are not compared with a probability below 6e-7.
+   Everything after this step is exact.
 3. Each node is first held against the most central node of every meeting. This joins large families of near copies with a
    number of comparisons that is in proportion to their size.
-4. Nodes that meet but are still in different groups are put into a signature tree per meeting. Its inner nodes hold
-   the OR of their members' token bitmaps and the range of their set sizes. The tree is compared with itself from the
-   root down; a pair of tree nodes is dropped when even the greatest possible overlap is too small for a link, or when
-   all their members are in one group already.
+4. Nodes that meet but are still in different groups are put into signature trees. Inner nodes hold the OR of their
+   members' token bitmaps and the range of their set sizes. Trees are compared from the root down; a pair of tree nodes is
+   dropped when even the greatest possible overlap is too small for a link, or when all their members are in one group
+   already. Bitmaps grow with the sets, so that long texts are told apart as well as short ones.
 5. Remaining pairs are decided on the full shingle sets.
 
-Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by a second minimum hash, one
-of the `AHEAD` that follow. Of two linked nodes no shared hashes are that close with a probability below 6e-7.
+Meetings of more than `MEETING_ROWS` nodes (a passage that very many documents share) are split by the second of the two
+shared hashes. What is still larger is cut into parts of about that many nodes, and each two parts are compared in a place of
+their own. So no task holds more than two parts at once, and the same pairs are compared whatever the size of a meeting.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,12 @@ from repotide.llm.word_hashes import mixed, shingle_sets, word_hashes
 from repotide.operators.components import components
 
 ROUTES = 16
+#: Words of the bitmap that is compared where only a few pairs are possible.
 BITMAP_WORDS = 16
+#: Bits of a tree's bitmap for each shingle, up to the next power of two. With these, sets of similarity 0.6 are told apart.
+TREE_BITS = 3
+#: The longest bitmap of a tree, in bits. The sets of texts beyond some 40,000 words are told apart less well.
+MOST_BITS = 1 << 17
 MEETING_ROWS = 2000
 FANOUT = 32
 AHEAD = 4
@@ -52,12 +59,23 @@ def _longs(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes), pa.array(values))
 
 
-def _bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
-    bits[tokens & np.uint64(BITMAP_WORDS * 64 - 1)] = 1
+def _bitmap(tokens: np.ndarray, size: int) -> np.ndarray:
+    """A bitmap of `size` bits, a power of two, in which each token sets the bit that its last digits name."""
+    bits = np.zeros(size, np.uint8)
+    bits[tokens & np.uint64(size - 1)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
+def _tree_bits(tokens: int) -> int:
+    """The size of the tree bitmap for so many tokens. For sets that can be linked it is the same or twice as large."""
+    return min(max(BITMAP_WORDS * 64, 1 << (TREE_BITS * tokens - 1).bit_length()), MOST_BITS) if tokens else BITMAP_WORDS * 64
+
+
+def _folded(bitmaps: np.ndarray, words: int) -> np.ndarray:
+    """The bitmaps as they would be with `words` words each."""
+    return np.bitwise_or.reduce(bitmaps.reshape(len(bitmaps), -1, words), axis=1)
+
+
 def _routes(tokens: np.ndarray) -> np.ndarray:
     """The minimum of the set under each of `ROUTES` orders; the orders' values do not coincide."""
     if not len(tokens):
@@ -77,8 +95,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([f"{a:016x}{b:016x}" for a, b in digests]),
-            _longs([_bitmap(s) for s in sets]), _longs([_routes(s) for s in sets]),
-        ], ["doc_id", "n_shingles", "digest", "bitmap", "routes"])
+            _longs([_bitmap(s, BITMAP_WORDS * 64) for s in sets]), _longs([_bitmap(s, _tree_bits(len(s))) for s in sets]),
+            _longs([_routes(s) for s in sets]),
+        ], ["doc_id", "n_shingles", "digest", "bitmap", "tree_bitmap", "routes"])
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,18 +107,19 @@ def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class SignatureTree:
-    """Documents of one meeting in order of set size, and above them levels of nodes that each cover `FANOUT` below.
+    """Nodes of one meeting in order of set size, and above them levels of tree nodes that each cover `FANOUT` below.
 
-    A level holds, per node, the OR of its bitmaps, the smallest and largest set, the most tokens that a member has
-    beyond its bits (tokens that share a bit), and the group that all members belong to, or -1.
+    A level holds, per tree node, the OR of its bitmaps, the smallest and largest set, the most tokens that a member has
+    beyond its bits (tokens that share a bit), and the group that all members belong to, or -1. `rows` are the places of the
+    nodes in the meeting.
     """
 
-    def __init__(self, sizes: np.ndarray, groups: np.ndarray, bitmaps: np.ndarray) -> None:
-        self.order = np.lexsort((groups, sizes))
-        sizes, groups, bitmaps = sizes[self.order], groups[self.order], bitmaps[self.order]
+    def __init__(self, rows: np.ndarray, sizes: np.ndarray, groups: np.ndarray, bitmaps: np.ndarray) -> None:
+        order = np.lexsort((groups, sizes))
+        self.rows, sizes, groups, bitmaps = rows[order], sizes[order], groups[order], bitmaps[order]
         spare = sizes - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)
         self.levels = [(bitmaps, sizes, sizes, spare, groups)]
-        while len(self.levels[-1][0]) > 1:
+        while len(self.levels) == 1 or len(self.levels[-1][0]) > 1:
             below = self.levels[-1]
             at = np.arange(0, len(below[0]), FANOUT)
             least, most = (f.reduceat(below[4], at) for f in (np.minimum, np.maximum))
@@ -107,55 +127,68 @@ class SignatureTree:
                                 np.maximum.reduceat(below[2], at), np.maximum.reduceat(below[3], at),
                                 np.where(least == most, least, -1)))
 
-    def _possible(self, level: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs of a level's nodes may cover a link between two groups."""
-        bitmaps, least, most, spare, groups = self.levels[level]
-        common = np.bitwise_count(bitmaps[left] & bitmaps[right]).sum(axis=1, dtype=np.int64)
-        overlap = np.minimum(np.minimum(common + spare[left], most[left]), np.minimum(common + spare[right], most[right]))
-        apart = (groups[left] != groups[right]) | (groups[left] < 0)
-        return apart & (7 * overlap >= 3 * (least[left] + least[right]))
-
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of documents that may be linked and are in different groups, found from the root down."""
-        top = len(self.levels) - 1
-        waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-        steps = np.arange(FANOUT)
+    def below(self, level: int, at: int) -> np.ndarray:
+        """The tree nodes under one of a level; one of the lowest level stands for itself."""
+        if not level:
+            return np.array([at])
+        return np.arange(at * FANOUT, min((at + 1) * FANOUT, len(self.levels[level - 1][0])))
+
+    def pairs(self, other: SignatureTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of this and the other tree that may be linked and are in different groups, found from the roots down.
+
+        A tree that is compared with itself gives each pair once.
+        """
+        waiting = [(len(self.levels) - 1, len(other.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while waiting:
-            level, left, right = waiting.pop()
-            if level == 0:
-                yield self.order[left], self.order[right]
+            upper, lower, left, right = waiting.pop()
+            if not upper and not lower:
+                yield self.rows[left], other.rows[right]
                 continue
-            count = len(self.levels[level - 1][0])
+            next_levels = max(upper - 1, 0), max(lower - 1, 0)
             for a, b in zip(left.tolist(), right.tolist(), strict=True):
-                x, y = (v[v < count] for v in (a * FANOUT + steps, b * FANOUT + steps))
+                x, y = self.below(upper, a), other.below(lower, b)
                 x, y = np.repeat(x, len(y)), np.tile(y, len(x))
-                keep = x < y if level == 1 else x <= y
-                x, y = x[keep], y[keep]
-                kept = self._possible(level - 1, x, y)
+                if self is other:
+                    keep = x < y if upper == 1 else x <= y
+                    x, y = x[keep], y[keep]
+                kept = _may_link(self.levels[next_levels[0]], x, other.levels[next_levels[1]], y)
                 if kept.any():
-                    waiting.append((level - 1, x[kept], y[kept]))
+                    waiting.append((*next_levels, x[kept], y[kept]))
+
+
+def _may_link(level: tuple, left: np.ndarray, other_level: tuple, right: np.ndarray) -> np.ndarray:
+    """Which pairs of tree nodes may cover a link between two groups."""
+    bitmaps, least, most, spare, groups = (values[left] for values in level)
+    other_bitmaps, other_least, other_most, other_spare, other_groups = (values[right] for values in other_level)
+    common = np.bitwise_count(bitmaps & other_bitmaps).sum(axis=1, dtype=np.int64)
+    overlap = np.minimum(np.minimum(common + spare, most), np.minimum(common + other_spare, other_most))
+    apart = (groups != other_groups) | (groups < 0)
+    return apart & (7 * overlap >= 3 * (least + other_least))
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each meeting, which follow each other, as one batch."""
+    """The rows of each meeting, or of two parts of a large one, which follow each other, as one batch."""
     held: list[pa.RecordBatch] = []
+    held_key = None
     for batch in batches:
-        route, second = (batch.column(i).fill_null(0).to_numpy() for i in range(2))
-        edges = np.flatnonzero((np.diff(route) != 0) | (np.diff(second) != 0)) + 1
-        for start, end in pairwise([0, *edges.tolist(), len(route)]):
-            if held and (held[-1].column(0)[0], held[-1].column(1)[0]) != (batch.column(0)[start], batch.column(1)[start]):
+        keys = np.stack([batch.column(i).fill_null(0).to_numpy() for i in range(4)])
+        edges = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
+        for start, end in pairwise([0, *edges.tolist(), batch.num_rows] if batch.num_rows else []):
+            key = keys[:, start].tolist()
+            if held and held_key != key:
                 yield pa.concat_batches(held)
                 held = []
+            held_key = key
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.concat_batches(held)
 
 
 def _reported_here(left: np.ndarray, right: np.ndarray, met: list[int]) -> np.ndarray:
-    """Which pairs share two minimum hashes or more and are for this meeting to report.
+    """Which pairs share two minimum hashes that are close together and are for this meeting to report.
 
-    That is the meeting of the first two shared hashes that are close together, or of the first of them where it was not
-    split, or that of the first hash shared at all. So a pair is always reported, and mostly once.
+    That is the meeting of the first such hash, or, where it was split, of that one and the next shared one. So a pair is
+    reported once.
     """
     shared = left == right
     close = np.zeros_like(shared)
@@ -167,23 +200,48 @@ def _reported_here(left: np.ndarray, right: np.ndarray, met: list[int]) -> np.nd
 
     here = is_first(close, met[0])
     if len(met) == 1:
-        return (here | is_first(shared, met[0])) & (shared.sum(axis=1) > 1)
+        return here
     after = np.arange(ROUTES) > close.argmax(axis=1)[:, None]
     return here & is_first(shared & after, met[1])
 
 
+def _trees_to_compare(meeting: pa.RecordBatch) -> Iterator[tuple[SignatureTree, SignatureTree]]:
+    """Signature trees of a meeting's nodes, by part and by length of the bitmap, two at a time.
+
+    Sets that can be linked have bitmaps of the same length, or one is twice as long and is folded.
+    """
+    first, second = (meeting.column(i)[0].as_py() for i in (2, 3))
+    part, sizes, groups = (meeting.column(i).to_numpy() for i in (4, 6, 7))
+    bitmaps = meeting.column(8)
+    words = pc.list_value_length(bitmaps).to_numpy()
+
+    def tree(of_part: int, length: int, folded_to: int) -> SignatureTree | None:
+        rows = np.flatnonzero((part == of_part) & (words == length))
+        if not len(rows):
+            return None
+        values = bitmaps.take(pa.array(rows)).flatten().to_numpy().view(np.uint64).reshape(len(rows), length)
+        return SignatureTree(rows, sizes[rows], groups[rows], _folded(values, folded_to))
+
+    for length in np.unique(words).tolist():
+        one = tree(first, length, length)
+        same = one if first == second else tree(second, length, length)
+        longer = tree(second, 2 * length, length)
+        yield from ((one, other) for other in (same, longer) if one and other)
+        if first != second and same and (longer := tree(first, 2 * length, length)):
+            yield longer, same
+
+
 def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes that may be linked, from a signature tree per meeting."""
+    """Pairs of nodes that may be linked, from the signature trees of each meeting."""
     for meeting in _meetings(batches):
         met = [v for v in (meeting.column(0)[0].as_py(), meeting.column(1)[0].as_py()) if v is not None]
-        sizes, groups = (meeting.column(i).to_numpy() for i in (3, 4))
-        bitmaps = meeting.column(5).flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
-        routes = meeting.column(6).flatten().to_numpy().reshape(-1, ROUTES)
-        for left, right in SignatureTree(sizes, groups, bitmaps).pairs():
-            here = _reported_here(routes[left], routes[right], met)
-            if here.any():
-                a, b = (meeting.column(2).take(pa.array(side[here])) for side in (left, right))
-                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
+        routes = meeting.column(9).flatten().to_numpy().reshape(-1, ROUTES)
+        for one, other in _trees_to_compare(meeting):
+            for left, right in one.pairs(other):
+                here = _reported_here(routes[left], routes[right], met)
+                if here.any():
+                    a, b = (meeting.column(5).take(pa.array(side[here])) for side in (left, right))
+                    yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
 
 
 def _bucket(column: str) -> Column:
@@ -235,7 +293,10 @@ def _first_pairs(nodes: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _tree_input(nodes: DataFrame, keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of every meeting at which two groups or more are present, large meetings split once more."""
+    """The members of every meeting at which two groups or more are present, large meetings split and dealt out in parts.
+
+    A row stands for a node where `first_part` and `second_part` are compared; `part` is the one that it belongs to.
+    """
     grouped = (keys.join(groups.withColumnRenamed("root", "group"), "node", "left")
                .withColumn("group", F.coalesce("group", "node")))
 
@@ -244,15 +305,20 @@ def _tree_input(nodes: DataFrame, keys: DataFrame, groups: DataFrame) -> DataFra
                 .where("x < y").select(*by, "n"))
 
     met = stored(grouped.join(mixed_meetings(grouped, "route"), "route"), "meetings")
-    small, large = (met.where(f"n {sign} {MEETING_ROWS}").drop("n") for sign in ("<=", ">"))
+    small, large = (met.where(f"n {sign} {MEETING_ROWS}") for sign in ("<=", ">"))
     following = F.slice("routes", F.col("place") + 2, AHEAD)
-    again = (large.join(nodes.select("node", "routes"), "node")
+    again = (large.drop("n").join(nodes.select("node", "routes"), "node")
              .select("route", "node", "group", F.explode(following).alias("second")))
     again = again.join(mixed_meetings(again, "route", "second"), ["route", "second"])
-    columns = ["route", "second", "node", "group"]
-    return (small.withColumn("second", F.lit(None).cast("long")).select(*columns).unionAll(again.select(*columns))
-            .join(nodes.select("node", "n_shingles", "bitmap", "routes"), "node")
-            .select("route", "second", "node", "n_shingles", "group", "bitmap", "routes"))
+    columns = ["route", "second", "node", "group", "n"]
+    members = small.withColumn("second", F.lit(None).cast("long")).select(*columns).unionAll(again.select(*columns))
+    parts = F.ceil(F.col("n") / MEETING_ROWS)
+    dealt = (members.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))))
+    return (dealt.join(nodes.select("node", "n_shingles", "tree_bitmap", "routes"), "node")
+            .select("route", "second", F.least("part", "other").alias("first_part"),
+                    F.greatest("part", "other").alias("second_part"), "part", "node", "n_shingles", "group", "tree_bitmap",
+                    "routes"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -265,8 +331,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signatures = stored(docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, digest string, bitmap array<long>, routes array<long>"),
-        "signatures")
+        _signatures, "doc_id long, n_shingles long, digest string, bitmap array<long>, "
+        "tree_bitmap array<long>, routes array<long>"), "signatures")
     members = signatures.select("doc_id", "n_shingles", "digest")
     classes = members.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stored(signatures.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
@@ -275,7 +341,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     first = stored(_linked(docs, stored(_first_pairs(nodes, keys), "pairs")), "links")
     met = _tree_input(nodes, keys, components(first))
-    rest = (met.repartition("route", "second").sortWithinPartitions("route", "second")
+    place = ["route", "second", "first_part", "second_part"]
+    rest = (met.repartition(*place).sortWithinPartitions(*place)
             .mapInArrow(_tree_pairs, "a long, b long").distinct())
     groups = components(first.unionAll(_linked(docs, stored(rest, "pairs"))))
 
