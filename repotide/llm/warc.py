@@ -16,20 +16,24 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.llm.tables import stored
 from repotide.session import new_work_dir
 
+_log = logging.getLogger(__name__)
+
 #: Payloads from this size on are written once.
 REVISIT_BYTES = 1000
-RECORDS_PER_FILE = 5000
+#: An archive takes no further record beyond this size. Archives are read whole, so this bounds what a task holds.
+ARCHIVE_BYTES = 128 << 20
 #: Pages name no time of capture.
 UNDATED = "1970-01-01T00:00:00Z"
 _SIXTEEN_MIB = 1 << 24
@@ -66,14 +70,25 @@ def _record(page_id: int | None, url: str | None, payload: bytes, size: int, sha
     return member
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], archive_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Each page's record, and the number of the archive that it goes to among those of its task."""
+    archive = held = 0
     for batch in batches:
-        rows = zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array([_record(*row)[:-1] for row in rows], pa.binary())], ["value"])
+        archives, records = [], []
+        for row in zip(*(batch.column(i) for i in range(6)), strict=True):
+            record = _record(*(value.as_py() for value in row))
+            if held and held + len(record) > archive_bytes:
+                archive, held = archive + 1, 0
+            held += len(record)
+            archives.append(archive)
+            records.append(record[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(archives, pa.int32()), pa.array(records, pa.binary())], ["archive", "value"])
+
 
+def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write a record per page to WARC files of at most `archive_bytes` in `folder`, which must not exist yet.
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record per page to WARC files in `folder`, which must not exist yet.
+    Only a record that is larger by itself makes a larger file.
 
     Takes `page_id`, `url` and `html` (null: an empty payload); other columns are ignored. Of the pages with equal payloads of
     `REVISIT_BYTES` or more, the one with the largest page_id holds the payload. A page without an id is never referred to.
@@ -88,8 +103,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     records = (sized.join(repeated, "sha1", "left").withColumn("response", refers)
                .select("page_id", "url", F.when(F.col("response").isNull(), F.col("payload")).alias("payload"), "size", "sha1",
                        "response"))
-    (records.mapInArrow(_records, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _records(batches, archive_bytes)
+
+    (records.mapInArrow(packed, "archive int, value binary").select("archive", F.col("value").cast("string"))
+     .write.option("lineSep", "\0").partitionBy("archive").text(folder))
 
 
 def _unpacked(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
@@ -203,6 +222,7 @@ def read_archives(df: DataFrame) -> DataFrame:
     """Records and gaps of the archives in `df` (`path` and `content`, as Spark's binaryFile source reads them).
 
     A row has either a record's fields or a `problem`; `start` and `end` are its bytes in the file. An empty file has no rows.
+    Spark reads no file above 2 GiB this way.
     """
     names = [field.split()[0] for field in READ_SCHEMA.split(", ")]
     types = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
@@ -223,15 +243,29 @@ def read_archives(df: DataFrame) -> DataFrame:
     return df.select("path", "content").mapInArrow(read, READ_SCHEMA)
 
 
+def archive_contents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What the archives in `folder` hold, without payloads, and their gaps: (file, start, end, problem).
+
+    Both are written to tables below the shared checkpoint folder. A gap is also logged, since pages may be lost there.
+    """
+    archives = spark.read.format("binaryFile").load(folder)
+    rows = stored(read_archives(archives).drop("payload"), "archive-contents")
+    gaps = stored(rows.where("problem is not null").select("file", "start", "end", "problem"), "archive-gaps")
+    count = gaps.count()
+    if count:
+        _log.warning("%d gaps in the archives in %s, listed in %s", count, folder, gaps.inputFiles()[0].rpartition("/")[0])
+    return rows.where("problem is null").drop("problem"), gaps
+
+
 def archived_pages(pages: DataFrame) -> DataFrame:
     """Write all pages to archives below the shared checkpoint folder and list what the archives hold.
 
     Returns per page: page_id, payload_bytes, payload_digest (SHA-1 in hex; both of the full payload, for revisits too),
-    record_type (response or revisit) and refers_to (the page that a revisit refers to).
+    record_type (response or revisit) and refers_to (the page that a revisit refers to). Without pages there are no rows.
     """
     folder = new_work_dir(pages.sparkSession, "warc")
     write_archives(pages, folder)
-    records = read_archives(pages.sparkSession.read.format("binaryFile").load(folder)).where("problem is null")
+    records, _ = archive_contents(pages.sparkSession, folder)
 
     def page(column: str) -> Column:
         return F.expr(f"try_cast(substring({column}, {len(_RECORD_ID) + 1}) as bigint)")
