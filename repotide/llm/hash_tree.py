@@ -64,10 +64,13 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     Takes `doc_id` and `text`; other columns are ignored. Returns per input row: doc_id, size (UTF-8 bytes of the text, plus
     8), text_crc32 (of the UTF-8 bytes; 0 for a null or empty text), law, shard, slot (from 0 in each shard) and
     grown_shard, the shard if there were one more. The law is `key`: the id and the number of shards decide, and one more
-    shard takes rows only into itself. Rows that repeat an id share its shard and have slots of their own; null ids share
+    shard takes rows only into itself; from `SHARDS` shards on, `grown_shard` is what a call with one more gives. Equal texts
+    with different ids are placed independently. Rows that repeat an id share its shard and have slots of their own; null ids share
     one shard.
     """
-    tree = even_tree(shards)
+    tree = even_tree(min(shards, SHARDS))
+    for shard in range(SHARDS, shards):
+        tree = grown(tree, shard)
     text = F.coalesce("text", F.lit(""))
     placed = docs.select(
         "doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
