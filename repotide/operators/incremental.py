@@ -16,6 +16,8 @@ Every operator keys on `run_id`, so one plan serves any number of collection run
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +50,15 @@ def new_by_key(candidates: DataFrame, key: str, stored: DataFrame, stored_key: s
     """Candidates whose `key` equals no stored key, compared null-safely (a hash or sort-merge anti-join).
 
     Only the key column of the stored table is read; it is not de-duplicated first, because an anti-join does
-    not need distinct keys and a separate distinct would cost one more shuffle of the stored keys.
+    not need distinct keys and a separate distinct would cost one more shuffle of the stored keys. Stored rows with a
+    `seen_by` are known to candidates of that run only.
     """
-    keys = stored.select(F.col(stored_key or key).alias("_stored_key"))
-    return candidates.join(keys, candidates[key].eqNullSafe(keys["_stored_key"]), "left_anti")
+    runs = ["seen_by"] if "seen_by" in stored.columns else []
+    keys = stored.select(F.col(stored_key or key).alias("_stored_key"), *runs)
+    known = candidates[key].eqNullSafe(keys["_stored_key"])
+    if runs:
+        known &= keys["seen_by"].isNull() | (keys["seen_by"] == candidates["run_id"])
+    return candidates.join(keys, known, "left_anti")
 
 
 def first_per_key(df: DataFrame, group: list[str], order: list[Column | str], keep: list[str]) -> DataFrame:
@@ -149,25 +156,28 @@ def with_parent_repo(records: DataFrame, lookup: DataFrame, how: str = "inner")
                         full == F.col("_full_name"), how).drop("_full_name")
 
 
-def owner_repos(raw_users: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """Stored repos with their stored owner's login: distinct (login, repo_name, repo_id, has_issues)."""
-    users = raw_users.select("user_id", "login").where(F.col("user_id").isNotNull()).distinct()
-    repos = raw_repos.select("owner_id", "repo_name", "repo_id", "has_issues")
-    return (users.join(repos, users["user_id"] == repos["owner_id"], "inner")
-            .select("login", "repo_name", "repo_id", "has_issues").distinct())
+def owner_repos(raw_users: DataFrame, raw_repos: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Stored repos with their stored owner's login: distinct (login, repo_name, repo_id, has_issues).
+
+    `within` names columns of both tables, such as a run, whose values are kept apart and come first.
+    """
+    users = raw_users.select(*within, F.col("user_id").alias("owner_id"), "login").where("owner_id IS NOT NULL").distinct()
+    repos = raw_repos.select(*within, "owner_id", "repo_name", "repo_id", "has_issues")
+    return (users.join(repos, [*within, "owner_id"])
+            .select(*within, "login", "repo_name", "repo_id", "has_issues").distinct())
 
 
-def issue_enabled_repos(raw_repos: DataFrame) -> DataFrame:
+def issue_enabled_repos(raw_repos: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Distinct repo_id with at least one stored row whose has_issues is true (false and NULL excluded)."""
-    return raw_repos.where(F.col("has_issues")).select("repo_id").distinct()
+    return raw_repos.where(F.col("has_issues")).select(*within, "repo_id").distinct()
 
 
-def work_list(raw_users: DataFrame, raw_repos: DataFrame, issues_only: bool = False) -> DataFrame:
+def work_list(raw_users: DataFrame, raw_repos: DataFrame, issues_only: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """Each stored repo with a stored owner once: repo_id, login, repo_name (smallest pair if rows differ)."""
-    pairs = owner_repos(raw_users, raw_repos)
+    pairs = owner_repos(raw_users, raw_repos, within)
     if issues_only:
-        pairs = pairs.join(issue_enabled_repos(raw_repos), "repo_id", "left_semi")
-    return first_per_key(pairs, ["repo_id"], ["login", "repo_name"], ["login", "repo_name"]).drop("n_seen")
+        pairs = pairs.join(issue_enabled_repos(raw_repos, within), [*within, "repo_id"], "left_semi")
+    return first_per_key(pairs, [*within, "repo_id"], ["login", "repo_name"], ["login", "repo_name"]).drop("n_seen")
 
 
 def _without_claims_of_equal_lists(candidates: DataFrame, num: int, key: str) -> DataFrame:

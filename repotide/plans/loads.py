@@ -6,9 +6,10 @@ appends them through `RawStore`'s stage-then-publish protocol: all outputs are s
 children before users, so a stopped job never leaves the user cursor past users whose children are missing, and
 a restarted job publishes its staged output again without appending anything twice.
 
-Jobs work on one collection run (`run_id`) at a time: each run is loaded against the tables as they stand, plus
-what earlier steps of the same job appended. Inside a run every step is a distributed plan; the only driver
-loops are over steps, rounds and the few claim rounds of `top_up_commits`.
+Each collection run (`run_id`) is loaded against the tables as they stand, plus what earlier steps of the same job
+appended. Every step is a distributed plan. Runs that don't see each other's rows go through it together, so more runs
+cost no more Spark jobs; the only driver loops are over steps, the few claim rounds of the commit and issue top-ups, and
+runs that build on the ones before them.
 
 Record selection works on keys and ordinals; payloads are parsed once, with the entity's explicit schema, only
 for records that are kept or still candidates.
@@ -45,7 +46,7 @@ from repotide.schemas import ENTITY_KEYS, PAYLOADS, RAW_SCHEMAS, struct
 from repotide.sources.landing import (PLACE, classify, located_fields, located_records, read_responses, rejects,
                                       scan_records)
 from repotide.session import run_together
-from repotide.sources.raw import ENTITIES, RawStore, list_folders, marker_exists, read_marker, write_marker
+from repotide.sources.raw import ENTITIES, RawStore, list_folders, marker_exists, read_marker, write_by_run, write_marker
 
 STAGES = ("initial", "repos", "commits", "issues")
 NO_LIMIT = 2**31 - 1
@@ -96,11 +97,12 @@ class Landed:
             rejects_to(classified.where(F.col("outcome") == "error"))
         self.pages, self.records = pages, records
 
-    def for_stage(self, stage: str) -> Landed:
-        """The same responses restricted to one stage (no new materialisation)."""
+    def of(self, stage: str, run_ids: list[str]) -> Landed:
+        """The same responses restricted to one stage of some runs (no new materialisation)."""
+        wanted = (F.col("stage") == stage) & F.col("run_id").isin(run_ids)
         sub = Landed.__new__(Landed)
-        sub.pages = self.pages.where(F.col("stage") == stage)
-        sub.records = self.records.where(F.col("stage") == stage)
+        sub.pages = self.pages.where(wanted)
+        sub.records = self.records.where(wanted)
         return sub
 
     def ok(self, resource: str, entity: str | None = None) -> DataFrame:
@@ -161,7 +163,14 @@ def listed_users(landed: Landed) -> DataFrame:
 
 
 def users_above_cursor(listed: DataFrame, raw_users: DataFrame) -> DataFrame:
-    """Listed users with an id above the stored cursor, where they are seen first."""
+    """Listed users with an id above the stored cursor, where they are seen first.
+
+    If stored users have a `seen_by`, a run's cursor is the largest id that it sees.
+    """
+    if "seen_by" in raw_users.columns:
+        own = raw_users.where("seen_by IS NOT NULL").groupBy(F.col("seen_by").alias("run_id")).agg(F.max("user_id").alias("_own"))
+        listed = listed.join(F.broadcast(own), "run_id", "left").where("_own IS NULL OR user_id > _own").drop("_own")
+        raw_users = raw_users.where("seen_by IS NULL")
     above = listed.where(F.col("user_id") > high_water_mark(raw_users))
     return first_per_key(above, ["run_id", "user_id"], ["ordinal"], ["login", "ordinal"]).drop("n_seen")
 
@@ -242,6 +251,18 @@ def initial_load_frames(landed: Landed, store: RawStore, limits: LoadLimits, scr
 
 # ---------------------------------------------------------------------------------------------- top-ups
 
+def _within_child_cap(records: DataFrame, store: RawStore, entity: str, default: int) -> DataFrame:
+    """First-page records of new repos up to the largest number of rows that the run sees for any one stored repo."""
+    records = records.where(F.col("page") == 1)
+    if not store.runs:
+        return records.where(F.col("ordinal") <= child_cap(store.read(entity), default))
+    counts = store.for_each_run(store.read(entity).groupBy("seen_by", "repo_id").agg(F.count("*").alias("n")))
+    caps = (counts.groupBy("run_id", "repo_id").agg(F.sum("n").alias("n"))
+            .groupBy("run_id").agg(F.max("n").alias("_cap")))  # one row for each run
+    return (records.join(F.broadcast(caps), "run_id", "left")
+            .where(F.col("ordinal") <= F.coalesce("_cap", F.lit(default))).drop("_cap"))
+
+
 def top_up_repos_frames(landed: Landed, store: RawStore, limits: LoadLimits,
                         scratch: Scratch) -> dict[str, DataFrame]:
     """Up to n new repos per stored user from its bounded repo listing, with children capped by stored maxima.
@@ -251,8 +272,9 @@ def top_up_repos_frames(landed: Landed, store: RawStore, limits: LoadLimits,
     issues are the first kc / ki records of page 1, kc and ki being the largest stored per-repo counts (20 when
     a table is empty); they are not checked against stored keys.
     """
-    logins = store.read("users").select("login").distinct()
-    listed = landed.bounded("repos").join(logins, "login", "left_semi")
+    by_login = [*store.run_key, "login"]
+    logins = store.for_each_run(store.read("users")).select(*by_login).distinct()
+    listed = landed.bounded("repos").join(logins, by_login, "left_semi")
     cands = listed.select("run_id", "login", "ordinal",
                           F.get_json_object("record", "$.id").cast("bigint").alias("repo_id"))
     new = new_by_key(cands, "repo_id", store.read("repos"))
@@ -265,10 +287,8 @@ def top_up_repos_frames(landed: Landed, store: RawStore, limits: LoadLimits,
     parents = accepted.select("run_id", "login", F.col("_request_repo").alias("repo_name"), "repo_id",
                               "has_issues")
     out = {"repos": accepted.drop("login", "_request_repo")}
-    caps = {"commits": child_cap(store.read("commits"), limits.default_child_cap),
-            "issues": child_cap(store.read("issues"), limits.default_child_cap)}
     for entity in ("commits", "issues"):
-        recs = landed.ok(entity, entity).where((F.col("page") == 1) & (F.col("ordinal") <= caps[entity]))
+        recs = _within_child_cap(landed.ok(entity, entity), store, entity, limits.default_child_cap)
         ps = parents if entity == "commits" else parents.where(F.col("has_issues"))
         out[entity] = _raw(recs.join(ps.drop("has_issues"), ["run_id", "login", "repo_name"]), entity,
                            repo_id="repo_id", extra=("run_id",))
@@ -277,8 +297,9 @@ def top_up_repos_frames(landed: Landed, store: RawStore, limits: LoadLimits,
 
 def _listed_children(landed: Landed, store: RawStore, resource: str, issues_only: bool) -> DataFrame:
     """Records of each stored repo's bounded listing, stamped with the repo: run_id, repo_id, ordinal, record."""
-    work = work_list(store.read("users"), store.read("repos"), issues_only)
-    return landed.bounded(resource).join(work, ["login", "repo_name"]).select(
+    users, repos = (store.for_each_run(store.read(entity)) for entity in ("users", "repos"))
+    work = work_list(users, repos, issues_only, store.run_key)
+    return landed.bounded(resource).join(work, [*store.run_key, "login", "repo_name"]).select(
         "run_id", "repo_id", "login", "repo_name", "ordinal", "record")
 
 
@@ -348,7 +369,7 @@ def appended_rows(store: RawStore, load_ids: dict[str, str], with_run: bool = Fa
 
 
 def taken_children(spark: SparkSession, store: RawStore, load_ids: dict[str, str], entity: str) -> DataFrame:
-    """What the commit or issue top-ups took: run_id, repo_id, key and listing ordinal of each appended child."""
+    """What commit or issue top-ups took that ran one after the other: run_id, repo_id, key and listing ordinal of each child."""
     key = ENTITY_KEYS[entity]
     parts = [spark.read.parquet(f"{store.root}/_scratch/{lid}/taken").select("run_id", "repo_id", key, "ordinal")
              for lid, stage in load_ids.items() if stage == entity]
@@ -358,32 +379,37 @@ def taken_children(spark: SparkSession, store: RawStore, load_ids: dict[str, str
     return out
 
 
-def run_step(spark: SparkSession, landed: Landed, store: RawStore, run_id: str, step: str,
-             limits: LoadLimits | None = None, on_publish: Callable[[str, str], None] | None = None) -> str:
-    """Run one step of the load cycle for one run, exactly once across restarts; returns its load id.
+def run_step(spark: SparkSession, landed: Landed | None, store: RawStore, runs: list[str], step: str,
+             limits: LoadLimits | None = None, on_publish: Callable[[str, str], None] | None = None) -> list[str]:
+    """Run one step of the load cycle for some runs, exactly once across restarts; returns their load ids.
 
-    `landed` holds the run's responses (all stages); the step reads its own stage.
+    `landed` holds the runs' responses (all stages); the step reads its own stage. Of several runs, `store` must tell
+    apart what each sees (`RawStore.for_runs`).
     """
-    limits = limits or LoadLimits()
-    load_id = f"{run_id}-{step}"
-    scratch = Scratch(spark, f"{store.root}/_scratch/{load_id}")
-
-    def build() -> dict[str, DataFrame]:
-        return STEP_BUILDERS[step](landed.for_stage(step), store, limits, scratch)
-
-    store.stage_and_publish(load_id, build, on_publish)
-    return load_id
+    load_ids = {run_id: f"{run_id}-{step}" for run_id in runs}
+    unpublished = {r: i for r, i in load_ids.items() if not store.is_published(i)}
+    missing = {r: i for r, i in unpublished.items() if not store.is_staged(i)}
+    if missing:
+        scratch = Scratch(spark, f"{store.root}/_scratch/{next(iter(missing.values()))}")
+        frames = STEP_BUILDERS[step](landed.of(step, list(missing)), store, limits or LoadLimits(), scratch)
+        if len(runs) == 1:
+            store.stage(load_ids[runs[0]], frames)
+        else:
+            store.stage_runs(missing, frames)
+    for load_id in unpublished.values():
+        store.publish(load_id, on_publish)
+    return list(load_ids.values())
 
 
-def landed_run(spark: SparkSession, responses: DataFrame, store: RawStore, run_id: str,
-               stages: tuple[str, ...] = STAGES) -> Landed:
-    """One run's responses of the given stages, classified and exploded once into the store's scratch folder.
+def landed_runs(spark: SparkSession, responses: DataFrame, store: RawStore, runs: list[str],
+                stages: tuple[str, ...] = STAGES) -> Landed:
+    """The responses of some runs and stages, classified and exploded once into the store's scratch folder.
 
-    Failed and unparsable responses of the run (bodies included) go to the store's rejects output.
+    Failed and unparsable responses (bodies included) go to the store's rejects output.
     """
-    scratch = Scratch(spark, f"{store.root}/_scratch/{run_id}-landed")
-    run = responses.where((F.col("run_id") == run_id) & F.col("stage").isin(list(stages)))
-    return Landed(run, scratch, lambda bad: store.write_rejects(f"responses/run={run_id}", bad))
+    scratch = Scratch(spark, f"{store.root}/_scratch/{runs[0]}-landed")
+    wanted = responses.where(F.col("run_id").isin(runs) & F.col("stage").isin(list(stages)))
+    return Landed(wanted, scratch, store.write_rejects_of_runs)
 
 
 def run_ids(responses: DataFrame) -> list[str]:
@@ -397,19 +423,24 @@ def load_cycle(spark: SparkSession, responses: DataFrame, store: RawStore, steps
     """Initial load, then the repo, commit and issue top-ups, for every run; each step sees earlier appends.
 
     With `separate_runs`, a run sees its own appends only, not those of the other runs in `responses`. Such runs are
-    independent, so several are loaded side by side.
+    independent, so each step loads all of them in one plan; otherwise a run follows the one before it.
     Returns load id -> stage for everything published. Restarting after a stop finishes the cycle exactly once.
     """
-    runs = run_ids(responses)
+    published = {}
+    for runs, seen in _loaded_together(responses, store, separate_runs):
+        pending = tuple(s for s in steps if not all(store.is_published(f"{r}-{s}") for r in runs))
+        landed = landed_runs(spark, responses, store, runs, pending) if pending else None
+        for step in steps:
+            published |= dict.fromkeys(run_step(spark, landed, seen, runs, step, limits, on_publish), step)
+    return published
 
-    def load(run_id: str) -> dict[str, str]:
-        seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
-        pending = [s for s in steps if not store.is_published(f"{run_id}-{s}")]
-        landed = landed_run(spark, responses, store, run_id, tuple(pending)) if pending else None
-        return {run_step(spark, landed, seen, run_id, step, limits, on_publish): step for step in steps}
 
-    loaded = run_together([lambda r=r: load(r) for r in runs]) if separate_runs else [load(r) for r in runs]
-    return {load_id: stage for published in loaded for load_id, stage in published.items()}
+def _loaded_together(responses: DataFrame, store: RawStore, separate_runs: bool) -> list[tuple[list[str], RawStore]]:
+    """The landed runs in groups that are loaded in one plan, each with the store as its runs see it."""
+    runs = run_ids(responses)
+    if separate_runs and len(runs) > 1:
+        return [(runs, store.for_runs(runs))]
+    return [([run_id], store) for run_id in runs]
 
 
 def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, limits: LoadLimits | None = None,
@@ -421,31 +452,25 @@ def backfill_users(spark: SparkSession, responses: DataFrame, store: RawStore, l
     the folders are moved into the raw tables round by round, children before users, which moves the cursor past that round's
     ids. So more rounds cost no more Spark jobs. `separate_runs` is as in `load_cycle`.
     """
-    limits = limits or LoadLimits()
-    runs = run_ids(responses)
-
-    def load(run_id: str) -> dict[str, str]:
-        seen = store.hiding([r for r in runs if r != run_id]) if separate_runs else store
-        base = f"{run_id}-backfill"
-        scratch = Scratch(spark, f"{store.root}/_scratch/{base}")
-        selected = {e: f"{scratch.root}/selected_{e}" for e in ENTITIES}
-        if not marker_exists(spark, f"{scratch.root}/_selected"):
-            landed = landed_run(spark, responses, store, run_id, ("initial",)).for_stage("initial")
-            frames = initial_load_frames(landed, seen, limits, scratch, all_rounds=True)
-            # A round holds a bounded number of users, and each of them a bounded number of children.
-            run_together([lambda e=e: frames[e].select("round", *RAW_SCHEMAS[e].fieldNames()).repartition("round")
-                          .write.mode("overwrite").partitionBy("round").parquet(selected[e]) for e in ENTITIES])
-            rounds = sorted({int(name.removeprefix("round=")) for e in ENTITIES for name in list_folders(spark, selected[e])
-                             if name.startswith("round=")})
-            write_marker(spark, f"{scratch.root}/_selected", json.dumps(rounds))
-        published = {}
-        for r in json.loads(read_marker(spark, f"{scratch.root}/_selected")):
-            store.publish_folders(f"{base}-{r}", {e: f"{path}/round={r}" for e, path in selected.items()}, on_publish)
-            published[f"{base}-{r}"] = "initial"
-        return published
-
-    loaded = run_together([lambda r=r: load(r) for r in runs]) if separate_runs else [load(r) for r in runs]
-    return {load_id: stage for published in loaded for load_id, stage in published.items()}
+    published = {}
+    for runs, seen in _loaded_together(responses, store, separate_runs):
+        selections = {r: f"{store.root}/_scratch/{r}-backfill" for r in runs}
+        missing = [r for r in runs if not marker_exists(spark, f"{selections[r]}/_selected")]
+        if missing:
+            scratch = Scratch(spark, selections[missing[0]])
+            landed = landed_runs(spark, responses, store, missing, ("initial",)).of("initial", missing)
+            frames = initial_load_frames(landed, seen, limits or LoadLimits(), scratch, all_rounds=True)
+            written = write_by_run(frames, missing, f"{scratch.root}/selected", "round")
+            for run_id, folders in written.items():
+                rounds = sorted({int(name.removeprefix("round=")) for path in folders.values() for name in list_folders(spark, path)})
+                write_marker(spark, f"{selections[run_id]}/_selected", json.dumps({"folders": folders, "rounds": rounds}))
+        for run_id in runs:
+            selected = json.loads(read_marker(spark, f"{selections[run_id]}/_selected"))
+            for r in selected["rounds"]:
+                load_id = f"{run_id}-backfill-{r}"
+                store.publish_folders(load_id, {e: f"{path}/round={r}" for e, path in selected["folders"].items()}, on_publish)
+                published[load_id] = "initial"
+    return published
 
 
 def missing_commits(spark: SparkSession, landing: str, store: RawStore) -> DataFrame:

@@ -20,6 +20,8 @@ exactly once.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +91,23 @@ def marker_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def write_by_run(frames: dict[str, DataFrame], run_ids: list[str], root: str, *parts: str) -> dict[str, dict[str, str]]:
+    """Write raw rows with a `run_id` under `root`, a folder for each run and entity, divided further by `parts`.
+
+    Returns run id -> entity -> folder. Folders are numbered, since a run id may hold characters that paths can't. Rows are
+    dealt out by folder before they are written, so that files are few; Spark splits the large ones.
+    """
+    number = F.element_at(F.create_map(*[F.lit(x) for i, run_id in enumerate(run_ids) for x in (run_id, i)]), F.col("run_id"))
+
+    def write(entity: str) -> None:
+        rows = frames[entity].select(number.alias("run"), *parts, *[f"`{c}`" for c in RAW_SCHEMAS[entity].fieldNames()])
+        rows.hint("rebalance", *[F.col(c) for c in ("run", *parts)]).write.mode("overwrite").partitionBy("run", *parts).parquet(
+            f"{root}/{entity}")
+
+    run_together([lambda e=e: write(e) for e in frames])
+    return {run_id: {e: f"{root}/{e}/run={i}" for e in ENTITIES} for i, run_id in enumerate(run_ids)}
+
+
 class RawStore:
     """Four append-only raw tables under `root`, optionally layered over read-only seed tables."""
 
@@ -96,7 +115,7 @@ class RawStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = dict(seed or {})
-        self.hidden_runs: list[str] = []
+        self.runs: list[str] = []
 
     def table_path(self, entity: str) -> str:
         return f"{self.root}/{entity}"
@@ -109,24 +128,41 @@ class RawStore:
                 write_marker(self.spark, path, entity)
         return self
 
-    def hiding(self, run_ids: list[str]) -> RawStore:
-        """The same store, reading as if the loads of some collection runs were not there."""
+    def for_runs(self, run_ids: list[str]) -> RawStore:
+        """The same store for collection runs that are loaded in one plan, none of which sees what another one appended.
+
+        Its tables have one more column, `seen_by`: the run that appended a row and alone sees it, null if all runs see it.
+        """
         view = RawStore(self.spark, self.root, self.seed)
-        view.hidden_runs = list(run_ids)
+        view.runs = list(run_ids)
         return view
 
+    @property
+    def run_key(self) -> list[str]:
+        """What tells the rows of `for_each_run` apart by run: `run_id`, or nothing if all runs see the same rows."""
+        return ["run_id"] if self.runs else []
+
+    def for_each_run(self, rows: DataFrame) -> DataFrame:
+        """Rows with a `seen_by` once for each run that sees them, with its `run_id`; unchanged if all runs see the same."""
+        if not self.runs:
+            return rows
+        everyone = F.array(*[F.lit(r) for r in self.runs])
+        seers = F.when(F.col("seen_by").isNull(), everyone).otherwise(F.array("seen_by"))
+        return rows.withColumn("run_id", F.explode(seers)).drop("seen_by")
+
     def read(self, entity: str) -> DataFrame:
         """The whole table: seed rows plus every published load."""
         own = read_raw(self.spark, self.table_path(entity), entity)
-        if self.hidden_runs:
-            schema = RAW_SCHEMAS[entity]
-            loads = self.spark.read.schema(schema).parquet(self.table_path(entity))
+        if self.runs:
+            loads = self.spark.read.schema(RAW_SCHEMAS[entity]).parquet(self.table_path(entity))
+            seen_by = F.lit(None).cast("string")
             if "load" in loads.columns:
                 load = F.col("load").cast("string")
                 run = F.regexp_replace(load, "-(initial|repos|commits|issues|backfill-[0-9]+)$", "")
-                own = loads.where((run == load) | ~run.isin(self.hidden_runs)).select(*own.columns)
+                seen_by = F.when((run != load) & run.isin(self.runs), run)
+            own = loads.select(*own.columns, seen_by.alias("seen_by"))
         if entity in self.seed:
-            return read_raw(self.spark, self.seed[entity], entity).unionByName(own)
+            return own.unionByName(read_raw(self.spark, self.seed[entity], entity), allowMissingColumns=True)
         return own
 
     def read_loads(self, entity: str, load_ids: list[str]) -> DataFrame:
@@ -149,6 +185,11 @@ class RawStore:
         rejected.write.mode("overwrite").parquet(path)
         return path
 
+    def write_rejects_of_runs(self, rejected: DataFrame) -> None:
+        """Keep the responses that loads of some runs could not use under `_rejects/responses/run=<run_id>`."""
+        (rejected.withColumn("run", F.col("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run").parquet(f"{self.root}/_rejects/responses"))
+
     def _staging(self, load_id: str) -> str:
         return f"{self.root}/_staging/{load_id}"
 
@@ -171,7 +212,20 @@ class RawStore:
                 "overwrite").parquet(f"{self._staging(load_id)}/{entity}")
 
         run_together([lambda e=e: write(e) for e in ENTITIES if frames.get(e) is not None])
-        write_marker(self.spark, f"{self._staging(load_id)}/_complete", load_id)
+        self._mark_staged(load_id, {e: f"{self._staging(load_id)}/{e}" for e in ENTITIES})
+
+    def stage_runs(self, load_ids: dict[str, str], frames: dict[str, DataFrame]) -> None:
+        """Stage one load for each of several runs at once; `load_ids` maps run ids to load ids, `frames` have a `run_id`.
+
+        Each entity is written by one Spark job, however many runs there are, with a folder for each run.
+        """
+        root = self._staging(f"runs-{uuid.uuid4().hex[:12]}")
+        written = write_by_run(frames, list(load_ids), root)
+        for run_id, load_id in load_ids.items():
+            self._mark_staged(load_id, written[run_id])
+
+    def _mark_staged(self, load_id: str, folders: dict[str, str]) -> None:
+        write_marker(self.spark, f"{self._staging(load_id)}/_complete", json.dumps(folders))
 
     def publish(self, load_id: str, on_publish: Callable[[str, str], None] | None = None) -> None:
         """Publish a staged load, children before users; safe to repeat after a crash.
@@ -181,7 +235,7 @@ class RawStore:
         """
         if not self.is_staged(load_id):
             raise RuntimeError(f"load {load_id} is not fully staged")
-        self.publish_folders(load_id, {e: f"{self._staging(load_id)}/{e}" for e in ENTITIES}, on_publish)
+        self.publish_folders(load_id, json.loads(read_marker(self.spark, f"{self._staging(load_id)}/_complete")), on_publish)
 
     def publish_folders(self, load_id: str, folders: dict[str, str], on_publish: Callable[[str, str], None] | None = None) -> None:
         """Publish complete folders of raw rows, one for each entity that a load has rows of, as `publish` does."""
