@@ -180,7 +180,8 @@ def learn_languages(docs: DataFrame) -> CrossParser:
     """Automata from a bounded sample of the labelled documents that are not held out.
 
     Takes `doc_id`, `text` and `lang`. Per language, up to `SAMPLE_DOCUMENTS` documents are drawn by their ids and give
-    equal parts of `SAMPLE_CHARACTERS` characters, as far as their texts are long enough.
+    equal parts of `SAMPLE_CHARACTERS` characters, as far as their texts are long enough. A part may lie anywhere in its text:
+    the id decides where, so that beginnings, which many texts share, don't speak for the whole.
     """
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     drawn = (docs.select("doc_id", "lang").where(~F.coalesce(held_out(), F.lit(True)) & F.col("lang").isNotNull())
@@ -194,7 +195,9 @@ def learn_languages(docs: DataFrame) -> CrossParser:
     shares = (rows.select("lang", "doc_id", (F.least(F.length("text"), F.lit(SAMPLE_CHARACTERS)) + 1).alias("length"))
               .withColumn("share", (F.lit(SAMPLE_CHARACTERS) - given) / sharing)
               .groupBy("lang").agg(F.ceil(F.max("share")).cast("int").alias("share")))  # one row for each language
-    rows = rows.join(F.broadcast(shares), "lang").select("lang", F.substring("text", F.lit(1), F.col("share")).alias("text")).collect()
+    places = F.greatest(F.length("text") - F.col("share"), F.lit(0)) + 1
+    part = F.substring("text", F.pmod(F.xxhash64("doc_id"), places).cast("int") + 1, F.col("share"))
+    rows = rows.join(F.broadcast(shares), "lang").select("lang", part.alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["text"])
