@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.llm.tables import map_batches
+
 #: Labelled text per language: at most so many documents and characters.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 16_000
@@ -242,4 +244,4 @@ def with_known_language(docs: DataFrame) -> DataFrame:
             lettered = found.is_valid() if parser.value.languages else pa.array([_codes(t or "").any() for t in texts], pa.bool_())
             yield batch.set_column(place, batch.schema.field(place), pc.coalesce(batch.column(place), found)).filter(lettered)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep)

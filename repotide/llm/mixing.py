@@ -118,7 +118,7 @@ def mixture(docs: DataFrame) -> DataFrame:
 
     Takes `doc_id`, `text` and `source`; other columns are ignored. Returns per input row: doc_id, size (words; 0 for a null
     text), source_size, target (words of its source in the mix) and taken (size times copies, at most 3). The result depends
-    on ids, texts and sources only. A null source is a source of its own. Rows that repeat an id are taken together.
+    on ids, texts and sources only. A null source is a source of its own. Equal rows are taken equally often.
     """
     sizes = _sizes(docs)
     return _with_plan(sizes, mixing_plan(sizes)).select(
@@ -126,7 +126,11 @@ def mixture(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document with all its columns, as often as the mix takes it."""
+    """The mix itself: every document with all its columns, as often as the mix takes it.
+
+    Documents without words are drawn like the others of their source, though they add nothing to it; a source without any words is
+    left out. Rows without an id get the copies that all of their source get. An empty table gives an empty mix.
+    """
     plan = mixing_plan(_sizes(docs)).select(
         F.struct("copies", "last_rank", "extra_id").alias("_plan"), F.col("key").alias("_key"))
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])

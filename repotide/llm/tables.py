@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from repotide.session import configure, new_work_dir
@@ -22,6 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return corpus_session(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def map_batches(df: DataFrame, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """`df` with its batches changed by a function that keeps the columns, whatever their names are.
+
+    `mapInArrow` would take a name with a dot for a field within a column, so it gets numbered columns.
+    """
+    names = df.columns
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return change(pa.RecordBatch.from_arrays(batch.columns, names) for batch in batches)
+
+    return df.toDF(*[f"column{i}" for i in range(len(names))]).mapInArrow(named, df.schema)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` below the shared checkpoint folder and read it back: later steps restart from these files."""
     spark = df.sparkSession
