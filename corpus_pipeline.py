@@ -1,7 +1,8 @@
 """Turn a table of documents into a sharded training corpus.
 
 Each stage takes what the one before it kept, is written as Parquet and read again, so a run that loses executors repeats
-the current stage at most. All stages but the last return the columns of `documents`.
+the current stage at most. All stages but the last return the columns of `documents`. Every stage takes nulls in any column,
+repeated rows and empty tables; what it does with them is said below.
 """
 
 from __future__ import annotations
@@ -17,30 +18,30 @@ from repotide.llm.tables import corpus_session, read_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language."""
+    """Drop documents in no language, as those with null or empty texts are, and fill in missing labels."""
     corpus_session(spark)
     return with_known_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates. Rows without a doc_id stay; those that repeat one share its fate."""
     corpus_session(spark)
     return one_of_each_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
+    """Drop documents that contain a passage of the benchmark; if it has no texts, all stay."""
     return without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights."""
+    """Repeat or leave out documents until the sources have their target weights. Null is a source of its own."""
     corpus_session(spark)
     return mixed_documents(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document its shard and its slot there."""
+    """Give every document its shard and its slot there. Rows that repeat an id share a shard and have slots of their own."""
     corpus_session(spark)
     return sharded(docs)
 
