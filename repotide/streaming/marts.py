@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from repotide.plans.models import MARTS, STAGING
 from repotide.schemas import RAW_SCHEMAS
@@ -14,7 +15,7 @@ def start_marts(spark: SparkSession, raw: dict[str, tuple[str, str | None]], roo
                 available_now: bool = True) -> dict[str, StreamingQuery]:
     """Start a stream for each mart from the files of its raw table into `root`/<mart>.
 
-    `raw` holds, for each entity, a folder and the name of the table's files in it (or None for all). A checkpoint beside the
+    `raw` holds, for each entity, a folder and the name of the table in it (or None if the folder is the table). A checkpoint beside the
     mart remembers which files were read, and the mart's own log which files belong to it, so a stop at any time neither loses
     nor repeats rows.
     """
@@ -25,5 +26,9 @@ def start_marts(spark: SparkSession, raw: dict[str, tuple[str, str | None]], roo
 
 
 def streamed_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The marts as far as the streams have written them."""
-    return {mart: spark.read.parquet(f"{root}/{mart}") for mart in MARTS}
+    """The marts as far as the streams have written them; empty before the first rows."""
+    def schema(mart: str) -> StructType:
+        entity, project = MARTS[mart]
+        return project(STAGING[entity](spark.createDataFrame([], RAW_SCHEMAS[entity]))).schema
+
+    return {mart: spark.read.schema(schema(mart)).parquet(f"{root}/{mart}") for mart in MARTS}

@@ -66,6 +66,22 @@ def test_live_marts_follow_appends_and_restarts(spark, data_root):
         assert Counter(spark_rows(df)) == Counter(spark_rows(expected[mart].unionAll(expected[mart])))
 
 
+@pytest.mark.parametrize("query", ["stream_marts", "stream_repo_activity", "stream_api_call_counts", "stream_incremental_load"])
+def test_streams_read_tables_that_are_folders(spark, data_root, query):
+    source, folder = data_root / "sf0.001", new_work_dir(spark, "t-folders")
+    for name in ("api_responses", *RAW_TABLE_NAMES.values()):
+        spark.read.parquet(str(source / f"{name}.parquet")).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    expected = Counter(spark_rows(getattr(queries, query)(spark, str(source))))
+    assert expected and Counter(spark_rows(getattr(queries, query)(spark, folder))) == expected
+
+
+def test_live_marts_are_empty_before_the_first_rows(spark, data_root):
+    root = new_work_dir(spark, "t-live")
+    for query in live.start_marts(spark, {e: (str(data_root / "sf0.001"), "no such table") for e in RAW_SCHEMAS}, root).values():
+        query.awaitTermination()
+    assert [df.count() for df in live.streamed_marts(spark, root).values()] == [0, 0, 0, 0]
+
+
 MESSAGES = ["Fix #12", "#7 and #007, (#8)", "name#9 _#9 é#9 ٣#9", "#10th #11_ #12é #13٣", "##14 #15#16", "#0 #2147483647 #2147483648",
             "#99999999999999999999999999999999999999999999999", "a\n#17\r\n#18.", "", None, "#", "# 19"]
 
