@@ -6,10 +6,13 @@ by word: a document is contaminated when, within `WINDOW` consecutive words of a
 Any such window has a position at which one of the first two masks hits, so none is missed. The third mask does the same for
 benchmark texts that are too short for that, and is laid over these only.
 
-Many benchmark texts may share a passage, such as the same instruction before each question. Hashes that more than `SHARED`
-places have are not followed to all of them. Instead, the windows around these places are grouped by what they have in common
-when the words that may differ are left out, in every possible choice of these words. One text then stands for all in its
-group, so a document costs the same however many texts share the passage, and is found in the same cases.
+`benchmark_overlaps` lists every benchmark text that a document is contaminated with. Many of them may share a passage, such as
+the same instruction before each question, so pairs are compared and handed on some at a time.
+
+`without_benchmark` need not know them all. There, hashes that more than `SHARED` places have are not followed to all of them.
+Instead, the windows around these places are grouped by what they have in common when the words that may differ are left out,
+in every possible choice of these words. One text then stands for all in its group, so a document costs the same however many
+texts share the passage, and is found in the same cases.
 
 The benchmark is the small side: it is cut into blocks of at most `BLOCK_WORDS` words, and all documents are read once for
 each block. The documents are never shuffled.
@@ -40,6 +43,9 @@ REPLACED = 2
 SHARED = 16
 BLOCK_WORDS = 1_000_000
 _FILTER_BITS = 24
+#: Pairs of places, and words in them, that are compared at once.
+_PAIRS = 1 << 18
+_PAIRED_WORDS = 1 << 21
 
 
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -71,6 +77,24 @@ def _partial_hashes(words: np.ndarray, starts: np.ndarray, window: int) -> Itera
         yield mixed(whole - np.sum(left_out, axis=0, dtype=np.uint64))
 
 
+def _slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices of about `limit` by the sum of their sizes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    ends = [0, *cuts.tolist(), len(sizes)]
+    return (slice(a, b) for a, b in zip(ends[:-1], ends[1:], strict=True) if a < b)
+
+
+def _first_of_each(rows: np.ndarray, key: int, *order: np.ndarray) -> np.ndarray:
+    """Sort columns by their first `key` values, then by `order`; of those that agree in the former, keep the first."""
+    rows = rows[:, np.lexsort((*order, *rows[key - 1::-1]))]
+    return rows[:, np.append(True, (rows[:key, 1:] != rows[:key, :-1]).any(axis=0))[:rows.shape[1]]]
+
+
+def _expanded(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers low, low + 1, ... of each range, `count` of them."""
+    return np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+
+
 class SharedPassages:
     """Windows of `window` words around passages that many benchmark texts share, in groups that differ in few words."""
 
@@ -103,9 +127,12 @@ class SharedPassages:
 
 
 class BenchmarkIndex:
-    """The seeds of one block of benchmark texts, ready for lookup."""
+    """The seeds of one block of benchmark texts, ready for lookup.
+
+    Places of hashes that more than `shared` places have are grouped for `find`; `links` needs an index without such groups.
+    """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array) -> None:
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, shared: float = SHARED) -> None:
         self.item_ids = item_ids
         self.words, self.first = word_hashes(texts, PUNCTUATION)
         sizes = np.diff(self.first)
@@ -126,13 +153,13 @@ class BenchmarkIndex:
             present[seeds >> np.uint64(64 - _FILTER_BITS)] = True
             self.filters.append(present)
             distinct, count = np.unique(seeds, return_counts=True)
-            shared = np.repeat(count > SHARED, count)
-            self.seeds.append(seeds[~shared])
-            self.places.append(places[~shared])
-            self.shared_seeds.append(distinct[count > SHARED])
+            grouped = np.repeat(count > shared, count)
+            self.seeds.append(seeds[~grouped])
+            self.places.append(places[~grouped])
+            self.shared_seeds.append(distinct[count > shared])
             lengths = np.minimum(sizes[item[places]], WINDOW)
             for window, starts in windows.items():
-                at = places[shared & (lengths == window)]
+                at = places[grouped & (lengths == window)]
                 starts.append(_starts(at, mask[-1] + 1, window, self.first[item[at]], self.first[item[at] + 1]))
         found = {window: np.unique(np.concatenate(starts)) for window, starts in windows.items()}
         self.shared = [SharedPassages(self.words, item, starts, window) for window, starts in found.items() if len(starts)]
@@ -148,8 +175,7 @@ class BenchmarkIndex:
             low = np.searchsorted(seeds, found[at])
             count = np.searchsorted(seeds, found[at], "right") - low
             left.append(np.repeat(at, count))
-            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            right.append(places[np.repeat(low, count) + within])
+            right.append(places[_expanded(low, count)])
             members.append(np.ones(len(right[-1]), np.int64))
             if len(common):
                 at = at[np.isin(found[at], common)]
@@ -201,49 +227,94 @@ class BenchmarkIndex:
             found.append((t, -item, at, equal, max(count, sum(other == equal for other, *_ in items))))
         return found
 
+    def _aligned(self, words: np.ndarray, first: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """Rows of text, item, first word and equal words for the pairs of places around which a text and an item match."""
+        text, item, shift = _first_of_each(np.stack((np.searchsorted(first, here, "right") - 1, self.item[there], here - there)), 3)
+        start = np.maximum(self.first[item], first[text] - shift)
+        size = np.minimum(self.first[item + 1], first[text + 1] - shift) - start
+        window = np.minimum(WINDOW, self.first[item + 1] - self.first[item])
+        least = window - np.where(window == WINDOW, _replaced(WINDOW), _replaced(LEAST_WORDS))
+        found = [np.empty((4, 0), np.int64)]
+        for part in _slices(size, _PAIRED_WORDS):
+            pair = np.repeat(np.arange(part.start, part.stop), size[part])
+            place = _expanded(start[part], size[part])
+            sums = np.concatenate(([0], np.cumsum(self.words[place] == words[place + shift[pair]])))
+            whole = np.flatnonzero(place + window[pair] <= (start + size)[pair])
+            good = whole[sums[whole + window[pair[whole]]] - sums[whole] >= least[pair[whole]]]
+            matching, at = np.unique(pair[good], return_index=True)
+            ends = np.cumsum(size[part])[matching - part.start]
+            found.append(np.stack((text[matching], item[matching], place[good[at]] + shift[matching] - first[text[matching]],
+                                   sums[ends] - sums[ends - size[matching]])))
+        return np.concatenate(found, axis=1)
+
+    def links(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Rows of text, item, first word of the text and equal words for all contaminating items of each text, in parts.
+
+        An item is given at its best place only.
+        """
+        words, first = word_hashes(texts, PUNCTUATION)
+        hits, places = [], np.concatenate(self.places)
+        for mask, seeds, present, offset in zip(MASKS, self.seeds, self.filters, np.cumsum([0, *map(len, self.seeds[:-1])]), strict=True):
+            found = _seeds(words, mask)
+            at = np.flatnonzero(present[found >> np.uint64(64 - _FILTER_BITS)])
+            low = np.searchsorted(seeds, found[at])
+            hits.append(np.stack((at, low + offset, np.searchsorted(seeds, found[at], "right") - low)))
+        at, low, count = (hits := np.concatenate(hits, axis=1))[:, np.argsort(hits[0], kind="stable")]
+        rows = np.empty((4, 0), np.int64)
+        for part in _slices(count, _PAIRS):
+            more = self._aligned(words, first, np.repeat(at[part], count[part]), places[_expanded(low[part], count[part])])
+            rows = np.concatenate((rows, more), axis=1)
+            rows = _first_of_each(rows, 2, rows[2], -rows[3])
+            complete = rows[0] < np.searchsorted(first, at[part][-1], "right") - 1
+            yield rows[:, complete]
+            rows = rows[:, ~complete]
+        yield rows
+        sizes = np.diff(first)
+        for t in np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS)).tolist() if self.short else ():
+            items = self.short.get(words[first[t]:first[t + 1]].tobytes(), [])
+            yield np.stack([np.full(len(items), t), np.array(items, np.int64), np.zeros(len(items), np.int64), np.full(len(items), sizes[t])])
+
 
-def _blocks(benchmark: DataFrame) -> Iterator[BenchmarkIndex]:
+def _blocks(benchmark: DataFrame, shared: float) -> Iterator[BenchmarkIndex]:
     """The benchmark in blocks of about `BLOCK_WORDS` words, one at a time."""
-    rows = benchmark.select("item_id", "text").where("text is not null")
+    rows = benchmark.select("item_id", "text").where("text is not null").distinct()
     words = rows.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")))).first()[0] or 0
     count = words // BLOCK_WORDS + 1
     for block in range(count):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow().combine_chunks()
         if part.num_rows:
-            yield BenchmarkIndex(*(part.column(c).combine_chunks() for c in part.column_names))
+            yield BenchmarkIndex(*(part.column(c).combine_chunks() for c in part.column_names), shared)
 
 
-def _for_each_block(docs: DataFrame, benchmark: DataFrame, apply: Callable) -> list:
+def _for_each_block(docs: DataFrame, benchmark: DataFrame, apply: Callable, shared: float = SHARED) -> list:
     context = docs.sparkSession.sparkContext
-    return [apply(context.broadcast(index)) for index in _blocks(benchmark)]
+    return [apply(context.broadcast(index)) for index in _blocks(benchmark, shared)]
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The benchmark items found in each document: (doc_id, item_id, first_word, equal_words, n_items).
+    """Every benchmark item found in each document: (doc_id, item_id, first_word, equal_words).
 
     Takes `doc_id` and `text`, and the benchmark's `item_id` and `text`; other columns are ignored. Words are runs of ASCII
     letters and digits and of other non-ASCII characters, in any letter case. Null and empty texts match nothing. Benchmark
     texts of 8 to 12 words may have one word replaced. Those of fewer words, which everyday phrases would match, are found only
-    where a document consists of exactly these words. Repeated documents are all reported. Where several items match at the same
-    word of a document, as those that share an instruction do, the one with the most equal words is reported (ties: the first
-    in the benchmark) and `n_items` counts those that match as well.
+    where a document consists of exactly these words. Repeated documents are all reported, repeated rows of the benchmark once.
+    Items that share a passage, such as an instruction, are all reported for a document that has it.
     """
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"],
-                         StructField("first_word", LongType()), StructField("equal_words", LongType()),
-                         StructField("n_items", LongType())])
+                         StructField("first_word", LongType()), StructField("equal_words", LongType())])
 
     def overlaps(index) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = index.value.find(batch.column(1))
-                text, item, at, *counts = (pa.array([row[k] for row in found], pa.int64()) for k in range(5))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(text), index.value.item_ids.take(item), at, *counts], schema.names)
+                for rows in index.value.links(batch.column(1)):
+                    text, item, at, equal = map(pa.array, rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(text), index.value.item_ids.take(item), at, equal], schema.names)
 
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for part in _for_each_block(docs, benchmark, overlaps):
+    for part in _for_each_block(docs, benchmark, overlaps, np.inf):
         found = found.unionAll(part)
     return found
 

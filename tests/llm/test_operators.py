@@ -293,6 +293,30 @@ def test_texts_with_a_shared_instruction_match_a_comparison_of_all_windows(promp
     assert all(i in matching[t] for t, i, *_ in found)
 
 
+@pytest.mark.parametrize("pairs", [10, 1 << 18])
+@pytest.mark.parametrize("prompt", [0, 5, 8, 11, 20])
+def test_every_item_that_a_text_contains_is_linked(monkeypatch, prompt, pairs):
+    monkeypatch.setattr(decontaminate, "_PAIRS", pairs)
+    monkeypatch.setattr(decontaminate, "_PAIRED_WORDS", 8 * pairs)
+    numbers = random.Random(prompt)
+    asked = [[*WORDS[:prompt], *numbers.choices(WORDS[100:130], k=numbers.randrange(2, 24))] for _ in range(60)]
+    texts = [numbers.choices(WORDS[100:130], k=5) + numbers.choice(asked) + numbers.choice(asked) for _ in range(100)]
+    for text in texts:
+        text[numbers.randrange(len(text))] = text[numbers.randrange(len(text))] = "other"
+    texts += [[], *asked[:20]]
+    index = decontaminate.BenchmarkIndex(pa.array(range(60)), pa.array([" ".join(a) for a in asked]), float("inf"))
+    found = [row for rows in index.links(pa.array([" ".join(t) for t in texts])) for row in rows.T.tolist()]
+    assert sorted((t, i) for t, i, *_ in found) == [(t, i) for t, text in enumerate(texts) for i, item in enumerate(asked)
+                                                    if _differ_little(item, text) or (len(item) < 8 and item == text)]
+
+
+def test_documents_are_linked_with_all_items_that_share_an_instruction(spark):
+    asked = [(i, " ".join([*WORDS[:11], f"a{i}", f"b{i}"])) for i in range(40)]
+    made = spark.createDataFrame([(1, " ".join(["x", *WORDS[:11], "y", "z"])), (2, asked[7][1])], "doc_id long, text string")
+    rows = decontaminate.benchmark_overlaps(made, spark.createDataFrame(asked * 2, "item_id long, text string")).collect()
+    assert sorted(map(tuple, rows)) == [(1, i, 1, 11) for i in range(40)] + [(2, i, 0, 13 if i == 7 else 11) for i in range(40)]
+
+
 def test_an_instruction_of_many_items_is_reported_once():
     asked = [" ".join([*WORDS[:11], f"a{i}", f"b{i}", *(f"c{i}x{k}" for k in range(20))]) for i in range(3000)]
     index = decontaminate.BenchmarkIndex(pa.array(range(3000)), pa.array(asked))
