@@ -15,7 +15,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("step", ["issues", "commits"])
+@pytest.mark.parametrize("step", ["issues", "commits", "repos"])
 def test_top_ups_join_by_sorting(spark, data_root, step):
     folder, plans = data_root / "sf0.001", []
     store = RawStore(spark, new_work_dir(spark, "t-joins"), {e: str(folder / f"{n}.parquet") for e, n in RAW_TABLE_NAMES.items()}).create()
