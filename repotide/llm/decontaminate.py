@@ -130,10 +130,12 @@ class BenchmarkIndex:
     """The seeds of one block of benchmark texts, ready for lookup.
 
     Places of hashes that more than `shared` places have are grouped for `find`; `links` needs an index without such groups.
+    `copies` says how often the benchmark holds each item.
     """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, shared: float = SHARED) -> None:
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, shared: float = SHARED, copies: pa.Array | None = None) -> None:
         self.item_ids = item_ids
+        self.copies = np.ones(len(item_ids), np.int64) if copies is None else copies.to_numpy()
         self.words, self.first = word_hashes(texts, PUNCTUATION)
         sizes = np.diff(self.first)
         item = np.repeat(np.arange(len(item_ids)), sizes)
@@ -247,10 +249,19 @@ class BenchmarkIndex:
                                    sums[ends] - sums[ends - size[matching]])))
         return np.concatenate(found, axis=1)
 
+    def _counted(self, rows: np.ndarray) -> np.ndarray:
+        """The rows of whole texts with one more: how many items match as well at the same word."""
+        order = np.lexsort(rows[[3, 2, 0]])
+        places = rows[[0, 2, 3]][:, order]
+        group = np.cumsum(np.append(True, (places[:, 1:] != places[:, :-1]).any(axis=0))[:len(order)]) - 1
+        counts = np.empty(len(order), np.int64)
+        counts[order] = np.bincount(group, self.copies[rows[1, order]])[group]
+        return np.vstack((rows, counts))
+
     def links(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Rows of text, item, first word of the text and equal words for all contaminating items of each text, in parts.
+        """Rows of text, item, first word of the text, equal words and items for all contaminating items of each text, in parts.
 
-        An item is given at its best place only.
+        An item is given at its best place only; `items` counts those that match as well there.
         """
         words, first = word_hashes(texts, PUNCTUATION)
         hits, places = [], np.concatenate(self.places)
@@ -266,24 +277,27 @@ class BenchmarkIndex:
             rows = np.concatenate((rows, more), axis=1)
             rows = _first_of_each(rows, 2, rows[2], -rows[3])
             complete = rows[0] < np.searchsorted(first, at[part][-1], "right") - 1
-            yield rows[:, complete]
+            yield self._counted(rows[:, complete])
             rows = rows[:, ~complete]
-        yield rows
+        yield self._counted(rows)
         sizes = np.diff(first)
         for t in np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS)).tolist() if self.short else ():
             items = self.short.get(words[first[t]:first[t + 1]].tobytes(), [])
-            yield np.stack([np.full(len(items), t), np.array(items, np.int64), np.zeros(len(items), np.int64), np.full(len(items), sizes[t])])
+            rows = np.zeros((4, len(items)), np.int64)
+            rows[0], rows[1], rows[3] = t, items, sizes[t]
+            yield self._counted(rows)
 
 
 def _blocks(benchmark: DataFrame, shared: float) -> Iterator[BenchmarkIndex]:
     """The benchmark in blocks of about `BLOCK_WORDS` words, one at a time."""
-    rows = benchmark.select("item_id", "text").where("text is not null").distinct()
+    rows = benchmark.where("text is not null").groupBy("item_id", "text").agg(F.count("*").alias("copies"))
     words = rows.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")))).first()[0] or 0
     count = words // BLOCK_WORDS + 1
     for block in range(count):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow().combine_chunks()
         if part.num_rows:
-            yield BenchmarkIndex(*(part.column(c).combine_chunks() for c in part.column_names), shared)
+            item_ids, texts, copies = (part.column(c).combine_chunks() for c in part.column_names)
+            yield BenchmarkIndex(item_ids, texts, shared, copies)
 
 
 def _for_each_block(docs: DataFrame, benchmark: DataFrame, apply: Callable, shared: float = SHARED) -> list:
@@ -292,24 +306,26 @@ def _for_each_block(docs: DataFrame, benchmark: DataFrame, apply: Callable, shar
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every benchmark item found in each document: (doc_id, item_id, first_word, equal_words).
+    """Every benchmark item found in each document: (doc_id, item_id, first_word, equal_words, n_items).
 
     Takes `doc_id` and `text`, and the benchmark's `item_id` and `text`; other columns are ignored. Words are runs of ASCII
     letters and digits and of other non-ASCII characters, in any letter case. Null and empty texts match nothing. Benchmark
     texts of 8 to 12 words may have one word replaced. Those of fewer words, which everyday phrases would match, are found only
     where a document consists of exactly these words. Repeated documents are all reported, repeated rows of the benchmark once.
-    Items that share a passage, such as an instruction, are all reported for a document that has it.
+    Items that share a passage, such as an instruction, are all reported for a document that has it; `n_items` counts the rows of
+    the benchmark that match as well at the same word.
     """
     schema = StructType([docs.schema["doc_id"], benchmark.schema["item_id"],
-                         StructField("first_word", LongType()), StructField("equal_words", LongType())])
+                         StructField("first_word", LongType()), StructField("equal_words", LongType()),
+                         StructField("n_items", LongType())])
 
     def overlaps(index) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in index.value.links(batch.column(1)):
-                    text, item, at, equal = map(pa.array, rows)
+                    text, item, *values = map(pa.array, rows)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(text), index.value.item_ids.take(item), at, equal], schema.names)
+                        [batch.column(0).take(text), index.value.item_ids.take(item), *values], schema.names)
 
         return docs.select("doc_id", "text").mapInArrow(search, schema)
 

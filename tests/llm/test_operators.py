@@ -314,7 +314,8 @@ def test_documents_are_linked_with_all_items_that_share_an_instruction(spark):
     asked = [(i, " ".join([*WORDS[:11], f"a{i}", f"b{i}"])) for i in range(40)]
     made = spark.createDataFrame([(1, " ".join(["x", *WORDS[:11], "y", "z"])), (2, asked[7][1])], "doc_id long, text string")
     rows = decontaminate.benchmark_overlaps(made, spark.createDataFrame(asked * 2, "item_id long, text string")).collect()
-    assert sorted(map(tuple, rows)) == [(1, i, 1, 11) for i in range(40)] + [(2, i, 0, 13 if i == 7 else 11) for i in range(40)]
+    assert sorted(map(tuple, rows)) == [(1, i, 1, 11, 80) for i in range(40)] + [
+        (2, i, 0, *((13, 2) if i == 7 else (11, 78))) for i in range(40)]
 
 
 def test_an_instruction_of_many_items_is_reported_once():
