@@ -29,6 +29,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]").appName("repotide-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.retainedJobs", "1000000")  # tests that count jobs need all of them
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "6g")
                .getOrCreate())
